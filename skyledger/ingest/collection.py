@@ -1,0 +1,83 @@
+"""The hourly job: load, expire, then settle yesterday's rain."""
+
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import instant
+from skyledger.ingest.loader import (
+    LOADED_REQUESTS,
+    REJECTED_REQUESTS,
+    judged_once,
+    load_responses,
+    store_requests,
+    unseen_requests,
+)
+from skyledger.maintenance.daily_rain import OVERWRITE_HOUR, overwrite_daily_rain, replay_overwrites
+from skyledger.maintenance.retention import apply_retention
+from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
+from skyledger.sources.warehouse import Warehouse
+
+
+def run_collection(
+    warehouse: Warehouse, responses: DataFrame, locations: DataFrame, as_of: datetime, overwrite_rain: bool = True
+) -> None:
+    """Load new responses, delete expired rows and, in hour 01, overwrite yesterday's daily rain.
+
+    All three steps are one commit, so a run that stops midway leaves the tables as they were, and a
+    repeated run changes nothing. ``overwrite_rain=False`` keeps the providers' own daily volumes.
+    """
+    with warehouse.transaction():
+        load_responses(warehouse, responses, locations)
+        apply_retention(warehouse, as_of)
+        if overwrite_rain:
+            overwrite_daily_rain(warehouse, warehouse.read(HOURLY_FORECAST), as_of)
+
+
+def _closing_runs(warehouse: Warehouse, since: datetime) -> list[datetime]:
+    """The last run in hour 01 of each day, among all known runs from ``since`` on."""
+    first_day = since.date().isoformat()
+    runs = [
+        warehouse.read(ledger, {day for day in warehouse.days(ledger) if day >= first_day}).select("run_ts")
+        for ledger in (LOADED_REQUESTS, REJECTED_REQUESTS)
+    ]
+    one_per_day = (
+        reduce(DataFrame.union, runs)
+        .where((F.hour("run_ts") == OVERWRITE_HOUR) & (F.col("run_ts") >= instant(since)))
+        .groupBy(F.col("run_ts").cast("date"))
+        .agg(F.max("run_ts"))
+    )
+    return [run_ts for _, run_ts in one_per_day.collect()]
+
+
+def catch_up(warehouse: Warehouse, responses: DataFrame, locations: DataFrame) -> None:
+    """Load a backlog so that the tables end as if each run had been processed at its own time.
+
+    The runs are not replayed one by one. Retention only ever moves forward, so the last run's deletes
+    include all earlier ones; and of a day's rain overwrites only the last survives. One pass therefore
+    does for any number of runs.
+    """
+    with warehouse.transaction(), judged_once(unseen_requests(warehouse, responses)) as judged:
+        store_requests(warehouse, judged, locations)
+        first_run, last_run = judged.agg(F.min("run_ts"), F.max("run_ts")).first()
+        if first_run is not None:
+            replay_overwrites(warehouse, _closing_runs(warehouse, first_run))
+            apply_retention(warehouse, last_run)
+
+
+def summarise_tables(warehouse: Warehouse) -> DataFrame:
+    """Row count, top temperature and rain total per weather table, city, model and day."""
+    sources = {
+        OBSERVATIONS: (F.lit(None).cast("string"), "temperature", "avg_rainfall"),
+        HOURLY_FORECAST: (F.col("model"), "temperature", "rain_volume"),
+        DAILY_FORECAST: (F.col("model"), "max_temperature", "rain_volume"),
+    }
+    summaries = (
+        warehouse.read(table)
+        .groupBy(F.lit(table.name).alias("table_name"), "city", model.alias("model"), "valid_date")
+        .agg(F.count("*").alias("row_count"), F.max(warmth).alias("top_temperature"), F.sum(rain).alias("rain_sum"))
+        for table, (model, warmth, rain) in sources.items()
+    )
+    return reduce(DataFrame.unionByName, summaries)

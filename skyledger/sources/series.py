@@ -1,0 +1,53 @@
+"""The stored tables as clean time series, with one row per key.
+
+Nothing stops runs from storing a key many times: a city that every collector polls has a copy per
+collector. The row with the highest id, the one stored last, is the one that counts. Rows with a null in
+their key belong to no series. Each reduction here combines copies before its shuffle, and what remains
+of a city is bounded by the calendar rather than by how often it was polled.
+"""
+
+from pyspark.sql import DataFrame
+
+from skyledger.functions.clock import valid_at
+from skyledger.operators.columns import with_column_once
+from skyledger.operators.ranking import keep_highest
+
+
+def with_moment(rows: DataFrame) -> DataFrame:
+    """Rows that have a city and a time, with ``valid_at`` in place of ``valid_date`` and ``valid_time``."""
+    placed = with_column_once(without_nulls(rows, "city", "valid_date", "valid_time"), "valid_at", valid_at())
+    return without_nulls(placed, "valid_at").drop("valid_date", "valid_time")
+
+
+def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
+    """Like ``dropna``, in a form that Parquet scans can evaluate."""
+    return rows.where(" and ".join(f"{name} is not null" for name in names))
+
+
+def observation_series(observations: DataFrame) -> DataFrame:
+    """One observation per ``city`` and ``valid_at``."""
+    return keep_highest(with_moment(observations), ["city", "valid_at"], "id")
+
+
+def hourly_vintages(hourly_forecast: DataFrame) -> DataFrame:
+    """One forecast per ``city``, ``valid_at``, ``model`` and ``forecast_taken``."""
+    forecasts = with_moment(without_nulls(hourly_forecast, "model", "forecast_taken"))
+    return keep_highest(forecasts, ["city", "valid_at", "model", "forecast_taken"], "id")
+
+
+def newest_hourly(hourly_forecast: DataFrame) -> DataFrame:
+    """The latest vintage per ``city``, ``valid_at`` and ``model``."""
+    forecasts = with_moment(without_nulls(hourly_forecast, "model", "forecast_taken"))
+    return keep_highest(forecasts, ["city", "valid_at", "model"], "forecast_taken", "id")
+
+
+def daily_vintages(daily_forecast: DataFrame) -> DataFrame:
+    """One forecast per ``city``, ``model``, ``valid_date`` and ``forecast_taken``."""
+    key = ["city", "model", "valid_date", "forecast_taken"]
+    return keep_highest(without_nulls(daily_forecast, *key), key, "id")
+
+
+def newest_daily(daily_forecast: DataFrame) -> DataFrame:
+    """The latest vintage per ``city``, ``model`` and ``valid_date``."""
+    key = ["city", "model", "valid_date"]
+    return keep_highest(without_nulls(daily_forecast, *key, "forecast_taken"), key, "forecast_taken", "id")
