@@ -39,7 +39,10 @@ def is_finite(value: Column) -> Column:
 
 def wall_clock(text: Column) -> Column:
     """An ISO 8601 date or time as written, its offset dropped; null if it is unreadable."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    # A date, or a time to the minute or second without an offset, can skip the costly pattern.
+    bare = F.rtrim(text, F.lit("Z"))
+    usual = F.when(F.octet_length(bare).isin(10, 16, 19), bare.try_cast("timestamp_ntz"))
+    return F.coalesce(usual, F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz"))
 
 
 def utc_time(text: Column) -> Column:

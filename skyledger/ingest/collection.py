@@ -52,7 +52,9 @@ def _closing_runs(warehouse: Warehouse, since: datetime) -> list[datetime]:
     return [run_ts for _, run_ts in one_per_day.collect()]
 
 
-def catch_up(warehouse: Warehouse, responses: DataFrame, locations: DataFrame) -> None:
+def catch_up(
+    warehouse: Warehouse, responses: DataFrame, locations: DataFrame, overwrite_rain: bool = True
+) -> None:
     """Load a backlog so that the tables end as if each run had been processed at its own time.
 
     The runs are not replayed one by one. Retention only ever moves forward, so the last run's deletes
@@ -62,9 +64,11 @@ def catch_up(warehouse: Warehouse, responses: DataFrame, locations: DataFrame) -
     with warehouse.transaction(), judged_once(unseen_requests(warehouse, responses)) as judged:
         store_requests(warehouse, judged, locations)
         first_run, last_run = judged.agg(F.min("run_ts"), F.max("run_ts")).first()
-        if first_run is not None:
+        if first_run is None:
+            return
+        if overwrite_rain:
             replay_overwrites(warehouse, _closing_runs(warehouse, first_run))
-            apply_retention(warehouse, last_run)
+        apply_retention(warehouse, last_run)
 
 
 def summarise_tables(warehouse: Warehouse) -> DataFrame:

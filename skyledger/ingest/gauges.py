@@ -9,6 +9,7 @@ from skyledger.ingest.attempts import is_answer, successful_responses
 from skyledger.ingest.bodies import accepted, decode_bodies, series
 from skyledger.ingest.locations import route_stations
 from skyledger.operators.columns import with_column_once
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.providers import NETWORK_OF_COUNTRY, RAINFALL, SEPA
 
 GAUGE = ("provider", "station_id")
@@ -81,7 +82,7 @@ def city_rain_stats(judged: DataFrame, locations: DataFrame) -> DataFrame:
     """
     return (
         station_rain_stats(judged)
-        .join(route_stations(locations), ["city", *GAUGE])
+        .join(broadcast_if_small(route_stations(locations)), ["city", *GAUGE])
         .groupBy("run_ts", "city")
         .agg(
             F.max("max_rainfall").alias("max_rainfall"),

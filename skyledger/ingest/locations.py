@@ -54,12 +54,16 @@ def parse_location_files(location_files: DataFrame) -> DataFrame:
     return _with_settings(keep_highest(_entries(location_files), ["file_id", "city"], "position")).drop("saved_at")
 
 
+def latest_settings(location_files: DataFrame) -> DataFrame:
+    """One row per city: its entry in the file saved last, or of those in the one with the highest id."""
+    return _with_settings(keep_highest(_entries(location_files), ["city"], "saved_at", "file_id", "position"))
+
+
 def merged_locations(cities: DataFrame, location_files: DataFrame) -> DataFrame:
     """The rows of ``CITIES`` after each city's most recently saved entry has replaced its settings whole.
 
     No city is deleted, and a file older than the one that supplied a city's settings changes nothing.
     """
-    newest = keep_highest(_entries(location_files), ["city"], "saved_at", "file_id", "position")
     version = F.struct(F.struct("saved_at", "file_id").alias("origin"), F.struct(*CITY_SETTINGS).alias("settings"))
     old, new = F.col("old"), F.col("new")
     winner = F.when(old.isNull() | (new["origin"] >= old["origin"]), new).otherwise(old)
@@ -71,7 +75,7 @@ def merged_locations(cities: DataFrame, location_files: DataFrame) -> DataFrame:
     return (
         conform(CITIES, cities)
         .select("city", version.alias("old"))
-        .join(_with_settings(newest).select("city", version.alias("new")), "city", "full")
+        .join(latest_settings(location_files).select("city", version.alias("new")), "city", "full")
         .withColumn("winner", winner)
         .select("city", "winner.settings.*", "winner.origin.*", outcome.alias("outcome"))
     )

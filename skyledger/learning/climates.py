@@ -38,7 +38,7 @@ def cluster_climates(climates: DataFrame, clusters: int = 4, starts: int = 4) ->
     """Add a ``cluster`` number: k-means on the standardised features, the best of several ``starts``."""
     climates = materialise(climates)
     scales = climates.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    if scales[0][0] is None:
+    if all(deviation is None or deviation <= _NOISE for _, deviation in scales):
         return climates.withColumn("cluster", F.lit(0))
     standardised = (
         (F.col(name) - mean) / deviation if deviation > _NOISE else F.lit(0.0)

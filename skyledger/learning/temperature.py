@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import reported
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.schemas import Table, doubles
 from skyledger.sources.scratch import staged
 from skyledger.sources.warehouse import Warehouse
@@ -34,7 +35,8 @@ def _clipped(error: Column) -> Column:
 
 
 def _with_hourly_bias(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    biased = rows.withColumn("hour", F.hour("valid_at")).join(warehouse.read(HOURLY_BIAS), ["model", "hour"], "left")
+    biases = broadcast_if_small(warehouse.read(HOURLY_BIAS))
+    biased = rows.withColumn("hour", F.hour("valid_at")).join(biases, ["model", "hour"], "left")
     return biased.fillna(0.0, ["hourly_bias"])
 
 
@@ -97,8 +99,8 @@ def correct(warehouse: Warehouse, forecasts: DataFrame) -> DataFrame:
 
 def _with_spread(warehouse: Warehouse, forecasts: DataFrame) -> DataFrame:
     """Add the most specific ``spread`` that was learnt: of the lead band, the model, or all models."""
-    spreads = warehouse.read(ERROR_SPREAD)
-    overall = spreads.where(F.col("model").isNull()).first() or _UNTRAINED_SPREAD
+    spreads = broadcast_if_small(warehouse.read(ERROR_SPREAD))
+    overall = warehouse.read(ERROR_SPREAD).where(F.col("model").isNull()).first() or _UNTRAINED_SPREAD
     spread = F.struct(*_UNTRAINED_SPREAD)
     by_lead = spreads.select("model", "lead_band", spread.alias("by_lead"))
     by_model = spreads.where(F.col("lead_band").isNull()).select("model", spread.alias("by_model"))

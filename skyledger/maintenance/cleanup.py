@@ -1,13 +1,14 @@
 """Remove repeated rows and mend city names in the weather tables."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schemas import WEATHER_TABLES, Table
+from skyledger.schemas import Table
 from skyledger.session import run_together
-from skyledger.sources.scratch import materialise
+from skyledger.sources.scratch import materialise, staged
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -17,17 +18,19 @@ def without_copies(table: Table, rows: DataFrame) -> DataFrame:
     return rows.groupBy(*table.values).agg(F.min("id").alias("id"), F.count("*").alias("copies"), *lineage)
 
 
-def _compact(warehouse: Warehouse, table: Table) -> DataFrame:
-    survivors = materialise(without_copies(table, warehouse.read(table)))
-    if not survivors.where(F.col("copies") > 1).isEmpty():
-        warehouse.replace(table, survivors)
-    return survivors.select(F.lit(table.name).alias("table_name"), "id", "city", "copies")
+def compact_tables(warehouse: Warehouse, rows_by_table: Mapping[Table, DataFrame]) -> DataFrame:
+    """Store each table without the rows that repeat another but for their id.
 
+    Returns every survivor with its number of ``copies``. The rows may be the warehouse's own.
+    """
+
+    def compact(table: Table, rows: DataFrame) -> DataFrame:
+        counted = table.annotated(copies="bigint")
+        warehouse.replace(counted, without_copies(table, rows))
+        return warehouse.read(counted).select(F.lit(table.name).alias("table_name"), "id", "city", "copies")
 
-def compact_tables(warehouse: Warehouse) -> DataFrame:
-    """Delete rows that repeat another but for their id. Returns each survivor with its count of copies."""
     with warehouse.transaction():
-        reports = run_together(warehouse.spark, (partial(_compact, warehouse, t) for t in WEATHER_TABLES))
+        reports = run_together(warehouse.spark, (partial(compact, *item) for item in rows_by_table.items()))
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -54,18 +57,23 @@ def match_city_names(names: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def repair_city_names(warehouse: Warehouse, locations: DataFrame) -> DataFrame:
-    """Rewrite old spellings to the configured names. Returns what became of each table's names."""
+def repair_city_names(
+    warehouse: Warehouse, rows_by_table: Mapping[Table, DataFrame], locations: DataFrame
+) -> DataFrame:
+    """Store each table with old spellings rewritten to the configured names.
 
-    def rename(table: Table) -> None:
-        rows = warehouse.read(table).join(renames, "city", "left")
-        warehouse.replace(table, rows.withColumn("city", F.coalesce("new_city", "city")))
+    Returns what became of each table's names. Only the distinct names are matched, and only the
+    repaired ones are joined back. The rows may be the warehouse's own.
+    """
+    cities = (rows.select(F.lit(table.name), "city") for table, rows in rows_by_table.items())
+    names = reduce(DataFrame.union, cities).toDF("table_name", "city").groupBy("table_name", "city")
+    report = materialise(match_city_names(names.agg(F.count("*").alias("row_count")), locations))
+    repaired = report.where(F.col("outcome") == "repaired").select("city", "new_city").distinct()
 
-    with warehouse.transaction():
-        cities = (warehouse.read(t).select(F.lit(t.name).alias("table_name"), "city") for t in WEATHER_TABLES)
-        names = reduce(DataFrame.union, cities).groupBy("table_name", "city").agg(F.count("*").alias("row_count"))
-        report = materialise(match_city_names(names, locations))
-        renames = materialise(report.where(F.col("outcome") == "repaired").select("city", "new_city").distinct())
-        if not renames.isEmpty():
-            run_together(warehouse.spark, (partial(rename, table) for table in WEATHER_TABLES))
+    def rename(table: Table, rows: DataFrame) -> None:
+        matched = rows.join(renames, "city", "left")
+        warehouse.replace(table, matched.withColumn("city", F.coalesce("new_city", "city")))
+
+    with warehouse.transaction(), staged(repaired) as renames:
+        run_together(warehouse.spark, (partial(rename, *item) for item in rows_by_table.items()))
     return report.select("table_name", "city", "new_city", "outcome", "row_count")

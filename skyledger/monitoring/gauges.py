@@ -9,6 +9,7 @@ from skyledger.ingest.attempts import is_answer
 from skyledger.ingest.gauges import GAUGE, is_gauge_request, with_reading_times
 from skyledger.ingest.locations import route_stations
 from skyledger.maintenance.gauge_archive import reconciled_readings
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.providers import RECENT_READINGS
 
 
@@ -70,7 +71,7 @@ def gauge_peer_check(responses: DataFrame, locations: DataFrame) -> DataFrame:
     A gauge is ``suspect`` (blocked or over-reading) if one total exceeds three times the other by 1 mm.
     """
     gauges = route_stations(locations.withColumn("rainfall_stations", F.array_distinct("rainfall_stations")))
-    readings = reconciled_readings(responses).join(gauges, list(GAUGE))
+    readings = reconciled_readings(responses).join(broadcast_if_small(gauges), list(GAUGE))
     own, peer = F.col("station_total"), F.col("peer_total")
     return (
         _with_peer_median(readings)

@@ -1,9 +1,12 @@
 """Ready-made monitoring reports over a dataset folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.defaults import AS_OF
 from skyledger.monitoring import gauges, payloads, providers, quality, sensors
-from skyledger.schemas import WEATHER_TABLES
+from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST
 from skyledger.sources.dataset import Dataset
 
 
@@ -66,10 +69,16 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 def table_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and impossible values in every measure of the three weather tables."""
-    data = Dataset(spark, data_dir)
-    return quality.quality_report({table: data.stored(table) for table in WEATHER_TABLES})
+    return quality.quality_report(Dataset(spark, data_dir).weather_tables())
 
 
 def approx_forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of cities and city-hours that each model's vintages cover."""
     return quality.forecast_coverage(Dataset(spark, data_dir).hourly_forecast)
+
+
+def forecast_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How old each city's newest stored forecast from each model is."""
+    data = Dataset(spark, data_dir)
+    forecasts = {table: data.stored(table) for table in (HOURLY_FORECAST, DAILY_FORECAST)}
+    return quality.forecast_freshness(forecasts, data.locations, as_of)

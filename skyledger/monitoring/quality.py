@@ -1,12 +1,15 @@
-"""How sound and how complete the weather tables are."""
+"""How sound, how complete and how fresh the weather tables are."""
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import DAY, HOUR, instant, whole
 from skyledger.functions.measures import is_possible
+from skyledger.providers import MODELS
 from skyledger.schemas import Table
 from skyledger.sources.series import without_nulls
 
@@ -50,3 +53,31 @@ def forecast_coverage(hourly_forecast: DataFrame) -> DataFrame:
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
     )
+
+
+def forecast_freshness(
+    rows_by_table: Mapping[Table, DataFrame], locations: DataFrame, as_of: datetime, max_age: timedelta = DAY
+) -> DataFrame:
+    """For every configured city, forecast table and model, the newest stored vintage and its age.
+
+    It is ``stale`` if there is none or it is older than ``max_age``. The expected rows join the aggregation,
+    so a model that has never delivered for a city shows too.
+    """
+    expected = (
+        locations.select("city", F.lit(True).alias("is_expected"))
+        .withColumn("table_name", F.explode(F.lit([table.name for table in rows_by_table])))
+        .withColumn("model", F.explode(F.lit(list(MODELS))))
+    )
+    vintages = (
+        rows.select("city", F.lit(table.name).alias("table_name"), "model", "forecast_taken")
+        for table, rows in rows_by_table.items()
+    )
+    age = instant(as_of) - F.col("newest_taken")
+    return (
+        expected.unionByName(reduce(DataFrame.union, vintages), allowMissingColumns=True)
+        .groupBy("city", "table_name", "model")
+        .agg(F.max("forecast_taken").alias("newest_taken"), F.bool_or("is_expected").alias("is_expected"))
+        .where("is_expected")
+        .drop("is_expected")
+        .withColumns({"age_hours": whole(HOUR, age), "stale": age.isNull() | (age > F.lit(max_age))})
+    )

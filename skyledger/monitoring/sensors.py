@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, MICROSECOND, slot
 from skyledger.functions.measures import is_possible, settled, sorted_median
 from skyledger.ingest.locations import city_coordinates
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.sequences import with_neighbours
 from skyledger.sources.scratch import materialise
@@ -75,7 +76,7 @@ def neighbour_outliers(
     cities = materialise(cities.withColumn("neighbourhood", name))
     members = cities.select("neighbourhood", F.explode("neighbours").alias("city")).distinct()
     medians = (
-        temperatures.join(members, "city")
+        temperatures.join(broadcast_if_small(members), "city")
         .groupBy("neighbourhood", "observed_at")
         .agg(F.sort_array(F.collect_list("temperature")).alias("values"))
         .withColumns({"neighbours": F.size("values"), "neighbour_median": sorted_median(F.col("values"))})

@@ -10,9 +10,13 @@ from skyledger.functions.clock import slot
 from skyledger.sources.scratch import materialise
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Mark a configuration table for broadcast after counting it; a larger one joins by shuffle."""
-    return F.broadcast(rows) if len(rows.select(F.lit(0)).take(max_rows + 1)) <= max_rows else rows
+def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a narrow side of a join for broadcast if counting shows it to be small.
+
+    Otherwise it joins by sort and merge, where adaptive execution splits hot partitions. Spark's own size
+    estimate is no substitute for the count, since it ignores the rows that ``explode`` adds.
+    """
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows.hint("merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

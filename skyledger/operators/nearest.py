@@ -73,7 +73,8 @@ def nearest_neighbours(points: DataFrame, key: str, count: int) -> DataFrame:
     candidates = top_rows(points, _SITE, [key], enough).select(key, *_SITE)
     candidates = materialise(candidates.withColumns(unit_vector(F.col("lat"), F.col("lon"))))
     placed = _in_own_cube(candidates.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))))
-    others = placed.select(*_CUBE, F.struct(key, *_SITE).alias("other"))
+    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
+    others = placed.select(*_CUBE, F.struct(key, *_SITE).alias("other")).hint("merge")
     metres = F.round(1000 * distance_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon")))
     measured = (
         _cubes_to_search(candidates, placed, key, enough)

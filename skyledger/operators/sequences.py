@@ -14,13 +14,7 @@ from skyledger.functions.clock import DAY, slot
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    carried: Sequence[str] = (),
-    before: int = 1,
-    after: int = 1,
-    block: timedelta = 7 * DAY,
+    rows: DataFrame, keys: Sequence[str], at: str, carried: Sequence[str] = (), before: int = 1, after: int = 1
 ) -> DataFrame:
     """Add ``before_1``, ``before_2``, ... and ``after_1``, ...: the key's nearest rows in time.
 
@@ -30,7 +24,7 @@ def with_neighbours(
     offsets = {f"before_{step}": -step for step in range(1, before + 1)}
     offsets |= {f"after_{step}": step for step in range(1, after + 1)}
     reach = max(before, after)
-    in_block = Window.partitionBy(*keys, slot(F.col(at), block)).orderBy(at)
+    in_block = Window.partitionBy(*keys, slot(F.col(at), reach * DAY)).orderBy(at)
     local = rows.withColumn("_self", F.struct(at, *carried)).withColumns(
         {name: F.lead("_self", offset).over(in_block) for name, offset in offsets.items()}
         | {"_edge": F.lag(at, reach).over(in_block).isNull() | F.lead(at, reach).over(in_block).isNull()}

@@ -1,22 +1,29 @@
 """Compare what runs should have fetched with what landed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import instant
 from skyledger.ingest.attempts import is_answer
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans.requests import forecast_requests, observation_requests
 from skyledger.schemas import REQUEST
 
 
+def _full_plan(locations: DataFrame, endpoints: DataFrame) -> DataFrame:
+    forecasts = forecast_requests(locations, endpoints)
+    return forecasts.unionByName(observation_requests(locations, endpoints), allowMissingColumns=True)
+
+
 def request_coverage(responses: DataFrame, locations: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Each planned or landed request as ``answered``, ``failed``, ``missing`` or ``unplanned``.
 
     A run is held to the plan of every city that it landed anything for. Planned and landed rows meet in
     one aggregation, which stands in for a full outer join.
     """
-    plan = forecast_requests(locations, endpoints).unionByName(
-        observation_requests(locations, endpoints), allowMissingColumns=True
-    )
+    plan = broadcast_if_small(_full_plan(locations, endpoints))
     visits = responses.select("run_ts", "city").distinct()
     planned = visits.join(plan, "city").select(*REQUEST, F.lit(True).alias("planned"))
     landed = responses.select(*REQUEST, "attempt", is_answer().alias("answered"))
@@ -31,3 +38,23 @@ def request_coverage(responses: DataFrame, locations: DataFrame, endpoints: Data
         .groupBy(*REQUEST)
         .agg(outcome.alias("outcome"), F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"))
     )
+
+
+def overdue_requests(
+    responses: DataFrame, locations: DataFrame, endpoints: DataFrame, since: datetime
+) -> DataFrame:
+    """The planned requests that no run has had answered ``since`` a given time, ready to be sent again.
+
+    Each comes once, with its address and its ``last_answered`` run, if any. Unlike ``request_coverage``, this
+    also finds the cities that no collector visited, and forgives a failure if another collector succeeded.
+    """
+    source, address = ["city", "feed", "provider", "station_id"], ["url", "params", "credential_header"]
+    planned = _full_plan(locations, endpoints).select(*source, F.struct(*address).alias("address"))
+    answers = responses.where(is_answer()).select(*source, "run_ts")
+    return (
+        planned.unionByName(answers, allowMissingColumns=True)
+        .groupBy(*source)
+        .agg(F.max("address").alias("address"), F.max("run_ts").alias("last_answered"))
+        .where(F.col("address").isNotNull() & ~(F.col("last_answered") >= instant(since)).eqNullSafe(True))
+        .select(*source, "address.*", "last_answered")
+    )

@@ -1,10 +1,12 @@
 """Ready-made planning jobs over a dataset folder."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import coverage, requests, sharing
+from skyledger.defaults import AS_OF
+from skyledger.plans import coverage, requests, settings, sharing
 from skyledger.providers import FORECAST_FEEDS
 from skyledger.sources.dataset import Dataset
 
@@ -27,6 +29,18 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.request_coverage(data.responses, data.locations, data.endpoints)
 
 
+def overdue_requests(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The planned requests that have had no answer since the current hour began, with their addresses."""
+    data = Dataset(spark, data_dir)
+    hour_start = as_of.replace(minute=0, second=0, microsecond=0)
+    return coverage.overdue_requests(data.responses, data.locations, data.endpoints, hour_start)
+
+
+def location_settings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city settings that keep a forecast, an observation or rainfall from being fetched."""
+    return settings.settings_problems(Dataset(spark, data_dir).locations)
+
+
 def gauge_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of cities that shared gauges link, so that one collector can serve each."""
     return sharing.gauge_sharing_groups(Dataset(spark, data_dir).locations)

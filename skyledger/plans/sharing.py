@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.ingest.gauges import GAUGE
 from skyledger.ingest.locations import route_stations
 from skyledger.operators.components import with_component
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import broadcast_if_small, join_lookup
 from skyledger.sources.scratch import materialise
 
 
@@ -18,7 +18,7 @@ def gauge_sharing_groups(locations: DataFrame) -> DataFrame:
     """
     listings = route_stations(locations)
     owners = materialise(listings.groupBy(*GAUGE).agg(F.min("city").alias("owner")))
-    links = listings.join(owners, list(GAUGE)).select("city", "owner")
+    links = listings.join(broadcast_if_small(owners), list(GAUGE)).select("city", "owner")
     cities = with_component(locations.select("city"), "city", links, "group_city")
     owned = owners.groupBy(F.col("owner").alias("city")).agg(F.count("*").alias("gauges"))
     groups = (

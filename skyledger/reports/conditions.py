@@ -20,6 +20,7 @@ DAILY_SUMMARY = Table(
     | doubles("min_temperature", "max_temperature", "mean_temperature", "peak_wind")
     | {"wet_rows": "bigint", "prevailing_wind": "string"},
     day="valid_date",
+    gather_days=True,
 )
 
 

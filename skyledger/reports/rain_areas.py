@@ -15,7 +15,7 @@ from skyledger.functions.clock import HOUR, slot, slot_start
 from skyledger.functions.geo import distance_km, heading
 from skyledger.ingest.locations import city_coordinates
 from skyledger.operators.components import with_component
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import broadcast_if_small, join_lookup
 from skyledger.sources.scratch import materialise
 from skyledger.sources.series import observation_series
 
@@ -64,7 +64,7 @@ def _touching(cells: DataFrame, steps: Iterable[int], label: str = "cell") -> Da
     reaching = cells.select(F.col(label).alias("later"), "cell", F.explode(F.lit(list(steps))).alias("step"))
     return (
         reaching.select("later", (F.col("cell") + F.col("step")).alias("cell"))
-        .join(cells.select("cell", F.col(label).alias("earlier")), "cell")
+        .join(broadcast_if_small(cells.select("cell", F.col(label).alias("earlier"))), "cell")
         .select("later", "earlier")
     )
 

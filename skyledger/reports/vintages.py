@@ -26,6 +26,7 @@ FORECAST_VERSIONS = Table(
     | {"stood_from": "timestamp_ntz", "stood_until": "timestamp_ntz", "vintages": "bigint"}
     | doubles(*_VERSIONED),
     day="valid_date",
+    gather_days=True,
 )
 
 

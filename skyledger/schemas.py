@@ -1,6 +1,6 @@
 """Columns of the input tables and of the three weather tables. All times are zone-less UTC."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 Columns = dict[str, str]
 """Column names and their Spark SQL types, in order."""
@@ -26,6 +26,8 @@ class Table:
     """SQL expression for the date or time by whose day the rows are partitioned."""
     lineage: tuple[str, ...] = ()
     """Columns that tell where a row came from, as opposed to what it says."""
+    gather_days: bool = False
+    """Shuffle rows by day before writing. It spares a small table that spans many days a spray of tiny files."""
 
     @property
     def content(self) -> Columns:
@@ -37,6 +39,10 @@ class Table:
         """The content without the generated ``id``."""
         return {name: data_type for name, data_type in self.content.items() if name != "id"}
 
+    def annotated(self, **columns: str) -> "Table":
+        """The same table with further columns, which readers of the plain table do not see."""
+        return replace(self, columns=self.columns | columns, lineage=(*self.lineage, *columns))
+
 
 REQUEST = {
     "run_ts": "timestamp_ntz",

@@ -66,6 +66,13 @@ class Dataset:
         """The rows that the dataset holds for one of the three weather tables."""
         return self._read(table.name, table.content)
 
+    def weather_tables(self, warehouse: Warehouse | None = None) -> dict[Table, DataFrame]:
+        """The rows of all three weather tables. A warehouse's own version of one takes precedence."""
+        return {
+            table: warehouse.read(table) if warehouse and warehouse.exists(table) else self.stored(table)
+            for table in schemas.WEATHER_TABLES
+        }
+
     def warehouse(self, path: str | None, *starting_with: Table) -> Warehouse:
         """Open a warehouse, copying the given weather tables into it unless it already has them.
 

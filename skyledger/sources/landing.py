@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import MICROSECOND, slot_start
 from skyledger.schemas import RESPONSES, Columns, ddl
 
 # Spark's JSON default keeps only milliseconds, which would merge distinct runs.
@@ -30,6 +31,15 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).options(mode="FAILFAST", **_OPTIONS).json(path)
 
 
+def read_settings_files(spark: SparkSession, path: str) -> DataFrame:
+    """A city-keyed JSON settings file, or a folder of them, as rows of ``location_files``."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        slot_start(F.unix_micros("_metadata.file_modification_time"), MICROSECOND).alias("saved_at"),
+        F.col("value").alias("file_json"),
+    )
+
+
 def stream_landed(
     spark: SparkSession,
     path: str,

@@ -7,8 +7,10 @@ tables at once. One writer at a time is assumed; a second one fails when it trie
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,23 +19,25 @@ from pyspark.sql import functions as F
 from skyledger.schemas import Table, ddl
 from skyledger.sources.files import Folder
 
-UNDATED = "undated"
-"""The partition of rows without a day. It sorts after every date."""
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+"""Spark's name for the partition of rows without a day. It sorts after every date."""
 
 Days = Collection[str] | None
 """Partitions, as ISO dates or ``UNDATED``. None stands for all of them."""
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_LOG = logging.getLogger(__name__)
 
-def day_label(table: Table) -> Column:
-    """The partition that a row of the table belongs to."""
-    return F.coalesce(F.expr(table.day).cast("date").cast("string"), F.lit(UNDATED))
+
+def _day(table: Table) -> Column:
+    return F.expr(table.day).cast("date")
 
 
 def days_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of the table that these rows fall into."""
-    return {day for (day,) in rows.select(day_label(table)).distinct().collect()}
+    days = rows.select(_day(table).alias("day")).distinct().select(F.col("day").cast("string"))
+    return {day or UNDATED for (day,) in days.collect()}
 
 
 def conform(table: Table, rows: DataFrame) -> DataFrame:
@@ -59,6 +63,7 @@ class Warehouse:
         self._root = Folder(spark, path)
         self.path = self._root.path
         self._written_here: set[str] = set()
+        self._lock = RLock()
         self._in_transaction = False
         self.refresh()
 
@@ -70,22 +75,27 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish every change made in the block, or none. Inner blocks join the outermost one."""
-        if self._in_transaction:
-            yield
-            return
-        self.refresh()
-        before = json.dumps(self._state)
-        self._in_transaction = True
-        try:
-            yield
-            if json.dumps(self._state) != before:
-                self._commit()
-        except BaseException:
+        """Publish every change made in the block, or none.
+
+        Inner blocks join the outermost one. Other threads, such as further streams, wait their turn.
+        """
+        with self._lock:
+            if self._in_transaction:
+                yield
+                return
             self.refresh()
-            raise
-        finally:
-            self._in_transaction = False
+            before = json.dumps(self._state)
+            self._in_transaction = True
+            try:
+                yield
+                if json.dumps(self._state) != before:
+                    self._commit()
+            except BaseException:
+                self.refresh()
+                raise
+            finally:
+                self._in_transaction = False
+            self._remove_own_leftovers()
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written, even without rows."""
@@ -186,12 +196,14 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"{table.name}/{uuid4().hex}"
-        rows, ids = conform(table, rows), Observation()
+        rows, ids = conform(table, rows).withColumn("day", _day(table)), Observation()
+        if table.gather_days:
+            rows = rows.hint("rebalance", "day")
         if "id" in table.columns:
             rows = rows.observe(ids, F.max("id").alias("highest"))
-        rows.withColumn("day", day_label(table)).write.partitionBy("day").parquet(f"{self.path}/{name}")
+        rows.write.partitionBy("day").parquet(f"{self.path}/{name}")
         folders = [f"{name}/{day}" for day in self._root.entries(name)]
-        self._written_here.update(folders)
+        self._written_here.update((name, *folders))
         if folders and "id" in table.columns:
             self._state["highest_id"][table.name] = max(self.highest_id(table), ids.get["highest"])
         return folders
@@ -206,6 +218,11 @@ class Warehouse:
         draft = f"commits/_{uuid4().hex}"
         self._root.write_text(draft, json.dumps(self._state, indent=1))
         self._root.rename(draft, f"commits/{self._state['version']:012d}.json")
-        for folder in self._written_here - self._live_folders():
+        _LOG.info("Committed version %d of %s", self._state["version"], self.path)
+
+    def _remove_own_leftovers(self) -> None:
+        live = self._live_folders()
+        in_use = live | {folder.rpartition("/")[0] for folder in live}
+        for folder in sorted(self._written_here - in_use):
             self._root.remove(folder)
-            self._written_here.remove(folder)
+        self._written_here &= in_use

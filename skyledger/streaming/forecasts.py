@@ -30,13 +30,14 @@ TEMPERATURE_LOG = Table(
 )
 """Forecast temperatures, and observed ones as rows without a model."""
 FORECAST_SCORES = Table(
-    "forecast_scores", _TARGET | {"pairs": "bigint"} | doubles("mae", "worst_miss"), day="valid_date"
+    "forecast_scores", _TARGET | {"pairs": "bigint"} | doubles("mae", "worst_miss"), day="valid_date", gather_days=True
 )
 MAXIMUM_LOG = Table("maximum_log", _TARGET | _VINTAGE | {"id": "bigint", "max_temperature": "double"}, day="valid_date")
 CHANGE_ALERTS = Table(
     "change_alerts",
     _TARGET | _VINTAGE | {"max_temperature": "double", "previous_taken": "timestamp_ntz", "previous_max": "double"},
     day="valid_date",
+    gather_days=True,
 )
 
 

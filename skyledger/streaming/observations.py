@@ -29,8 +29,9 @@ RAIN_SPELLS = Table(
     {"city": "string", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz"}
     | {"wet_moments": "bigint", "peak_rainfall": "double"},
     day="ended_at",
+    gather_days=True,
 )
-WET_MOMENTS = Table("wet_moments", {"city": "string", "valid_at": "timestamp_ntz"}, day="valid_at")
+WET_MOMENTS = Table("wet_moments", {"city": "string", "valid_at": "timestamp_ntz"}, day="valid_at", gather_days=True)
 
 
 def current_conditions_writer(observations: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
