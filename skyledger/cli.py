@@ -75,12 +75,14 @@ def _catch_up(args: argparse.Namespace) -> None:
     """Load a backlog as if each run had been processed on time."""
     spark = _session()
     responses, cities = read_landed(spark, args.landing), _cities(spark, args.settings)
+    if args.since:
+        responses = responses.where(responses["run_date"] >= args.since)
     catch_up(Warehouse(spark, args.warehouse), responses, cities, overwrite_rain=not args.keep_daily_rain)
 
 
 def _obsolete(args: argparse.Namespace) -> None:
-    """Print the folders of a warehouse that no table uses any more."""
-    for path in Warehouse(_session(), args.warehouse).obsolete_folders():
+    """Print the paths in a warehouse that no table uses any more."""
+    for path in Warehouse(_session(), args.warehouse).obsolete_paths():
         print(path)
 
 
@@ -114,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--as-of", type=_utc, help="the time to run as of; by default, now")
     collect.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
     collect.add_argument("--files-per-batch", type=int, help="commit after at most this many files")
+    backlog.add_argument("--since", type=date.fromisoformat, help="first run date to read; by default, all")
 
     command("obsolete", _obsolete).add_argument("warehouse", help="folder of the weather tables")
     return parser

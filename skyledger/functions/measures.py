@@ -28,8 +28,8 @@ def if_possible(name: str) -> Column:
 
 
 def settled(difference: Column) -> Column:
-    """A difference without binary noise, fit to be compared with a threshold or tested for a tie."""
-    return F.round(difference, 6)
+    """A difference to six decimals, fit to be compared with a threshold or tested for a tie."""
+    return F.rint(difference * 1e6) / 1e6
 
 
 def reported(mean: Column) -> Column:

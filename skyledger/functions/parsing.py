@@ -5,13 +5,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import MINUTE
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 """Options that turn off ``from_json``'s extensions to the JSON grammar."""
 
 _DECIMAL = r"[-+]?(?:\d+\.?\d*|\.\d+)"
 _ISO_TIME = (
     r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"(?:Z|([-+])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
+    r"(?:Z|([-+](?:[01]\d|2[0-3])(?::?[0-5]\d)?))?\z"
 )
 _DAY_FIRST_TIME = r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z"
 
@@ -47,14 +49,10 @@ def wall_clock(text: Column) -> Column:
 
 def utc_time(text: Column) -> Column:
     """An ISO 8601 time in UTC, which it is taken to be in unless it has an offset."""
-
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, _ISO_TIME, group)
-
-    sign = F.when(part(2) == "-", -1).otherwise(1)
-    minutes = F.zeroifnull(part(3).try_cast("int")) * 60 + F.zeroifnull(part(4).try_cast("int"))
-    offset = F.when(text.endswith("Z"), 0).otherwise(sign * minutes)
-    return wall_clock(text) - F.make_dt_interval(mins=offset)
+    has_offset = text.contains("+") | F.substr(text, F.lit(11)).contains("-")
+    digits = F.rpad(F.replace(F.regexp_extract(text, _ISO_TIME, 2), F.lit(":")), 5, "0").try_cast("int")
+    minutes = (digits / 100).cast("int") * 60 + digits % 100
+    return wall_clock(text) - F.lit(MINUTE) * F.when(has_offset, minutes).otherwise(0)
 
 
 def day_first_time(text: Column) -> Column:

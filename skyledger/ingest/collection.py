@@ -17,7 +17,7 @@ from skyledger.ingest.loader import (
 )
 from skyledger.maintenance.daily_rain import OVERWRITE_HOUR, overwrite_daily_rain, replay_overwrites
 from skyledger.maintenance.retention import apply_retention
-from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
+from skyledger.schemas import HOURLY_FORECAST
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -69,19 +69,3 @@ def catch_up(
         if overwrite_rain:
             replay_overwrites(warehouse, _closing_runs(warehouse, first_run))
         apply_retention(warehouse, last_run)
-
-
-def summarise_tables(warehouse: Warehouse) -> DataFrame:
-    """Row count, top temperature and rain total per weather table, city, model and day."""
-    sources = {
-        OBSERVATIONS: (F.lit(None).cast("string"), "temperature", "avg_rainfall"),
-        HOURLY_FORECAST: (F.col("model"), "temperature", "rain_volume"),
-        DAILY_FORECAST: (F.col("model"), "max_temperature", "rain_volume"),
-    }
-    summaries = (
-        warehouse.read(table)
-        .groupBy(F.lit(table.name).alias("table_name"), "city", model.alias("model"), "valid_date")
-        .agg(F.count("*").alias("row_count"), F.max(warmth).alias("top_temperature"), F.sum(rain).alias("rain_sum"))
-        for table, (model, warmth, rain) in sources.items()
-    )
-    return reduce(DataFrame.unionByName, summaries)

@@ -1,7 +1,7 @@
 """Ready-made ingest jobs. Each reads a dataset folder; those that store tables do so under ``out_dir``."""
 
+from contextlib import nullcontext
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.defaults import AS_OF
 from skyledger.ingest import attempts, collection, forecasts, gauges, legacy, loader, locations, observations
 from skyledger.ingest.bodies import judge_requests
+from skyledger.ingest.summaries import summarise_database, summarise_tables
 from skyledger.providers import (
     ACCUWEATHER,
     DAILY,
@@ -185,7 +186,7 @@ def append_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
     loader.load_responses(warehouse, data.responses, data.locations)
-    return collection.summarise_tables(warehouse)
+    return summarise_tables(warehouse)
 
 
 def collection_run(
@@ -195,7 +196,7 @@ def collection_run(
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
     collection.run_collection(warehouse, data.responses, data.locations, as_of)
-    return collection.summarise_tables(warehouse)
+    return summarise_tables(warehouse)
 
 
 def catch_up_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,26 +204,7 @@ def catch_up_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
     collection.catch_up(warehouse, data.responses, data.locations)
-    return collection.summarise_tables(warehouse)
-
-
-def _deliver(data: Dataset, database: Database) -> DataFrame:
-    loader.deliver_responses(database, data.responses, data.locations)
-    held = [
-        database.read(table).withColumnRenamed("avg_rainfall", "rain_volume").withColumn("table_name", F.lit(table.name))
-        for table in WEATHER_TABLES
-    ]
-    return (
-        reduce(lambda one, other: one.unionByName(other, True), (rows.drop("wind_direction") for rows in held))
-        .groupBy("table_name", "city", "model")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.min("valid_date").alias("first_date"),
-            F.max("valid_date").alias("last_date"),
-            F.sum("rain_volume").alias("rain_sum"),
-        )
-    )
+    return summarise_tables(warehouse)
 
 
 def database_append(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -231,10 +213,9 @@ def database_append(spark: SparkSession, data_dir: str, url: str | None = None)
     Without a JDBC ``url``, a local session uses a throwaway database inside its own process.
     """
     data = Dataset(spark, data_dir)
-    if url:
-        return _deliver(data, Database(spark, url))
-    with in_process_database(spark) as database:
-        return materialise(_deliver(data, database))
+    with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
+        loader.deliver_responses(database, data.responses, data.locations)
+        return materialise(summarise_database(database))
 
 
 def conform_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

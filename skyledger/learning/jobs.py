@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.defaults import HOLDOUT_START
+from skyledger.functions.clock import DAY
 from skyledger.learning import analogs, calibration, climates, nowcast, robust_fit, temperature
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.scratch import staged
@@ -67,9 +68,10 @@ def rain_nowcast(
     """Learn from observations alone the chance that a city's gauges will be wet in an hour."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(out_dir)
-    is_past = F.col("valid_date") < holdout_start
-    nowcast.fit_nowcast(warehouse, nowcast.rain_situations(data.observations.where(is_past)))
-    examples = nowcast.rain_situations(data.observations.where(~is_past)).where(F.col("wet_next").isNotNull())
+    day = F.col("valid_date")
+    nowcast.fit_nowcast(warehouse, nowcast.rain_situations(data.observations.where(day < holdout_start)))
+    recent = nowcast.rain_situations(data.observations.where(day >= holdout_start - DAY))
+    examples = recent.where((F.col("observed_at").cast("date") >= holdout_start) & F.col("wet_next").isNotNull())
     return nowcast.predict_rain(warehouse, examples).select("city", "observed_at", "wet_now", "wet_next", "wet_chance")
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.sources.scratch import materialise
 from skyledger.sources.series import without_nulls
 
@@ -39,10 +40,13 @@ def huber_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return (capped * (size - capped / 2)).mean(), intercept, slope
 
 
-def _fit_in_task(points: pa.Table) -> pa.Table:
-    loss, intercept, slope = huber_line(points["x"].to_numpy(), points["y"].to_numpy())
-    line = {"pairs": [len(points)], "loss": [loss], "intercept": [intercept], "slope": [slope]}
-    return pa.table({name: points[name][:1] for name in _GROUP} | line)
+def _fit_within_tasks(points: DataFrame, groups: DataFrame) -> DataFrame:
+    def fit(group: pa.Table) -> pa.Table:
+        loss, intercept, slope = huber_line(group["x"].to_numpy(), group["y"].to_numpy())
+        line = {"pairs": [len(group)], "loss": [loss], "intercept": [intercept], "slope": [slope]}
+        return pa.table({name: group[name][:1] for name in _GROUP} | line)
+
+    return points.join(groups, _GROUP, "left_semi").groupBy(*_GROUP).applyInArrow(fit, _LINES)
 
 
 def _fit_across_tasks(points: DataFrame, groups: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def _fit_across_tasks(points: DataFrame, groups: DataFrame) -> DataFrame:
     lines = groups.select(*_GROUP, F.lit(0.0).alias("intercept"), F.lit(1.0).alias("slope"))
     for _ in range(_MAX_STEPS):
         lines = materialise(
-            points.join(lines, _GROUP)
+            points.join(broadcast_if_small(lines), _GROUP)
             .groupBy(*_GROUP)
             .agg(
                 F.count("*").alias("pairs"),
@@ -86,6 +90,8 @@ def robust_lines(pairs: DataFrame, min_pairs: int = 30, task_limit: int = 200_00
         .agg(F.count("*").alias("pairs"), (F.min("x") < F.max("x")).alias("varies"))
         .where((F.col("pairs") >= min_pairs) & F.col("varies"))
     )
-    ordinary, large = groups.where(F.col("pairs") <= task_limit), groups.where(F.col("pairs") > task_limit)
-    lines = points.join(ordinary, _GROUP, "left_semi").groupBy(*_GROUP).applyInArrow(_fit_in_task, _LINES)
-    return lines if large.isEmpty() else lines.unionByName(_fit_across_tasks(points, large))
+    large = groups.where(F.col("pairs") > task_limit)
+    if large.isEmpty():
+        return _fit_within_tasks(points, groups)
+    ordinary = points.join(broadcast_if_small(large), _GROUP, "left_anti")
+    return _fit_within_tasks(ordinary, groups).unionByName(_fit_across_tasks(points, large))

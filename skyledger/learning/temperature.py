@@ -71,7 +71,8 @@ def fit_bias_and_spread(warehouse: Warehouse, pairs: DataFrame, coverage: float
         return F.sum(name).over(Window.partitionBy("city", "model")) - F.col(name)
 
     residual = F.col("error") - F.col("hourly_bias") - F.col("local_bias")
-    ends = F.percentile_approx(residual, [(1 - coverage) / 2, (1 + coverage) / 2])
+    # To a hundredth of a degree there are few distinct values, so the exact percentile is cheap and repeatable.
+    ends = F.percentile(F.rint(residual * 100) / 100, [(1 - coverage) / 2, (1 + coverage) / 2])
     variance = F.greatest(F.avg(_clipped(residual) ** 2), F.lit(_MIN_VARIANCE))
     with warehouse.transaction():
         fit_bias(warehouse, pairs)
@@ -82,7 +83,8 @@ def fit_bias_and_spread(warehouse: Warehouse, pairs: DataFrame, coverage: float
                 .select("*", day, lead_band())
                 .join(biases, ["city", "model", "day"])
                 .rollup("model", "lead_band")
-                .agg(F.count("*").alias("pairs"), variance.alias("variance"), ends[0].alias("low"), ends[1].alias("high"))
+                .agg(variance, ends[0], ends[1], F.count("*"))
+                .toDF(*ERROR_SPREAD.columns, "pairs")
             )
             warehouse.replace(ERROR_SPREAD, spread.where(F.col("pairs") >= _MIN_SPREAD_PAIRS))
 

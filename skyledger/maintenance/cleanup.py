@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.schemas import Table
 from skyledger.session import run_together
 from skyledger.sources.scratch import materialise, staged
@@ -71,7 +72,7 @@ def repair_city_names(
     repaired = report.where(F.col("outcome") == "repaired").select("city", "new_city").distinct()
 
     def rename(table: Table, rows: DataFrame) -> None:
-        matched = rows.join(renames, "city", "left")
+        matched = rows.join(broadcast_if_small(renames), "city", "left")
         warehouse.replace(table, matched.withColumn("city", F.coalesce("new_city", "city")))
 
     with warehouse.transaction(), staged(repaired) as renames:

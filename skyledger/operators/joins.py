@@ -9,24 +9,31 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import slot
 from skyledger.sources.scratch import materialise
 
+BROADCAST_ROWS = 200_000
+"""Rows of a few names and numbers each: some tens of megabytes at most."""
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
+
+def is_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether there are at most so many rows. Counting stops as soon as there are more."""
+    return rows.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow side of a join for broadcast if counting shows it to be small.
 
     Otherwise it joins by sort and merge, where adaptive execution splits hot partitions. Spark's own size
     estimate is no substitute for the count, since it ignores the rows that ``explode`` adds.
     """
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows, max_rows) else rows.hint("merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold most, to a per-key summary.
 
     Adaptive execution will not split a skewed partition when the other side comes straight out of an
-    aggregation on the join keys. Written out first, the lookup is broadcast if its real size is under
-    the session's threshold, and beyond that the hot partitions are split.
+    aggregation on the join keys. So the lookup is written out first, which also makes it cheap to count.
     """
-    return rows.join(materialise(lookup), list(keys), how)
+    return rows.join(broadcast_if_small(materialise(lookup)), list(keys), how)
 
 
 def join_as_of(

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.operators.ranking import top_rows
 from skyledger.sources.scratch import materialise
@@ -23,7 +24,17 @@ _MAX_CELLS = 8192
 _TRAINING_ROWS_PER_CELL = 64
 _SAMPLE_SIZE = 400
 _MAX_MATRIX_SIZE = 2_000_000
-_MATCHES = "label string, day int, match_label string, match_day int, cell int, distance double"
+_MATCHES = pa.schema(
+    {
+        "label": pa.string(),
+        "day": pa.int32(),
+        "match_label": pa.string(),
+        "match_day": pa.int32(),
+        "cell": pa.int32(),
+        "distance": pa.float64(),
+    }
+)
+_MATCH_ROWS = from_arrow_schema(_MATCHES)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,7 +62,7 @@ def _closest(queries: pa.Table, candidates: pa.Table, count: int) -> Iterator[pa
         columns = queries.select(["label", "day"]).take(query).columns
         columns += candidates.select(["label", "day", "cell"]).take(match).columns
         columns.append(np.linalg.norm(vectors[query] - others[match], axis=1))
-        yield from pa.table(columns, names=_MATCHES.split()[::2]).to_batches()
+        yield from pa.table(columns, schema=_MATCHES).to_batches()
 
 
 @dataclass(frozen=True)
@@ -109,6 +120,7 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
 
 
 def _calibrate_depth(vectors: DataFrame, candidates: DataFrame, cells: _Cells, count: int, recall: float) -> float:
+    """How many candidates a query must pass, cell by cell, to meet ``recall`` of its true matches."""
     sample = vectors.orderBy(F.xxhash64("label", "day")).limit(_SAMPLE_SIZE).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,35 +129,37 @@ def _calibrate_depth(vectors: DataFrame, candidates: DataFrame, cells: _Cells, c
 
     keys = zip(sample["label"].to_pylist(), sample["day"].to_pylist())
     depths = dict(zip(keys, cells.depths(sample["vector"], sample["day"])))
-    truth = _best(candidates.mapInArrow(scan, _MATCHES), count).collect()
+    truth = _best(candidates.mapInArrow(scan, _MATCH_ROWS), count).collect()
     needed = [depths[match.label, match.day][match.cell] for match in truth]
     return max(count, np.quantile(needed, recall, method="higher")) if needed else cells.held_before.sum()
 
 
+def _tiled(rows: DataFrame, grid: DataFrame, own: str, other: str) -> GroupedData:
+    """Deal each cell's rows over its ``own`` axis of the grid, and copy them along the ``other``."""
+    return (
+        rows.join(grid, "cell")
+        .withColumn(own, F.pmod(F.xxhash64("label", "day"), own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        .groupBy("cell", "query_part", "candidate_part")
+    )
+
+
 def _search(queries: DataFrame, candidates: DataFrame, count: int, tile_size: int) -> DataFrame:
     """Match the two sides cell by cell. A crowded cell is cut into a grid of tiles of bounded size."""
-    sides = {"queries": queries, "candidates": candidates}
-    parts = [
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name)) for name, rows in sides.items()
-    ]
-    # One row per cell, so at most _MAX_CELLS rows.
-    grid = F.broadcast(parts[0].join(parts[1], "cell"))
 
-    def tiled(own: str, other: str):
-        return (
-            sides[own]
-            .join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("label", "day"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("cell", *sides)
-        )
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
 
     def match_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_closest(left, right, count), schema)
+        return pa.Table.from_batches(_closest(left, right, count), _MATCHES)
 
-    types = (pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.float64())
-    schema = pa.schema(zip(_MATCHES.split()[::2], types))
-    return tiled("queries", "candidates").cogroup(tiled("candidates", "queries")).applyInArrow(match_tile, _MATCHES)
+    # One row per cell, so at most _MAX_CELLS rows.
+    grid = F.broadcast(parts(queries, "query_part").join(parts(candidates, "candidate_part"), "cell"))
+    return (
+        _tiled(queries, grid, "query_part", "candidate_part")
+        .cogroup(_tiled(candidates, grid, "candidate_part", "query_part"))
+        .applyInArrow(match_tile, _MATCH_ROWS)
+    )
 
 
 def nearest_earlier(vectors: DataFrame, count: int, recall: float = 0.97, tile_size: int = 20_000) -> DataFrame:
@@ -157,7 +171,7 @@ def nearest_earlier(vectors: DataFrame, count: int, recall: float = 0.97, tile_s
     vectors = materialise(vectors.select("label", "day", "vector"))
     total = vectors.count()
     if not total:
-        return _best(vectors.sparkSession.createDataFrame([], _MATCHES), count).drop("cell")
+        return _best(vectors.sparkSession.createDataFrame([], _MATCH_ROWS), count).drop("cell")
     centres = _fit_centres(vectors, total)
     # Of identical vectors the earliest few serve every query, however many there are.
     candidates = top_rows(vectors, ["vector"], ["day", "label"], count).drop("rank")

@@ -142,8 +142,11 @@ def country_rollup(observations: DataFrame, locations: DataFrame) -> DataFrame:
         )
     )
     grain = F.get(F.lit(["country_day", "country", "day", "all"]), F.grouping_id().cast("int"))
+    # A cube of no rows has no grand total, so it is given a row that adds nothing.
+    nothing = observations.sparkSession.range(1).toDF("rows")
     return (
         city_days.join(locations.select("city", "country"), "city", "left")
+        .unionByName(nothing, allowMissingColumns=True)
         .cube("country", "valid_date")
         .agg(
             grain.alias("grain"),
@@ -152,5 +155,6 @@ def country_rollup(observations: DataFrame, locations: DataFrame) -> DataFrame:
             F.try_divide(F.sum("degrees"), F.sum("temperatures")).alias("mean_temperature"),
             F.try_divide(F.sum("wet"), F.sum("gauged")).alias("wet_share"),
         )
+        .where((F.col("observed") > 0) | (F.col("grain") == "all"))
         .select("grain", "country", "valid_date", "cities", "observed", "mean_temperature", "wet_share")
     )

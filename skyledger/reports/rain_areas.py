@@ -94,6 +94,33 @@ def _main_partner(contacts: DataFrame, own: str, other: str, count: str, partner
     return contacts.groupBy(F.col(own).alias("area_id")).agg(F.count("*").alias(count), strongest.alias(partner))
 
 
+def _rain_areas(wet_cells: DataFrame) -> DataFrame:
+    """Each hour's patches of touching cells: their size, their centre and their partners in time."""
+    cells = materialise(with_component(wet_cells, "cell", _touching(wet_cells, _SAME_HOUR), "area_id"))
+    contacts = _touching(cells, _HOUR_BEFORE, "area_id").groupBy("later", "earlier").agg(F.count("*").alias("contact"))
+    return (
+        cells.groupBy("area_id")
+        .agg(
+            F.count("*").alias("cells"),
+            ((F.avg(_lat_index("cell")) + 0.5) / CELLS_PER_DEGREE).alias("latitude"),
+            ((F.avg(_lon_index("cell")) + 0.5) / CELLS_PER_DEGREE).alias("longitude"),
+        )
+        .join(_main_partner(contacts, "later", "earlier", "parents", "from_area"), "area_id", "left")
+        .join(_main_partner(contacts, "earlier", "later", "children", "to_area"), "area_id", "left")
+        .fillna(0, ["parents", "children"])
+    )
+
+
+def _on_tracks(areas: DataFrame) -> DataFrame:
+    """Add each area's ``track_id``, the ``previous`` centre on that track, and whether it ``goes_on``."""
+    as_previous = areas.select("to_area", "area_id", F.struct("latitude", "longitude"))
+    as_next = areas.select("from_area", "area_id", F.lit(True))
+    steps = areas.join(as_previous.toDF("area_id", "from_area", "previous"), ["area_id", "from_area"], "left")
+    links = steps.where(F.col("previous").isNotNull()).select("area_id", "from_area")
+    steps = steps.join(as_next.toDF("area_id", "to_area", "goes_on"), ["area_id", "to_area"], "left")
+    return with_component(steps, "area_id", links, "track_id")
+
+
 def rain_area_tracks(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per rain area, that is, per patch of touching wet cells within one hour.
 
@@ -106,34 +133,11 @@ def rain_area_tracks(observations: DataFrame, locations: DataFrame) -> DataFrame
     ``splits`` or ``absorbed``. ``speed_kmh`` and ``heading`` (degrees, towards) give the movement of the
     area's centre along its track in the past hour. At a merge or split they include the change of shape.
     """
-    cells = _wet_cells(observations, locations)
-    cells = materialise(with_component(cells, "cell", _touching(cells, _SAME_HOUR), "area_id"))
-    contacts = _touching(cells, _HOUR_BEFORE, "area_id").groupBy("later", "earlier").agg(F.count("*").alias("contact"))
-    areas = materialise(
-        cells.groupBy("area_id")
-        .agg(
-            F.count("*").alias("cells"),
-            ((F.avg(_lat_index("cell")) + 0.5) / CELLS_PER_DEGREE).alias("latitude"),
-            ((F.avg(_lon_index("cell")) + 0.5) / CELLS_PER_DEGREE).alias("longitude"),
-        )
-        .join(_main_partner(contacts, "later", "earlier", "parents", "from_area"), "area_id", "left")
-        .join(_main_partner(contacts, "earlier", "later", "children", "to_area"), "area_id", "left")
-        .fillna(0, ["parents", "children"])
-    )
-    as_previous = areas.select(
-        F.col("to_area").alias("area_id"),
-        F.col("area_id").alias("from_area"),
-        F.struct("latitude", "longitude").alias("previous"),
-    )
-    as_next = areas.select(
-        F.col("from_area").alias("area_id"), F.col("area_id").alias("to_area"), F.lit(True).alias("goes_on")
-    )
-    steps = areas.join(as_previous, ["area_id", "from_area"], "left").join(as_next, ["area_id", "to_area"], "left")
-    continued = F.col("previous").isNotNull()
+    areas = materialise(_rain_areas(_wet_cells(observations, locations)))
     leg = [F.col(name) for name in ("previous.latitude", "previous.longitude", "latitude", "longitude")]
     origin = (
         F.when(F.col("parents") == 0, "formed")
-        .when(~continued, "split_off")
+        .when(F.col("previous").isNull(), "split_off")
         .when(F.col("parents") > 1, "merged")
         .otherwise("continued")
     )
@@ -143,7 +147,7 @@ def rain_area_tracks(observations: DataFrame, locations: DataFrame) -> DataFrame
         .when(F.col("children") > 1, "splits")
         .otherwise("continues")
     )
-    return with_component(steps, "area_id", steps.where(continued).select("area_id", "from_area"), "track_id").select(
+    return _on_tracks(areas).select(
         "track_id",
         "area_id",
         _hour_start("area_id").alias("hour_start"),

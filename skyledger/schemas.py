@@ -26,6 +26,8 @@ class Table:
     """SQL expression for the date or time by whose day the rows are partitioned."""
     lineage: tuple[str, ...] = ()
     """Columns that tell where a row came from, as opposed to what it says."""
+    serial: bool = False
+    """Whether ``id`` is a key that the warehouse generates for inserted rows."""
     gather_days: bool = False
     """Shuffle rows by day before writing. It spares a small table that spans many days a spray of tiny files."""
 
@@ -91,6 +93,7 @@ OBSERVATIONS = Table(
     | {"run_ts": "timestamp_ntz"},
     day="valid_date",
     lineage=("run_ts",),
+    serial=True,
 )
 
 HOURLY_FORECAST = Table(
@@ -101,6 +104,7 @@ HOURLY_FORECAST = Table(
     | {"run_ts": "timestamp_ntz", "record_no": "int"},
     day="forecast_taken",
     lineage=("run_ts", "record_no"),
+    serial=True,
 )
 
 DAILY_FORECAST = Table(
@@ -111,6 +115,7 @@ DAILY_FORECAST = Table(
     | {"run_ts": "timestamp_ntz", "record_no": "int"},
     day="forecast_taken",
     lineage=("run_ts", "record_no"),
+    serial=True,
 )
 
 WEATHER_TABLES = (OBSERVATIONS, HOURLY_FORECAST, DAILY_FORECAST)

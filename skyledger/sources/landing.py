@@ -10,19 +10,16 @@ from skyledger.schemas import RESPONSES, Columns, ddl
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
-def land_responses(responses: DataFrame, path: str) -> None:
+def land_responses(responses: DataFrame, path: str, for_streams: bool = False) -> None:
     """Add responses to a landing folder as JSON lines, in one subfolder per run date.
 
-    All rows of one run and city go to the same file, because the loaders take such a group as complete.
+    A stream may see some of the files before others, yet takes the rows of one run and city as complete.
+    ``for_streams`` therefore shuffles each such group into a single file.
     """
-    (
-        responses.repartition("run_ts", "city")
-        .withColumn("run_date", F.col("run_ts").cast("date"))
-        .write.mode("append")
-        .partitionBy("run_date")
-        .options(**_OPTIONS)
-        .json(path)
-    )
+    if for_streams:
+        responses = responses.repartition("run_ts", "city")
+    dated = responses.withColumn("run_date", F.col("run_ts").cast("date"))
+    dated.write.mode("append").partitionBy("run_date").options(**_OPTIONS).json(path)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Table, ddl
@@ -148,12 +148,16 @@ class Warehouse:
         self._swap(table, self._folders(table, days), [])
 
     def rewrite(self, table: Table, affected: Column, change: Transform, days: Days = None) -> None:
-        """Pass the folders that hold an ``affected`` row through ``change``, and leave the others alone."""
-        folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+/day=[^/]+)/[^/]+$", 1)
-        if self._folders(table, days):
-            found = self.read(table, days).where(affected).select(folder).distinct().collect()
-            if folders := [name for (name,) in found]:
-                self._swap(table, folders, self._write(table, change(self._scan(table, folders))))
+        """Pass the folders that hold an ``affected`` row through ``change``, and leave the others alone.
+
+        ``change`` may update or drop rows, but not add any.
+        """
+        if not self._folders(table, days):
+            return
+        files = self.read(table, days).where(affected).select("_metadata.file_path").distinct()
+        folder = F.substring_index(F.substring_index("file_path", "/", -4), "/", 3)
+        if folders := files.agg(F.collect_set(folder)).first()[0]:
+            self._swap(table, folders, self._write(table, change(self._scan(table, folders)), may_add_ids=False))
 
     def merge(self, table: Table, rows: DataFrame, combine: Transform) -> set[str]:
         """Upsert rows, and return the days touched. No other day is read.
@@ -167,45 +171,43 @@ class Warehouse:
             self.replace(table, combine(self.read(table, shared)), shared)
         return touched
 
-    def obsolete_folders(self) -> list[str]:
-        """Paths that earlier processes wrote and that no table uses any more.
+    def obsolete_paths(self) -> list[str]:
+        """The folders that no table uses any more, and the commits before the latest.
 
-        A warehouse deletes only what it wrote itself, so these are left to the storage's own clean-up.
-        They are safe to remove while no job is running.
+        A warehouse deletes only data that it wrote itself, so these are left to the storage's own
+        clean-up. They are safe to remove while no job is running.
         """
-        on_disk = (
-            f"{table}/{write}/{day}"
-            for table in self._state["folders"]
-            for write in self._root.entries(table)
-            for day in self._root.entries(f"{table}/{write}")
-        )
-        live = self._live_folders()
-        return [f"{self.path}/{folder}" for folder in on_disk if folder not in live]
+        with self.transaction():
+            in_use = self._folders_in_use()
+            writes = [f"{table}/{write}" for table in self._state["folders"] for write in self._root.entries(table)]
+            days = [f"{write}/{day}" for write in writes if write in in_use for day in self._root.entries(write)]
+            commits = [f"commits/{name}" for name in self._root.entries("commits")[:-1]]
+        return [f"{self.path}/{name}" for name in sorted({*writes, *days, *commits} - in_use)]
 
     def _folders(self, table: Table, days: Days = None) -> list[str]:
         folders = self._state["folders"].get(table.name, [])
         return [folder for folder in folders if days is None or _day_of(folder) in days]
 
-    def _live_folders(self) -> set[str]:
-        return {folder for folders in self._state["folders"].values() for folder in folders}
+    def _folders_in_use(self) -> set[str]:
+        days = {folder for folders in self._state["folders"].values() for folder in folders}
+        return days | {folder.rpartition("/")[0] for folder in days}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return conform(table, self.spark.range(0).drop("id"))
         return self.spark.read.schema(ddl(table.columns)).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, may_add_ids: bool = True) -> list[str]:
         name = f"{table.name}/{uuid4().hex}"
-        rows, ids = conform(table, rows).withColumn("day", _day(table)), Observation()
+        rows = conform(table, rows).withColumn("day", _day(table))
         if table.gather_days:
             rows = rows.hint("rebalance", "day")
-        if "id" in table.columns:
-            rows = rows.observe(ids, F.max("id").alias("highest"))
         rows.write.partitionBy("day").parquet(f"{self.path}/{name}")
         folders = [f"{name}/{day}" for day in self._root.entries(name)]
         self._written_here.update((name, *folders))
-        if folders and "id" in table.columns:
-            self._state["highest_id"][table.name] = max(self.highest_id(table), ids.get["highest"])
+        if table.serial and may_add_ids and folders:
+            (highest,) = self.spark.read.schema("id bigint").parquet(f"{self.path}/{name}").agg(F.max("id")).first()
+            self._state["highest_id"][table.name] = max(self.highest_id(table), highest)
         return folders
 
     def _swap(self, table: Table, removed: list[str], added: list[str]) -> None:
@@ -221,8 +223,7 @@ class Warehouse:
         _LOG.info("Committed version %d of %s", self._state["version"], self.path)
 
     def _remove_own_leftovers(self) -> None:
-        live = self._live_folders()
-        in_use = live | {folder.rpartition("/")[0] for folder in live}
+        in_use = self._folders_in_use()
         for folder in sorted(self._written_here - in_use):
             self._root.remove(folder)
         self._written_here &= in_use

@@ -2,7 +2,8 @@
 
 Here a late row can replace an earlier one and so withdraw a result, which Spark's append-only stream
 joins cannot express. Instead each batch is appended to a narrow log filed by the day forecast, and the
-results of the cities and days that it touched are derived again from that log.
+results of the cities and days that it touched are derived again from that log. If it touched too many to
+broadcast, their days are derived whole.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.operators.joins import is_small
 from skyledger.reports.vintages import change_alerts
 from skyledger.schemas import Table, doubles
 from skyledger.sources.scratch import staged
@@ -46,10 +48,14 @@ def _derive_per_city_day(
 ) -> DataStreamWriter:
     def update(batch: DataFrame) -> None:
         days = warehouse.append(log, batch)
+        logged, previous = warehouse.read(log, days), warehouse.read(result, days)
         with staged(batch.select(*_CITY_DAY).distinct()) as touched:
-            fresh = derive(warehouse.read(log, days).join(touched, _CITY_DAY, "left_semi"))
-            untouched = warehouse.read(result, days).join(touched, _CITY_DAY, "left_anti")
-            warehouse.replace(result, untouched.unionByName(fresh), days)
+            if is_small(touched):
+                fresh = derive(logged.join(F.broadcast(touched), _CITY_DAY, "left_semi"))
+                rows = fresh.unionByName(previous.join(F.broadcast(touched), _CITY_DAY, "left_anti"))
+            else:
+                rows = derive(logged)
+            warehouse.replace(result, rows, days)
 
     return commit_each_batch(without_nulls(stream, *_CITY_DAY).select(*log.columns), warehouse, result.name, update)
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.defaults import AS_OF
 from skyledger.functions.clock import SECOND, slot
-from skyledger.ingest.collection import summarise_tables
+from skyledger.ingest.summaries import summarise_tables
 from skyledger.schemas import WEATHER_TABLES
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
@@ -40,11 +40,11 @@ def _replay_into(
 def incremental_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Run the hourly job over responses as they arrive, and summarise the final tables."""
+    """Run the hourly job over responses that arrive out of order, and summarise the final tables."""
     data = Dataset(spark, data_dir)
     writer = partial(collection.collection_writer, locations=data.locations, clock=lambda: as_of)
-    whole_runs = data.responses, slot(F.col("run_ts"), SECOND)
-    return summarise_tables(_replay_into(data.warehouse(out_dir, *WEATHER_TABLES), writer, whole_runs))
+    shuffled_groups = data.responses, F.hash("run_ts", "city")
+    return summarise_tables(_replay_into(data.warehouse(out_dir, *WEATHER_TABLES), writer, shuffled_groups))
 
 
 def stream_provider_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

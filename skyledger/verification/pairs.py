@@ -24,9 +24,11 @@ def forecast_pairs(hourly_forecast: DataFrame, observations: DataFrame) -> DataF
     sides have start with ``forecast_`` or ``observed_``; those that a caller does not use are never read.
     """
     forecasts = hourly_vintages(hourly_forecast).where(F.col("valid_at") >= F.col("forecast_taken"))
+    # Neither side is ever broadcast, and the pairs come out partitioned so that cases need no further shuffle.
+    observed = observation_series(observations).hint("merge")
     return (
         _prefixed(forecasts, "forecast")
-        .join(_prefixed(observation_series(observations), "observed"), ["city", "valid_at"])
+        .join(_prefixed(observed, "observed"), ["city", "valid_at"])
         .withColumns({"valid_date": F.col("valid_at").cast("date"), "lead_hours": lead_hours()})
     )
 

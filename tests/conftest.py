@@ -15,6 +15,8 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # As on a cluster, a failed task gets another try.
+        "spark.master": "local[8, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         # Half an hour off UTC and with a clock change amid the samples, to expose any use of the zone.

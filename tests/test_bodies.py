@@ -104,8 +104,8 @@ def test_open_meteo_daily(spark):
 
 
 def test_met_office_hourly_reads_only_the_first_feature(spark):
-    measures = {"screenTemperature": 18.2, "windSpeed10m": 4.1, "windDirectionFrom10m": 240}
-    body = met_office_body({"time": "2024-07-01T13:00Z", "probOfPrecipitation": 12, "totalPrecipAmount": 0.1} | measures)
+    measures = {"screenTemperature": 18.2, "windSpeed10m": 4.1, "windDirectionFrom10m": 240, "probOfPrecipitation": 12}
+    body = met_office_body({"time": "2024-07-01T13:00Z", "totalPrecipAmount": 0.1} | measures)
     body["features"] += met_office_body({"time": "never", "screenTemperature": "hot"})["features"]
     assert_rows(hourly(spark, "MetOffice", body), [(0, FIRST, "13:00:00", 18.2, 4.1, 240, 12, 0.1)])
 
@@ -131,8 +131,8 @@ def test_harmonised_rows_separate_the_repeated_hour_and_convert_wind(spark):
     times = ["2024-07-01T13:30:00+01:00", "2024-07-01T13:30:00+00:00", None]
     accuweather = [{"DateTime": time, "Wind": {"Speed": {"Value": 36}}} for time in times]
     met_office = met_office_body({"time": "2024-07-01T15:00Z", "windSpeed10m": 36})
-    requests = judged(spark, response("hourly", "AccuWeather", accuweather), response("hourly", "MetOffice", met_office))
-    rows = harmonised_hourly_rows(requests, frame(spark, schemas.ENDPOINTS, endpoint_rows()))
+    landed = response("hourly", "AccuWeather", accuweather), response("hourly", "MetOffice", met_office)
+    rows = harmonised_hourly_rows(judged(spark, *landed), frame(spark, schemas.ENDPOINTS, endpoint_rows()))
     expected = [(at(12.5), -1, 10.0), (at(13.5), 0, 10.0), (at(15), 2, 36.0)]
     assert_rows(rows.select("valid_utc", "lead_hours", "wind_speed_ms"), expected)
 
@@ -226,9 +226,10 @@ def test_observations_take_the_last_record_and_the_mean_of_listed_station_means(
 
 def test_a_bad_reading_spoils_only_itself(spark):
     items = [7, None, {"dateTime": "soon", "value": 1}, {"dateTime": "2024-07-01T03:00:00+01:00", "value": 4}]
-    rows = gauge_response("1", ["n/a", -1, None, "0.2"]), response("rainfall", "DEFRA", {"items": items}, station_id="2")
-    readings = delivered_readings(responses(spark, *rows)).select("station_id", "reading_time", "rainfall")
-    assert_rows(readings, [("1", at(0.75), 0.2), ("2", at(2), 4.0)])
+    bad_values = gauge_response("1", ["n/a", -1, None, "0.2"])
+    bad_records = response("rainfall", "DEFRA", {"items": items}, station_id="2")
+    readings = delivered_readings(responses(spark, bad_values, bad_records))
+    assert_rows(readings.drop("provider", "run_ts"), [("1", at(0.75), 0.2), ("2", at(2), 4.0)])
 
 
 def test_a_very_long_body_is_read_to_its_end(spark):

@@ -1,13 +1,11 @@
 """Fitted models: accuracy on held-out days, optimality, and freedom from leaks."""
 
 import math
-from functools import reduce
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.defaults import HOLDOUT_START
@@ -89,7 +87,7 @@ def test_held_out_observations_do_not_reach_the_models(spark, data_dir, tmp_path
         models.append(Warehouse(spark, out_dir))
     for table in (temperature.HOURLY_BIAS, temperature.LOCAL_BIAS, temperature.ERROR_SPREAD, RAIN_NOWCAST):
         assert models[0].days(table)
-        assert_rows(*(warehouse.read(table).drop("low", "high") for warehouse in models))
+        assert_rows(*(warehouse.read(table) for warehouse in models))
 
 
 def test_unseen_cities_and_models_fall_back_on_what_is_known(spark, warehouse):
@@ -124,7 +122,9 @@ def assert_least_huber_loss(line, x, y):
 def test_robust_lines_reach_the_least_loss(spark, data_dir):
     rows = run_sql("forecast_pairs", data_dir).df().dropna(subset=["temperature", "observed_temperature"])
     groups = {
-        key: group for key, group in rows.groupby(["city", "model"]) if len(group) >= 30 and group.temperature.nunique() > 1
+        key: group
+        for key, group in rows.groupby(["city", "model"])
+        if len(group) >= 30 and group.temperature.nunique() > 1
     }
     for line in jobs.robust_bias_fit(spark, data_dir).collect():
         group = groups.pop((line.city, line.model))
@@ -134,10 +134,11 @@ def test_robust_lines_reach_the_least_loss(spark, data_dir):
 
 def test_a_group_too_large_for_one_task_gets_as_good_a_line(spark):
     rng = np.random.default_rng(6)
-    xs = {"large": rng.uniform(0, 20, 400), "small": rng.uniform(0, 20, 40), "few": np.arange(29.0), "flat": np.ones(50)}
+    xs = {"large": rng.uniform(0, 20, 400), "small": rng.uniform(0, 20, 40)}
+    xs |= {"too few": np.arange(29.0), "constant": np.ones(50)}
     ys = {name: np.where(rng.random(len(x)) < 0.05, -99, rng.normal(2 + 0.9 * x, 0.5)) for name, x in xs.items()}
-    groups = (frame(spark, PAIRS, ((name, "Any", None, None, *point) for point in zip(xs[name], ys[name]))) for name in xs)
-    lines = robust_lines(reduce(DataFrame.union, groups), task_limit=100).collect()
+    rows = ((name, "Any", None, None, x, y) for name in xs for x, y in zip(xs[name], ys[name]))
+    lines = robust_lines(frame(spark, PAIRS, rows), task_limit=100).collect()
     assert {line.city for line in lines} == {"large", "small"}
     for line in lines:
         assert_least_huber_loss(line, xs[line.city], ys[line.city])

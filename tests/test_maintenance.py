@@ -123,7 +123,11 @@ def test_the_gauge_archive_is_the_same_in_any_order_of_merging(spark, warehouse)
     late = [gauge_response("1", [2, 1, 7], run_ts=at(2)), gauge_response("1", [3], run_ts=at(2), city="Birch")]
     for run in (late, early, late):
         merge_gauge_readings(warehouse, responses(spark, *run))
-    expected = [(at(0), 3.0, at(1), at(2), True), (at(0.25), 1.0, at(1), at(2), False), (at(0.5), 7.0, at(2), at(2), False)]
+    expected = [
+        (at(0), 3.0, at(1), at(2), True),
+        (at(0.25), 1.0, at(1), at(2), False),
+        (at(0.5), 7.0, at(2), at(2), False),
+    ]
     assert_rows(warehouse.read(GAUGE_ARCHIVE).drop("provider", "station_id"), expected)
 
 

@@ -81,7 +81,7 @@ def test_a_side_is_broadcast_only_up_to_its_counted_size(spark, size, join):
     assert join in physical_plan(spark.range(100).join(broadcast_if_small(side, max_rows=10), "id"))
 
 
-def test_the_hot_key_of_a_lookup_join_is_split(spark, configure):
+def test_the_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -90,7 +90,7 @@ def test_the_hot_key_of_a_lookup_join_is_split(spark, configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
-    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(450_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).where(F.col("count") >= F.col("id") ** 2)
-    assert len(joined.collect()) == 59
+    assert len(joined.collect()) == 131
     assert "skew=true" in physical_plan(joined)

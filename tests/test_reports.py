@@ -34,7 +34,8 @@ def test_an_impossible_value_neither_spikes_nor_interrupts_a_frozen_sensor(spark
 
 def test_only_short_gaps_are_bridged(spark):
     series = regular_temperatures(temperatures(spark, (0.5, 1), (1, -99), (2, 4), (8.5, 0)))
-    expected = [(at(1), 2.0, "interpolated"), (at(2), 4.0, "observed"), *((at(h), None, "missing") for h in range(3, 9))]
+    expected = [(at(1), 2.0, "interpolated"), (at(2), 4.0, "observed")]
+    expected += [(at(hour), None, "missing") for hour in range(3, 9)]
     assert_rows(series.drop("city"), expected)
 
 

@@ -21,7 +21,11 @@ def test_settings_are_read_as_written_and_the_last_entry_of_a_key_wins_whole(spa
          "Alder": {"latitude": "51.50", "rainfall_stations": ["007", null, "007", "E1_"]}}"""
     unusable = [None, "", "{}", '[{"Birch": {}}]', '{"Birch": {}, "Cedar": {"latitude": "']
     cities = parse_location_files(files(spark, *((n, at(0), text) for n, text in enumerate([document, *unusable]))))
-    expected = [("Alder", "51.50", ["007", None, "007", "E1_"], None), ("alder", None, None, None), ("Tŷ", None, [], None)]
+    expected = [
+        ("Alder", "51.50", ["007", None, "007", "E1_"], None),
+        ("alder", None, None, None),
+        ("Tŷ", None, [], None),
+    ]
     assert_rows(cities.select("city", "latitude", "rainfall_stations", "geohash"), expected)
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.schemas import OBSERVATIONS, Table
@@ -71,6 +72,19 @@ def test_new_ids_are_unique_and_never_reused(spark, warehouse):
     assert len(ids) == 40 and min(ids) > 900
 
 
+def test_a_task_that_dies_while_writing_loses_and_doubles_nothing(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    rows = spark.range(0, 60_000, numPartitions=3).select(F.col("id").cast("double").alias("temperature"))
+    with warehouse.transaction():
+        warehouse.insert(OBSERVATIONS, rows.mapInArrow(die_once, rows.schema))
+    sizes = warehouse.read(OBSERVATIONS).agg(F.count("*"), F.count_distinct("id"), F.count_distinct("temperature"))
+    assert_rows(sizes, [(60_000,) * 3])
+
+
 def test_a_rewrite_touches_only_the_loads_with_affected_rows(spark, warehouse):
     warehouse.publish(COUNTS, counts(spark, ("kept", at(0), 1)))
     untouched = data_files(warehouse)
@@ -96,12 +110,13 @@ def test_a_merge_combines_rows_within_the_days_that_it_touches(spark, warehouse)
 
 def test_only_its_own_superseded_folders_are_deleted(spark, warehouse):
     Warehouse(spark, warehouse.path).publish(COUNTS, counts(spark, ("earlier process", at(0), 1)))
-    (foreign,) = {str(path.parent) for path in data_files(warehouse)}
+    (foreign,) = {str(path.parents[1]) for path in data_files(warehouse)}
     warehouse.publish(COUNTS, counts(spark, ("superseded", at(0), 2)))
     warehouse.publish(COUNTS, counts(spark, ("current", at(0), 3)))
     on_disk = spark.read.parquet(*map(str, data_files(warehouse)))
     assert_rows(on_disk.select("name"), [("earlier process",), ("current",)])
-    assert warehouse.obsolete_folders() == [foreign]
+    *old_commits, _ = sorted(map(str, Path(warehouse.path, "commits").glob("*.json")))
+    assert warehouse.obsolete_paths() == [*old_commits, foreign]
 
 
 def test_intermediate_tables_live_in_the_configured_shared_folder(spark):
