@@ -70,6 +70,12 @@ def enveloped(text: Column) -> Column:
     return F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
 
 
+def with_numbers_quoted(text: Column, field: str) -> Column:
+    """JSON text in which the numbers of one field are strings. The parsers would respell them otherwise."""
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+    return F.regexp_replace(text, rf'("{field}"\s*:\s*)({number})', '$1"$2"')
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON value."""
     return F.from_json(enveloped(text), "complete boolean", STRICT_JSON)["complete"].isNotNull()

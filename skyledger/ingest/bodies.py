@@ -1,4 +1,4 @@
-"""Decode response bodies of every layout into one shape, and judge whether they can be loaded.
+"""Decode response bodies of every layout into one shape, and decide whether they can be loaded.
 
 All of it runs in the JVM, in one pass and without a shuffle. The shape is a column ``content`` with
 
@@ -13,7 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.parsing import STRICT_JSON, enveloped, is_finite, is_json, measure, wall_clock
+from skyledger.functions.parsing import (
+    STRICT_JSON,
+    enveloped,
+    is_finite,
+    is_json,
+    measure,
+    wall_clock,
+    with_numbers_quoted,
+)
 from skyledger.operators.columns import with_column_once
 from skyledger.providers import FEED_MEASURES, LAYOUTS, OBSERVATION, RAINFALL, RECENT_READINGS, BodyLayout
 
@@ -91,7 +99,11 @@ def decode_bodies(rows: DataFrame) -> DataFrame:
     Nearly all bodies are clean and take one typed parse. Only the rest pay for the parse that can tell
     a quoted number from a bad one, which is several times slower.
     """
-    rows = rows.withColumn("envelope", enveloped(F.col("body")))
+    body = F.col("body")
+    for layout in LAYOUTS:
+        if layout.label:
+            body = F.when(F.col("feed") == layout.feed, with_numbers_quoted(body, layout.label)).otherwise(body)
+    rows = rows.withColumn("body", body).withColumn("envelope", enveloped(F.col("body")))
     rows = with_column_once(rows, "clean", _by_layout(_clean_content_sql))
     needs_care = F.col("clean").isNull() & is_json(F.col("body"))
     rows = with_column_once(rows, "texts", F.when(needs_care, _by_layout(_text_content_sql)))
@@ -139,7 +151,7 @@ def _reason(is_known: Column) -> Column:
     )
 
 
-def judge_requests(requests: DataFrame, is_listed: Column | bool = True) -> DataFrame:
+def validate_requests(requests: DataFrame, is_listed: Column | bool = True) -> DataFrame:
     """Decode settled requests and give each the first ``reason`` why it loads nothing, or null.
 
     ``content`` is cut to the records that get loaded, and only those are checked; ``moments`` holds their
@@ -151,9 +163,9 @@ def judge_requests(requests: DataFrame, is_listed: Column | bool = True) -> Data
     return with_column_once(rows, "reason", _reason(has_layout() & is_listed))
 
 
-def accepted(judged: DataFrame, feed: str) -> DataFrame:
-    """The judged requests of one feed that passed every check."""
-    return judged.where((F.col("feed") == feed) & F.col("reason").isNull())
+def accepted(validated: DataFrame, feed: str) -> DataFrame:
+    """The validated requests of one feed that passed every check."""
+    return validated.where((F.col("feed") == feed) & F.col("reason").isNull())
 
 
 def series(feed: str, name: str) -> Column:

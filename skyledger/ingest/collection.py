@@ -10,7 +10,7 @@ from skyledger.functions.clock import instant
 from skyledger.ingest.loader import (
     LOADED_REQUESTS,
     REJECTED_REQUESTS,
-    judged_once,
+    validated_once,
     load_responses,
     store_requests,
     unseen_requests,
@@ -61,9 +61,9 @@ def catch_up(
     include all earlier ones; and of a day's rain overwrites only the last survives. One pass therefore
     does for any number of runs.
     """
-    with warehouse.transaction(), judged_once(unseen_requests(warehouse, responses)) as judged:
-        store_requests(warehouse, judged, locations)
-        first_run, last_run = judged.agg(F.min("run_ts"), F.max("run_ts")).first()
+    with warehouse.transaction(), validated_once(unseen_requests(warehouse, responses)) as validated:
+        store_requests(warehouse, validated, locations)
+        first_run, last_run = validated.agg(F.min("run_ts"), F.max("run_ts")).first()
         if first_run is None:
             return
         if overwrite_rain:

@@ -1,4 +1,4 @@
-"""Rows of the hourly and daily forecast tables, from judged requests of all four models."""
+"""Rows of the hourly and daily forecast tables, from validated requests of all four models."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +19,31 @@ def stamp_provenance(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"model": F.col("provider"), "forecast_taken": floor_to(F.col("run_ts"), HOUR)})
 
 
-def _records(judged: DataFrame, feed: str) -> DataFrame:
+def _records(validated: DataFrame, feed: str) -> DataFrame:
     return (
-        stamp_provenance(accepted(judged, feed))
+        stamp_provenance(accepted(validated, feed))
         .select("*", F.posexplode("moments").alias("record_no", "moment"))
         .withColumns(record_measures(feed, F.col("record_no")))
     )
 
 
-def hourly_rows(judged: DataFrame) -> DataFrame:
+def hourly_rows(validated: DataFrame) -> DataFrame:
     """One row per forecast hour, on the provider's own clock and in its own units."""
-    return _records(judged, HOURLY).select(
+    return _records(validated, HOURLY).select(
         *_RECORD, "forecast_taken", *date_and_time(F.col("moment")), *HOURLY_MEASURES
     )
 
 
-def daily_rows(judged: DataFrame) -> DataFrame:
+def daily_rows(validated: DataFrame) -> DataFrame:
     """One row per forecast day. Where day and night have a rain probability each, the larger counts."""
     return (
-        _records(judged, DAILY)
+        _records(validated, DAILY)
         .withColumn("rain_probability", F.greatest("rain_probability", "night_rain_probability"))
         .select(*_RECORD, "forecast_taken", F.col("moment").cast("date").alias("valid_date"), *DAILY_MEASURES)
     )
 
 
-def harmonised_hourly_rows(judged: DataFrame, endpoints: DataFrame) -> DataFrame:
+def harmonised_hourly_rows(validated: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Hourly forecasts in UTC and m/s, so that models can be compared hour by hour.
 
     Offsets are applied rather than dropped: the hour that local clocks repeat gives two instants.
@@ -51,7 +51,7 @@ def harmonised_hourly_rows(judged: DataFrame, endpoints: DataFrame) -> DataFrame
     units = endpoints.where(F.col("feed") == HOURLY).select("provider", "wind_unit")
     speed = F.col("wind_speed")
     return (
-        _records(judged.join(broadcast_if_small(units), "provider", "left"), HOURLY)
+        _records(validated.join(broadcast_if_small(units), "provider", "left"), HOURLY)
         .where(F.col("moment").isNotNull())
         .withColumn("valid_utc", utc_time(F.get("content.times", "record_no")))
         .select(

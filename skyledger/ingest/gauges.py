@@ -55,16 +55,16 @@ def reading_lists(responses: DataFrame) -> DataFrame:
     )
 
 
-def last_readings(judged: DataFrame) -> DataFrame:
+def last_readings(validated: DataFrame) -> DataFrame:
     """The last four ``readings`` by position, or fewer, of each gauge whose last readings are all numbers."""
     readings = series(RAINFALL, "rainfall").alias("readings")
-    return accepted(judged, RAINFALL).select("run_ts", "city", *GAUGE, readings)
+    return accepted(validated, RAINFALL).select("run_ts", "city", *GAUGE, readings)
 
 
-def station_rain_stats(judged: DataFrame) -> DataFrame:
+def station_rain_stats(validated: DataFrame) -> DataFrame:
     """The count, maximum, minimum and mean of each gauge's last readings in each run."""
     values = F.col("readings")
-    return last_readings(judged).select(
+    return last_readings(validated).select(
         "run_ts",
         "city",
         *GAUGE,
@@ -75,13 +75,13 @@ def station_rain_stats(judged: DataFrame) -> DataFrame:
     )
 
 
-def city_rain_stats(judged: DataFrame, locations: DataFrame) -> DataFrame:
+def city_rain_stats(validated: DataFrame, locations: DataFrame) -> DataFrame:
     """The extremes over a city's listed gauges in each run, and the plain mean of their means.
 
     A gauge with one reading weighs as much as one with four, and a gauge listed twice weighs double.
     """
     return (
-        station_rain_stats(judged)
+        station_rain_stats(validated)
         .join(broadcast_if_small(route_stations(locations)), ["city", *GAUGE])
         .groupBy("run_ts", "city")
         .agg(

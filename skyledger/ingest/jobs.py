@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.defaults import AS_OF
 from skyledger.ingest import attempts, collection, forecasts, gauges, legacy, loader, locations, observations
-from skyledger.ingest.bodies import judge_requests
+from skyledger.ingest.bodies import validate_requests
 from skyledger.ingest.summaries import summarise_database, summarise_tables
 from skyledger.providers import (
     ACCUWEATHER,
@@ -36,8 +36,8 @@ def _responses(spark: SparkSession, data_dir: str, feed: str, *providers: str) -
     return responses.where(F.col("provider").isin(*providers)) if providers else responses
 
 
-def _judged(spark: SparkSession, data_dir: str, feed: str, *providers: str) -> DataFrame:
-    return judge_requests(attempts.settle_requests(_responses(spark, data_dir, feed, *providers)))
+def _validated(spark: SparkSession, data_dir: str, feed: str, *providers: str) -> DataFrame:
+    return validate_requests(attempts.settle_requests(_responses(spark, data_dir, feed, *providers)))
 
 
 def scan_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,47 +73,47 @@ def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuweather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """AccuWeather's hourly forecasts as table rows."""
-    return forecasts.hourly_rows(_judged(spark, data_dir, HOURLY, ACCUWEATHER))
+    return forecasts.hourly_rows(_validated(spark, data_dir, HOURLY, ACCUWEATHER))
 
 
 def accuweather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """AccuWeather's daily forecasts as table rows. Wind and rain are those of the daytime."""
-    return forecasts.daily_rows(_judged(spark, data_dir, DAILY, ACCUWEATHER))
+    return forecasts.daily_rows(_validated(spark, data_dir, DAILY, ACCUWEATHER))
 
 
 def openmeteo_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly forecasts of both OpenMeteo models as table rows."""
-    return forecasts.hourly_rows(_judged(spark, data_dir, HOURLY, ECMWF, GFS))
+    return forecasts.hourly_rows(_validated(spark, data_dir, HOURLY, ECMWF, GFS))
 
 
 def openmeteo_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecasts of both OpenMeteo models as table rows."""
-    return forecasts.daily_rows(_judged(spark, data_dir, DAILY, ECMWF, GFS))
+    return forecasts.daily_rows(_validated(spark, data_dir, DAILY, ECMWF, GFS))
 
 
 def metoffice_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """MetOffice's hourly forecasts as table rows."""
-    return forecasts.hourly_rows(_judged(spark, data_dir, HOURLY, MET_OFFICE))
+    return forecasts.hourly_rows(_validated(spark, data_dir, HOURLY, MET_OFFICE))
 
 
 def metoffice_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """MetOffice's daily forecasts as table rows. They have no rain volume."""
-    return forecasts.daily_rows(_judged(spark, data_dir, DAILY, MET_OFFICE))
+    return forecasts.daily_rows(_validated(spark, data_dir, DAILY, MET_OFFICE))
 
 
 def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly forecasts of all four models in one schema, without storing them."""
-    return forecasts.hourly_rows(_judged(spark, data_dir, HOURLY))
+    return forecasts.hourly_rows(_validated(spark, data_dir, HOURLY))
 
 
 def daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecasts of all four models in one schema, without storing them."""
-    return forecasts.daily_rows(_judged(spark, data_dir, DAILY))
+    return forecasts.daily_rows(_validated(spark, data_dir, DAILY))
 
 
 def harmonised_hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed hourly forecasts on one clock (UTC) and in one wind unit (m/s)."""
-    return forecasts.harmonised_hourly_rows(_judged(spark, data_dir, HOURLY), Dataset(spark, data_dir).endpoints)
+    return forecasts.harmonised_hourly_rows(_validated(spark, data_dir, HOURLY), Dataset(spark, data_dir).endpoints)
 
 
 def defra_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,28 +133,28 @@ def sepa_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last four readings of each usable gauge in each run."""
-    return gauges.last_readings(_judged(spark, data_dir, RAINFALL))
+    return gauges.last_readings(_validated(spark, data_dir, RAINFALL))
 
 
 def station_rain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each gauge contributes to a run: the maximum, minimum and mean of its last readings."""
-    return gauges.station_rain_stats(_judged(spark, data_dir, RAINFALL))
+    return gauges.station_rain_stats(_validated(spark, data_dir, RAINFALL))
 
 
 def city_rain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's rainfall in each run, over the gauges that it lists."""
-    return gauges.city_rain_stats(_judged(spark, data_dir, RAINFALL), Dataset(spark, data_dir).locations)
+    return gauges.city_rain_stats(_validated(spark, data_dir, RAINFALL), Dataset(spark, data_dir).locations)
 
 
 def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest weather-station record in each run."""
-    return observations.latest_observations(_judged(spark, data_dir, OBSERVATION))
+    return observations.latest_observations(_validated(spark, data_dir, OBSERVATION))
 
 
 def city_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest observation in each run with its rainfall, without storing it."""
     data = Dataset(spark, data_dir)
-    return observations.observation_rows(judge_requests(attempts.settle_requests(data.responses)), data.locations)
+    return observations.observation_rows(validate_requests(attempts.settle_requests(data.responses)), data.locations)
 
 
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, table: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.parsing import is_finite, json_object, measure, wall_clock
+from skyledger.functions.parsing import is_finite, json_object, measure, wall_clock, with_numbers_quoted
 from skyledger.operators.columns import with_column_once
 from skyledger.schemas import OBSERVATIONS, WEATHER_TABLES, Table, doubles
 from skyledger.session import run_together
@@ -47,13 +47,6 @@ def _field(old_name: str, column: str, data_type: str) -> Column:
     return F.when(F.col("target_table").isin(tables), F.col("fields")[old_name])
 
 
-def _direction_as_written() -> Column:
-    """The JSON parser respells numbers (``22.50`` as ``22.5``), so take them from the line itself."""
-    parsed = _field("WindDirection", "wind_direction", "string")
-    written = F.regexp_extract("row_json", r'"WindDirection"\s*:\s*(-?\d[-+.\deE]*)', 1)
-    return F.when(written.try_cast("double") == measure(parsed), written).otherwise(parsed)
-
-
 def conform_lines(legacy_rows: DataFrame) -> DataFrame:
     """Add the columns of ``IMPORTED_LINES`` to each line, and the ``reason`` why it is unusable, or null."""
     day = _field("Date", "valid_date", "date")
@@ -66,7 +59,7 @@ def conform_lines(legacy_rows: DataFrame) -> DataFrame:
         "city": _field("city", "city", "string"),
         "model": F.coalesce(*(_field(name, "model", "string") for name in ("model", "Model", "Source"))),
         "forecast_taken": wall_clock(taken),
-        "wind_direction_text": _direction_as_written(),
+        "wind_direction_text": _field("WindDirection", "wind_direction", "string"),
     }
     columns |= {name: measure(_field(name.title().replace("_", ""), name, "double")) for name in _MEASURES}
     reason = (
@@ -77,8 +70,8 @@ def conform_lines(legacy_rows: DataFrame) -> DataFrame:
         .when(taken.isNotNull() & F.col("forecast_taken").isNull(), "bad_time")
         .when(reduce(or_, (~is_finite(F.col(name)) for name in _MEASURES)), "bad_value")
     )
-    lines = with_column_once(legacy_rows, "fields", json_object(F.col("row_json"), "map<string, string>"))
-    return lines.withColumns(columns).withColumn("reason", reason)
+    fields = json_object(with_numbers_quoted(F.col("row_json"), "WindDirection"), "map<string, string>")
+    return with_column_once(legacy_rows, "fields", fields).withColumns(columns).withColumn("reason", reason)
 
 
 def import_legacy_rows(warehouse: Warehouse, legacy_rows: DataFrame) -> None:

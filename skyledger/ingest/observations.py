@@ -25,15 +25,15 @@ def _as_observations(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_observations(judged: DataFrame) -> DataFrame:
+def latest_observations(validated: DataFrame) -> DataFrame:
     """Per run and city, the last record of the observation body. Position decides, not the time."""
-    records = accepted(judged, OBSERVATION).select("*", F.posexplode("moments").alias("position", "moment"))
+    records = accepted(validated, OBSERVATION).select("*", F.posexplode("moments").alias("position", "moment"))
     return _as_observations(records).drop("position")
 
 
-def observation_rows(judged: DataFrame, locations: DataFrame) -> DataFrame:
+def observation_rows(validated: DataFrame, locations: DataFrame) -> DataFrame:
     """The latest observations with their city's rainfall, which is null without a usable gauge."""
-    return latest_observations(judged).join(city_rain_stats(judged, locations), ["run_ts", "city"], "left")
+    return latest_observations(validated).join(city_rain_stats(validated, locations), ["run_ts", "city"], "left")
 
 
 def delivered_observations(responses: DataFrame) -> DataFrame:

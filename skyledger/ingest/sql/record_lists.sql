@@ -1,7 +1,10 @@
 -- uses: successful_responses
 -- Each answer with its list of records. For OpenMeteo that is the list of times, beside `arrays`.
 WITH documents AS (
-    SELECT * EXCLUDE (attempt, body), CAST(if(json_valid(body), body, NULL) AS JSON) AS document,
+    SELECT * EXCLUDE (attempt, body),
+        -- A numeric wind direction is text too, and keeps its spelling.
+        CAST(regexp_replace(if(json_valid(body), body, NULL),
+            '("wind_direction":\s*)([-0-9][-+.0-9eE]*)', '\1"\2"', 'g') AS JSON) AS document,
         provider IN ('OpenMeteo-ECMWF', 'OpenMeteo-GFSHRRR') AS is_open_meteo
     FROM successful_responses
 )

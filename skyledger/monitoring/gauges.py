@@ -17,7 +17,7 @@ def gauge_order_audit(responses: DataFrame) -> DataFrame:
     """Per gauge, how many bodies are out of order, and in how many the last readings are not the newest.
 
     Stored rainfall is taken from the end of each list, so a lag means that it was stale. Only bodies
-    whose times are all readable are judged.
+    whose times are all readable are counted.
     """
     times = F.col("reading_times")
     newest_used = F.array_max(F.slice(F.reverse(times), 1, RECENT_READINGS))

@@ -1,4 +1,4 @@
-"""Decoding and judging response bodies. All bodies, the damaged ones too, are made up for these tests."""
+"""Decoding and validating response bodies. All bodies, the damaged ones too, are made up for these tests."""
 
 from datetime import date
 
@@ -6,11 +6,11 @@ import pytest
 
 from skyledger import schemas
 from skyledger.ingest.attempts import settle_requests, successful_responses
-from skyledger.ingest.bodies import judge_requests
+from skyledger.ingest.bodies import validate_requests
 from skyledger.ingest.forecasts import daily_rows, harmonised_hourly_rows, hourly_rows
 from skyledger.ingest.gauges import delivered_readings, station_rain_stats
 from skyledger.ingest.loader import rejected_requests
-from skyledger.ingest.observations import observation_rows
+from skyledger.ingest.observations import latest_observations, observation_rows
 from tests.builders import (
     RUN,
     at,
@@ -30,17 +30,17 @@ NOON = "2024-07-01T12:00"
 ECMWF = "OpenMeteo-ECMWF"
 
 
-def judged(spark, *rows):
-    return judge_requests(settle_requests(responses(spark, *rows)))
+def validated(spark, *rows):
+    return validate_requests(settle_requests(responses(spark, *rows)))
 
 
 def hourly(spark, provider, body):
-    rows = hourly_rows(judged(spark, response("hourly", provider, body)))
+    rows = hourly_rows(validated(spark, response("hourly", provider, body)))
     return rows.select("record_no", "valid_date", "valid_time", *schemas.HOURLY_MEASURES)
 
 
 def daily(spark, provider, body):
-    return daily_rows(judged(spark, response("daily", provider, body))).select("valid_date", *schemas.DAILY_MEASURES)
+    return daily_rows(validated(spark, response("daily", provider, body))).select("valid_date", *schemas.DAILY_MEASURES)
 
 
 def test_accuweather_hourly_keeps_the_local_clock_and_reads_quoted_numbers(spark):
@@ -132,7 +132,7 @@ def test_harmonised_rows_separate_the_repeated_hour_and_convert_wind(spark):
     accuweather = [{"DateTime": time, "Wind": {"Speed": {"Value": 36}}} for time in times]
     met_office = met_office_body({"time": "2024-07-01T15:00Z", "windSpeed10m": 36})
     landed = response("hourly", "AccuWeather", accuweather), response("hourly", "MetOffice", met_office)
-    rows = harmonised_hourly_rows(judged(spark, *landed), frame(spark, schemas.ENDPOINTS, endpoint_rows()))
+    rows = harmonised_hourly_rows(validated(spark, *landed), frame(spark, schemas.ENDPOINTS, endpoint_rows()))
     expected = [(at(12.5), -1, 10.0), (at(13.5), 0, 10.0), (at(15), 2, 36.0)]
     assert_rows(rows.select("valid_utc", "lead_hours", "wind_speed_ms"), expected)
 
@@ -194,7 +194,7 @@ def test_a_request_gets_the_first_reason_that_applies(reasons, case):
 
 
 def test_station_statistics_use_the_last_four_readings_of_each_network(spark):
-    requests = judged(
+    requests = validated(
         spark,
         gauge_response("england", [9, 0, 0.5, 1, 0.5]),
         response("rainfall", "NRW", {"parameterReadings": [{"value": 2}, {"value": -3}]}, station_id="wales"),
@@ -221,7 +221,14 @@ def test_observations_take_the_last_record_and_the_mean_of_listed_station_means(
     rows += [response("observation", "MetOffice", body, city=row["city"]) for row in cities[:4]]
     rainfall = {"Plain": (3, 0, 1.5), "Twice": (3, 0, 1.0), "Abroad": (None,) * 3, "Welsh": (None,) * 3}
     expected = [(RUN, name, FIRST, "11:00:00", 17.5, 3.6, "SSW", *rain) for name, rain in rainfall.items()]
-    assert_rows(observation_rows(judged(spark, *rows), locations(spark, *cities)), expected)
+    assert_rows(observation_rows(validated(spark, *rows), locations(spark, *cities)), expected)
+
+
+@pytest.mark.parametrize("temperature", ["7", '"7"'])
+def test_a_numeric_wind_direction_keeps_its_spelling(spark, temperature):
+    body = f'[{{"temperature": {temperature}, "wind_direction" : 90.50}}]'
+    rows = latest_observations(validated(spark, response("observation", "MetOffice", body)))
+    assert_rows(rows.select("temperature", "wind_direction"), [(7.0, "90.50")])
 
 
 def test_a_bad_reading_spoils_only_itself(spark):
@@ -233,5 +240,5 @@ def test_a_bad_reading_spoils_only_itself(spark):
 
 
 def test_a_very_long_body_is_read_to_its_end(spark):
-    stats = station_rain_stats(judged(spark, gauge_response("1", [0] * 50_000 + [1, 2, 3, "6"])))
+    stats = station_rain_stats(validated(spark, gauge_response("1", [0] * 50_000 + [1, 2, 3, "6"])))
     assert_rows(stats.select("readings", "avg_rainfall"), [(4, 3.0)])

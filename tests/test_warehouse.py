@@ -1,6 +1,7 @@
 """Table storage: atomic commits, ids, selective rewrites and clean-up."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -126,3 +127,10 @@ def test_intermediate_tables_live_in_the_configured_shared_folder(spark):
         path = Path(stage.inputFiles()[0].removeprefix("file://"))
         assert path.exists()
     assert not path.parent.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
