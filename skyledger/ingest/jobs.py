@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.defaults import AS_OF
 from skyledger.ingest import attempts, collection, forecasts, gauges, legacy, loader, locations, observations
 from skyledger.ingest.bodies import validate_requests
+from skyledger.ingest.delivery import deliver_responses
 from skyledger.ingest.summaries import summarise_database, summarise_tables
 from skyledger.providers import (
     ACCUWEATHER,
@@ -214,7 +215,7 @@ def database_append(spark: SparkSession, data_dir: str, url: str | None = None)
     """
     data = Dataset(spark, data_dir)
     with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
-        loader.deliver_responses(database, data.responses, data.locations)
+        deliver_responses(database, data.responses, data.locations)
         return materialise(summarise_database(database))
 
 

@@ -33,7 +33,8 @@ def latest_observations(validated: DataFrame) -> DataFrame:
 
 def observation_rows(validated: DataFrame, locations: DataFrame) -> DataFrame:
     """The latest observations with their city's rainfall, which is null without a usable gauge."""
-    return latest_observations(validated).join(city_rain_stats(validated, locations), ["run_ts", "city"], "left")
+    rainfall = city_rain_stats(validated, locations).hint("merge")
+    return latest_observations(validated).join(rainfall, ["run_ts", "city"], "left")
 
 
 def delivered_observations(responses: DataFrame) -> DataFrame:

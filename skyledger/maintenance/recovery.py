@@ -22,5 +22,5 @@ def recover_observations(warehouse: Warehouse, responses: DataFrame) -> DataFram
         days = days_of(OBSERVATIONS, candidates)
         highest_before = warehouse.highest_id(OBSERVATIONS)
         present = warehouse.read(OBSERVATIONS, days).select(*_KEY).distinct()
-        warehouse.insert(OBSERVATIONS, candidates.join(present, _KEY, "left_anti"))
+        warehouse.insert(OBSERVATIONS, candidates.join(present.hint("merge"), _KEY, "left_anti"))
     return warehouse.read(OBSERVATIONS, days).where(F.col("id") > highest_before)

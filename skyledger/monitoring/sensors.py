@@ -83,8 +83,8 @@ def neighbour_outliers(
         .where(F.col("neighbours") >= quorum)
     )
     return (
-        temperatures.join(cities.drop("neighbours"), "city")
-        .join(medians, ["neighbourhood", "observed_at"])
+        temperatures.join(broadcast_if_small(cities.drop("neighbours")), "city")
+        .join(medians.hint("merge"), ["neighbourhood", "observed_at"])
         .where(settled(F.abs(F.col("temperature") - F.col("neighbour_median"))) > degrees)
         .select("id", "city", "observed_at", "temperature", "neighbours", "neighbour_median")
     )

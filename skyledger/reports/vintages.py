@@ -111,7 +111,7 @@ def point_in_time_forecasts(
         observation_series(observations)
         .select("city", "valid_at", F.col("temperature").alias("observed_temperature"))
         .withColumn("model", F.explode(F.lit(list(MODELS))))
-        .join(known, ["city", "valid_at", "model"], "left")
+        .join(known.hint("merge"), ["city", "valid_at", "model"], "left")
         .select(
             "city",
             F.col("valid_at").alias("observed_at"),
@@ -137,7 +137,7 @@ def daily_hourly_consistency(hourly_forecast: DataFrame, daily_forecast: DataFra
         )
         .where(F.col("hours") >= 24)
     )
-    return days.join(daily_vintages(daily_forecast), [*_TARGET, "forecast_taken"]).select(
+    return days.join(daily_vintages(daily_forecast).hint("merge"), [*_TARGET, "forecast_taken"]).select(
         "city",
         "model",
         "forecast_taken",

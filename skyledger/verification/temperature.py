@@ -146,7 +146,7 @@ def daily_extremes_error(daily_forecast: DataFrame, observations: DataFrame, min
         daily_vintages(daily_forecast)
         .withColumn("lead_days", F.datediff("valid_date", F.col("forecast_taken").cast("date")))
         .where(F.col("lead_days") >= 0)
-        .join(observed_days, ["city", "valid_date"])
+        .join(observed_days.hint("merge"), ["city", "valid_date"])
         .unpivot(["model", "lead_days"], errors, "measure", "error")
         .where(F.col("error").isNotNull())
         .groupBy("model", "lead_days", "measure")
