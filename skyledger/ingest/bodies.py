@@ -173,6 +173,12 @@ def series(feed: str, name: str) -> Column:
     return F.get("content.series", FEED_MEASURES[feed].index(name))
 
 
-def record_measures(feed: str, position: Column | int) -> dict[str, Column]:
-    """The feed's measures in the record at a position of a decoded body."""
-    return {name: F.get(series(feed, name), position) for name in FEED_MEASURES[feed]}
+def explode_records(rows: DataFrame, feed: str, **others: str) -> DataFrame:
+    """One row per record of each decoded body, with its ``record_no`` and the feed's measures.
+
+    ``others`` maps further columns to arrays that have one element per record.
+    """
+    arrays = {name: series(feed, name) for name in FEED_MEASURES[feed]} | others
+    records = F.arrays_zip(*(F.coalesce(values, F.array()).alias(name) for name, values in arrays.items()))
+    exploded = rows.select("*", F.posexplode(records).alias("record_no", "record"))
+    return exploded.select(*rows.columns, "record_no", "record.*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, date_and_time, floor_to, whole
 from skyledger.functions.parsing import utc_time
 from skyledger.functions.wind import KMH_PER_MS
-from skyledger.ingest.bodies import accepted, record_measures
+from skyledger.ingest.bodies import accepted, explode_records
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.providers import DAILY, HOURLY
 from skyledger.schemas import DAILY_MEASURES, HOURLY_MEASURES
@@ -19,12 +19,8 @@ def stamp_provenance(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"model": F.col("provider"), "forecast_taken": floor_to(F.col("run_ts"), HOUR)})
 
 
-def _records(validated: DataFrame, feed: str) -> DataFrame:
-    return (
-        stamp_provenance(accepted(validated, feed))
-        .select("*", F.posexplode("moments").alias("record_no", "moment"))
-        .withColumns(record_measures(feed, F.col("record_no")))
-    )
+def _records(validated: DataFrame, feed: str, **others: str) -> DataFrame:
+    return explode_records(stamp_provenance(accepted(validated, feed)), feed, moment="moments", **others)
 
 
 def hourly_rows(validated: DataFrame) -> DataFrame:
@@ -51,9 +47,9 @@ def harmonised_hourly_rows(validated: DataFrame, endpoints: DataFrame) -> DataFr
     units = endpoints.where(F.col("feed") == HOURLY).select("provider", "wind_unit")
     speed = F.col("wind_speed")
     return (
-        _records(validated.join(broadcast_if_small(units), "provider", "left"), HOURLY)
+        _records(validated.join(broadcast_if_small(units), "provider", "left"), HOURLY, time="content.times")
         .where(F.col("moment").isNotNull())
-        .withColumn("valid_utc", utc_time(F.get("content.times", "record_no")))
+        .withColumn("valid_utc", utc_time(F.col("time")))
         .select(
             *_RECORD,
             "valid_utc",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import array_sum
 from skyledger.functions.parsing import day_first_time, is_finite, utc_time
 from skyledger.ingest.attempts import is_answer, successful_responses
-from skyledger.ingest.bodies import accepted, decode_bodies, series
+from skyledger.ingest.bodies import accepted, decode_bodies, explode_records, series
 from skyledger.ingest.locations import route_stations
 from skyledger.operators.columns import with_column_once
 from skyledger.operators.joins import broadcast_if_small
@@ -36,9 +36,7 @@ def delivered_readings(responses: DataFrame) -> DataFrame:
     """
     answers = responses.where(is_gauge_request() & is_answer() & F.col("station_id").isNotNull())
     return (
-        with_reading_times(answers)
-        .select("*", F.posexplode("reading_times").alias("position", "reading_time"))
-        .withColumn("rainfall", F.get(series(RAINFALL, "rainfall"), "position"))
+        explode_records(with_reading_times(answers), RAINFALL, reading_time="reading_times")
         .where(F.col("reading_time").isNotNull() & is_finite(F.col("rainfall")) & (F.col("rainfall") >= 0))
         .select(*GAUGE, "reading_time", "rainfall", "run_ts")
     )

@@ -1,34 +1,26 @@
 """Rows of the observations table, from weather-station bodies and rain gauges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_and_time
 from skyledger.functions.parsing import is_finite, wall_clock
 from skyledger.ingest.attempts import is_answer
-from skyledger.ingest.bodies import accepted, decode_bodies, record_measures
+from skyledger.ingest.bodies import accepted, decode_bodies, explode_records
 from skyledger.ingest.gauges import city_rain_stats
 from skyledger.operators.columns import with_column_once
 from skyledger.providers import OBSERVATION
 
 
-def _as_observations(records: DataFrame) -> DataFrame:
-    """Stored columns of the record that ``position`` and ``moment`` pick out of a decoded body."""
-    return records.withColumns(record_measures(OBSERVATION, F.col("position"))).select(
-        "run_ts",
-        "city",
-        "position",
-        *date_and_time(F.col("moment")),
-        "temperature",
-        "wind_speed",
-        F.get("content.labels", "position").alias("wind_direction"),
-    )
+def _stored_columns() -> list[Column | str]:
+    return ["run_ts", "city", *date_and_time(F.col("moment")), "temperature", "wind_speed", "wind_direction"]
 
 
 def latest_observations(validated: DataFrame) -> DataFrame:
     """Per run and city, the last record of the observation body. Position decides, not the time."""
-    records = accepted(validated, OBSERVATION).select("*", F.posexplode("moments").alias("position", "moment"))
-    return _as_observations(records).drop("position")
+    bodies = accepted(validated, OBSERVATION)
+    records = explode_records(bodies, OBSERVATION, moment="moments", wind_direction="content.labels")
+    return records.select(*_stored_columns())
 
 
 def observation_rows(validated: DataFrame, locations: DataFrame) -> DataFrame:
@@ -38,9 +30,12 @@ def observation_rows(validated: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def delivered_observations(responses: DataFrame) -> DataFrame:
-    """Every readable record of every answered observation request, with its ``position`` in the body."""
+    """Every readable record of every answered observation request, with its ``record_no`` in the body."""
     bodies = decode_bodies(responses.where((F.col("feed") == OBSERVATION) & is_answer()))
-    records = bodies.select("*", F.posexplode("content.times").alias("position", "time"))
-    records = _as_observations(with_column_once(records, "moment", wall_clock(F.col("time"))))
+    records = explode_records(bodies, OBSERVATION, time="content.times", wind_direction="content.labels")
     readable = is_finite(F.zeroifnull("temperature")) & is_finite(F.zeroifnull("wind_speed"))
-    return records.where(F.col("valid_date").isNotNull() & readable)
+    return (
+        with_column_once(records, "moment", wall_clock(F.col("time")))
+        .where(F.col("moment").isNotNull() & readable)
+        .select(*_stored_columns(), "record_no")
+    )

@@ -17,7 +17,7 @@ def recover_observations(warehouse: Warehouse, responses: DataFrame) -> DataFram
 
     The latest run's version of a record is used. Rainfall stays null, since no gauges were read for it.
     """
-    delivered = keep_highest(delivered_observations(responses), _KEY, "run_ts", "position")
+    delivered = keep_highest(delivered_observations(responses), _KEY, "run_ts", "record_no")
     with warehouse.transaction(), staged(delivered) as candidates:
         days = days_of(OBSERVATIONS, candidates)
         highest_before = warehouse.highest_id(OBSERVATIONS)
