@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -60,7 +61,7 @@ def _collect(args: argparse.Namespace) -> None:
     spark = _session()
     writer = collection_writer(
         stream_landed(spark, args.landing, files_per_batch=args.files_per_batch),
-        Warehouse(spark, args.warehouse),
+        Warehouse(spark, args.warehouse, keep_superseded=bool(args.every)),
         _cities(spark, args.settings),
         clock=lambda: args.as_of or datetime.now(UTC).replace(tzinfo=None),
         overwrite_rain=not args.keep_daily_rain,
@@ -125,4 +126,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     args.action(args)

@@ -55,13 +55,15 @@ def _day_of(folder: str) -> str:
 class Warehouse:
     """The tables under one folder. Changes are made inside ``with warehouse.transaction():``.
 
-    A DataFrame from ``read`` shows the table as it was then, and is good until those rows are replaced.
+    A DataFrame from ``read`` shows the table as it was then, for as long as its files exist. Folders that this
+    object wrote are deleted once a commit supersedes them. Pass ``keep_superseded`` if others may be reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_superseded: bool = False):
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
+        self._keep_superseded = keep_superseded
         self._written_here: set[str] = set()
         self._lock = RLock()
         self._in_transaction = False
@@ -95,7 +97,8 @@ class Warehouse:
                 raise
             finally:
                 self._in_transaction = False
-            self._remove_own_leftovers()
+            if not self._keep_superseded:
+                self._remove_own_leftovers()
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written, even without rows."""

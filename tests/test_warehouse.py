@@ -120,6 +120,13 @@ def test_only_its_own_superseded_folders_are_deleted(spark, warehouse):
     assert warehouse.obsolete_paths() == [*old_commits, foreign]
 
 
+def test_superseded_folders_can_be_kept_for_readers(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), keep_superseded=True)
+    earlier = warehouse.publish(COUNTS, counts(spark, ("old", at(0), 1)))
+    warehouse.publish(COUNTS, counts(spark, ("new", at(0), 2)))
+    assert_rows(earlier.select("name"), [("old",)])
+
+
 def test_intermediate_tables_live_in_the_configured_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in name for name in materialise(spark.range(3)).inputFiles())
