@@ -6,7 +6,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = ("ingest", "maintenance", "plans", "monitoring", "reports", "verification", "learning", "streaming")
+AREAS = (
+    "collection",
+    "ingest",
+    "maintenance",
+    "plans",
+    "monitoring",
+    "reports",
+    "verification",
+    "learning",
+    "streaming",
+)
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:

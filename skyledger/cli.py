@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalogue import ready_made_jobs
-from skyledger.ingest.collection import catch_up
+from skyledger.collection.hourly import catch_up
 from skyledger.ingest.locations import latest_settings
 from skyledger.session import build_session
 from skyledger.sources.landing import read_landed, read_settings_files, stream_landed

@@ -10,10 +10,10 @@ from skyledger.functions.clock import instant
 from skyledger.ingest.loader import (
     LOADED_REQUESTS,
     REJECTED_REQUESTS,
-    validated_once,
     load_responses,
     store_requests,
     unseen_requests,
+    validated_once,
 )
 from skyledger.maintenance.daily_rain import OVERWRITE_HOUR, overwrite_daily_rain, replay_overwrites
 from skyledger.maintenance.retention import apply_retention

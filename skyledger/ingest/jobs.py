@@ -1,13 +1,11 @@
 """Ready-made ingest jobs. Each reads a dataset folder; those that store tables do so under ``out_dir``."""
 
 from contextlib import nullcontext
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.defaults import AS_OF
-from skyledger.ingest import attempts, collection, forecasts, gauges, legacy, loader, locations, observations
+from skyledger.ingest import attempts, forecasts, gauges, legacy, loader, locations, observations
 from skyledger.ingest.bodies import validate_requests
 from skyledger.ingest.delivery import deliver_responses
 from skyledger.ingest.summaries import summarise_database, summarise_tables
@@ -190,24 +188,6 @@ def append_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return summarise_tables(warehouse)
 
 
-def collection_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Run the whole hourly job (load, expire, overwrite yesterday's rain) and summarise the tables."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
-    collection.run_collection(warehouse, data.responses, data.locations, as_of)
-    return summarise_tables(warehouse)
-
-
-def catch_up_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a backlog as if each run had been processed on time, and summarise the tables."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
-    collection.catch_up(warehouse, data.responses, data.locations)
-    return summarise_tables(warehouse)
-
-
 def database_append(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Deliver the landed runs to a relational database, and summarise what it then holds.
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_possible
+from skyledger.operators.series import observation_series
 from skyledger.operators.similarity import nearest_earlier
-from skyledger.sources.series import observation_series
 
 
 def day_profiles(observations: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_possible
+from skyledger.operators.series import observation_series
 from skyledger.schemas import Table, doubles
 from skyledger.session import run_together
 from skyledger.sources.scratch import materialise
-from skyledger.sources.series import observation_series
 
 FEATURES = ("mean_temperature", "temperature_deviation", "mean_wind")
 

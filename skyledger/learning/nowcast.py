@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
+from skyledger.operators.series import observation_series, without_nulls
 from skyledger.schemas import Table
-from skyledger.sources.series import observation_series, without_nulls
 from skyledger.sources.warehouse import Warehouse
 
 _SITUATION = {"wet_now": "boolean", "intensity": "int", "widespread": "boolean", "hour_before": "string"}

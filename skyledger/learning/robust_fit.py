@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.series import without_nulls
 from skyledger.sources.scratch import materialise
-from skyledger.sources.series import without_nulls
 
 HUBER_DEGREES = 1.5
 """Residuals cost their square up to this size, and only in proportion beyond it."""

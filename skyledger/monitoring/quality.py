@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, instant, whole
 from skyledger.functions.measures import is_possible
+from skyledger.operators.series import without_nulls
 from skyledger.providers import MODELS
 from skyledger.schemas import Table
-from skyledger.sources.series import without_nulls
 
 
 def _profile(table: Table, name: str) -> Column:

@@ -11,8 +11,8 @@ from skyledger.ingest.locations import city_coordinates
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.sequences import with_neighbours
+from skyledger.operators.series import observation_series, without_nulls
 from skyledger.sources.scratch import materialise
-from skyledger.sources.series import observation_series, without_nulls
 
 
 def _temperatures(observations: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""General DataFrame operators, built so that no single key has to fit in one task."""
+"""DataFrame operators that the jobs share, built so that no single key has to fit in one task."""

@@ -10,8 +10,8 @@ from skyledger.functions.measures import band, if_possible, is_possible, reporte
 from skyledger.functions.wind import compass_point, sector
 from skyledger.operators.columns import with_column_once
 from skyledger.operators.sequences import with_neighbours
+from skyledger.operators.series import observation_series, without_nulls
 from skyledger.schemas import Table, doubles
-from skyledger.sources.series import observation_series, without_nulls
 from skyledger.sources.warehouse import Warehouse
 
 DAILY_SUMMARY = Table(

@@ -9,7 +9,7 @@ from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km
 from skyledger.functions.measures import is_possible
 from skyledger.ingest.locations import city_coordinates
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.sources.series import observation_series
+from skyledger.operators.series import observation_series
 
 
 def _nearby_nodes(cities: DataFrame, per_degree: int, radius_km: float) -> DataFrame:

@@ -9,8 +9,8 @@ from skyledger.functions.clock import HOUR, MICROSECOND
 from skyledger.functions.measures import if_possible, reported
 from skyledger.functions.wind import mean_bearing
 from skyledger.operators.sequences import merge_periods
+from skyledger.operators.series import newest_daily, newest_hourly
 from skyledger.providers import ACCUWEATHER, ECMWF, GFS, MET_OFFICE
-from skyledger.sources.series import newest_daily, newest_hourly
 
 _MODEL_PREFIXES = {ACCUWEATHER: "accu", ECMWF: "ecmwf", GFS: "gfs", MET_OFFICE: "met"}
 _OUTLOOK_MEASURES = {"min": "min_temperature", "max": "max_temperature", "rain": "rain_probability"}

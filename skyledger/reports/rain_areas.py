@@ -16,8 +16,8 @@ from skyledger.functions.geo import distance_km, heading
 from skyledger.ingest.locations import city_coordinates
 from skyledger.operators.components import with_component
 from skyledger.operators.joins import broadcast_if_small, join_lookup
+from skyledger.operators.series import observation_series
 from skyledger.sources.scratch import materialise
-from skyledger.sources.series import observation_series
 
 CELLS_PER_DEGREE = 2
 

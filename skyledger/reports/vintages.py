@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, valid_at
 from skyledger.functions.measures import settled
+from skyledger.operators.series import daily_vintages, hourly_vintages, newest_hourly, observation_series, without_nulls
 from skyledger.providers import MODELS
 from skyledger.schemas import Table, doubles
-from skyledger.sources.series import (
-    daily_vintages,
-    hourly_vintages,
-    newest_hourly,
-    observation_series,
-    without_nulls,
-)
 
 _TARGET = ["city", "model", "valid_date"]
 _VERSIONED = ["min_temperature", "max_temperature", "rain_probability", "rain_volume"]

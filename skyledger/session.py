@@ -11,7 +11,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of an over-polled city even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression slows plan building severalfold.
+    # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Micro-batches and iterations repeat their plans. These let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -34,6 +34,7 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(local | (settings or {}))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.ingest.collection import run_collection
+from skyledger.collection.hourly import run_collection
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import commit_each_batch
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.joins import is_small
+from skyledger.operators.series import without_nulls
 from skyledger.reports.vintages import change_alerts
 from skyledger.schemas import Table, doubles
 from skyledger.sources.scratch import staged
-from skyledger.sources.series import without_nulls
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import commit_each_batch
 from skyledger.verification.pairs import forecast_pairs, temperature_pairs

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.clock import DAY, HOUR
 from skyledger.operators.ranking import keep_highest
 from skyledger.operators.sequences import merge_periods
+from skyledger.operators.series import with_moment
 from skyledger.schemas import Table, doubles
 from skyledger.sources.scratch import staged
-from skyledger.sources.series import with_moment
 from skyledger.sources.warehouse import Warehouse, days_of
 from skyledger.streaming.sink import commit_each_batch
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, whole
 from skyledger.functions.measures import band, is_possible
-from skyledger.sources.series import hourly_vintages, observation_series
+from skyledger.operators.series import hourly_vintages, observation_series
 
 CASE = ("city", "valid_at", "forecast_taken")
 """One question put to all models at once. A case has at most one pair per model."""

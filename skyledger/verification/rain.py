@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import band
+from skyledger.operators.series import without_nulls
 from skyledger.sources.scratch import materialise
-from skyledger.sources.series import without_nulls
 from skyledger.verification.pairs import lead_band, probability_pairs
 
 

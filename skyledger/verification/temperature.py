@@ -9,7 +9,7 @@ from skyledger.functions.clock import HOUR, date_and_time
 from skyledger.functions.measures import array_sum, if_possible, is_possible, reported, settled
 from skyledger.operators.joins import join_as_of
 from skyledger.operators.ranking import top_rows
-from skyledger.sources.series import daily_vintages, observation_series
+from skyledger.operators.series import daily_vintages, observation_series
 from skyledger.verification.pairs import CASE, lead_band, temperature_pairs
 
 

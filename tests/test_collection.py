@@ -4,8 +4,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from skyledger.ingest import collection
-from skyledger.ingest.collection import catch_up, run_collection
+from skyledger.collection import hourly
+from skyledger.collection.hourly import catch_up, run_collection
 from skyledger.ingest.loader import LOADED_REQUESTS, REJECTED_REQUESTS, load_responses
 from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS, WEATHER_TABLES
 from skyledger.sources.landing import land_responses, read_landed
@@ -74,7 +74,7 @@ def test_a_run_that_stops_midway_changes_nothing_and_can_be_repeated(spark, ware
     warehouse.publish(HOURLY_FORECAST, stored(spark, HOURLY_FORECAST, expired, forecast(12, 0, rain_volume=2.0)))
     landed, before = responses(spark, *whole_run(NIGHT_RUN)), contents(warehouse)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(collection, "overwrite_daily_rain", stop)
+        patch.setattr(hourly, "overwrite_daily_rain", stop)
         run_collection(warehouse, landed, cities, NIGHT_RUN)
     restarted = Warehouse(spark, warehouse.path)
     assert_rows(contents(restarted), before)

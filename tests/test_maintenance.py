@@ -12,18 +12,7 @@ from skyledger.maintenance.gauge_archive import GAUGE_ARCHIVE, merge_gauge_readi
 from skyledger.maintenance.recovery import recover_observations
 from skyledger.maintenance.retention import apply_retention
 from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
-from tests.builders import (
-    at,
-    city,
-    forecast,
-    frame,
-    gauge_response,
-    locations,
-    observed,
-    response,
-    responses,
-    stored,
-)
+from tests.builders import at, city, forecast, frame, gauge_response, locations, observed, response, responses, stored
 from tests.comparison import assert_rows
 
 

@@ -3,12 +3,7 @@
 import pytest
 
 from skyledger.monitoring.sensors import observation_gaps, sensor_faults
-from skyledger.reports.conditions import (
-    DAILY_SUMMARY,
-    regular_temperatures,
-    rolling_conditions,
-    store_daily_summary,
-)
+from skyledger.reports.conditions import DAILY_SUMMARY, regular_temperatures, rolling_conditions, store_daily_summary
 from skyledger.reports.rain_areas import rain_area_tracks
 from skyledger.reports.vintages import forecast_versions
 from skyledger.schemas import DAILY_FORECAST, OBSERVATIONS
