@@ -6,21 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import instant
-from skyledger.ingest.loader import (
-    LOADED_REQUESTS,
-    REJECTED_REQUESTS,
-    load_responses,
-    store_requests,
-    unseen_requests,
-    validated_once,
-)
+from skyledger.functions.clock import DAY, instant
+from skyledger.ingest.loader import LEDGERS, load_responses, store_requests, unseen_requests, validated_once
 from skyledger.maintenance.daily_rain import OVERWRITE_HOUR, overwrite_daily_rain, replay_overwrites
 from skyledger.maintenance.retention import apply_retention
 from skyledger.schemas import HOURLY_FORECAST
 from skyledger.sources.warehouse import Warehouse
 
 
+def _tidy_ledgers(warehouse: Warehouse, as_of: datetime) -> None:
+    """The ledgers never expire, so each day's hourly pieces are joined once few more are expected."""
+    yesterday = (as_of.date() - DAY).isoformat()
+    for ledger in LEDGERS:
+        warehouse.consolidate(ledger, {day for day in warehouse.days(ledger) if day < yesterday})
+
+
 def run_collection(
     warehouse: Warehouse, responses: DataFrame, locations: DataFrame, as_of: datetime, overwrite_rain: bool = True
 ) -> None:
@@ -34,6 +34,7 @@ def run_collection(
         apply_retention(warehouse, as_of)
         if overwrite_rain:
             overwrite_daily_rain(warehouse, warehouse.read(HOURLY_FORECAST), as_of)
+        _tidy_ledgers(warehouse, as_of)
 
 
 def _closing_runs(warehouse: Warehouse, since: datetime) -> list[datetime]:
@@ -41,7 +42,7 @@ def _closing_runs(warehouse: Warehouse, since: datetime) -> list[datetime]:
     first_day = since.date().isoformat()
     runs = [
         warehouse.read(ledger, {day for day in warehouse.days(ledger) if day >= first_day}).select("run_ts")
-        for ledger in (LOADED_REQUESTS, REJECTED_REQUESTS)
+        for ledger in LEDGERS
     ]
     one_per_day = (
         reduce(DataFrame.union, runs)

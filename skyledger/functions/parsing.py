@@ -40,7 +40,7 @@ def is_finite(value: Column) -> Column:
 
 
 def wall_clock(text: Column) -> Column:
-    """An ISO 8601 date or time as written, its offset dropped; null if it is unreadable."""
+    """A date or time in extended ISO 8601 as written, its offset dropped; null if it is unreadable."""
     # A date, or a time to the minute or second without an offset, can skip the costly pattern.
     bare = F.btrim(text, F.lit("Z"))
     usual = F.when(F.octet_length(bare).isin(10, 16, 19), bare.try_cast("timestamp_ntz"))

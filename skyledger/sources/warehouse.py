@@ -6,8 +6,10 @@ in ``commits/`` lists the folders that make up each table. Publishing the next s
 tables at once. One writer at a time is assumed; a second one fails when it tries to commit.
 """
 
+import dataclasses
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from threading import RLock
@@ -174,6 +176,12 @@ class Warehouse:
             self.replace(table, combine(self.read(table, shared)), shared)
         return touched
 
+    def consolidate(self, table: Table, days: Days = None, max_folders: int = 1) -> None:
+        """Rewrite each of the days that appends have spread over more than ``max_folders`` as one folder."""
+        folders = Counter(map(_day_of, self._folders(table, days)))
+        if scattered := {day for day, count in folders.items() if count > max_folders}:
+            self.replace(dataclasses.replace(table, gather_days=True), self.read(table, scattered), scattered)
+
     def obsolete_paths(self) -> list[str]:
         """The folders that no table uses any more, and the commits before the latest.
 

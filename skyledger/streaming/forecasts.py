@@ -57,7 +57,8 @@ def _derive_per_city_day(
                 rows = derive(logged)
             warehouse.replace(result, rows, days)
 
-    return commit_each_batch(without_nulls(stream, *_CITY_DAY).select(*log.columns), warehouse, result.name, update)
+    entries = without_nulls(stream, *_CITY_DAY).select(*log.columns)
+    return commit_each_batch(entries, warehouse, result.name, update, log)
 
 
 def _daily_scores(log: DataFrame) -> DataFrame:

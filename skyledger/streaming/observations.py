@@ -82,4 +82,4 @@ def rain_spells_writer(observations: DataFrame, warehouse: Warehouse) -> DataStr
             warehouse.replace(RAIN_SPELLS, _joined_spells(spells), reachable)
 
     wet = with_moment(observations.where(F.col("max_rainfall") > 0)).select("city", "valid_at", "max_rainfall")
-    return commit_each_batch(wet, warehouse, RAIN_SPELLS.name, extend_spells)
+    return commit_each_batch(wet, warehouse, RAIN_SPELLS.name, extend_spells, WET_MOMENTS)

@@ -52,4 +52,5 @@ def provider_health_writer(responses: DataFrame, warehouse: Warehouse) -> DataSt
             warehouse.append(COUNTED_ATTEMPTS, new)
             warehouse.merge(PROVIDER_HEALTH, _in_windows(new), _added_up)
 
-    return commit_each_batch(responses.drop("body"), warehouse, PROVIDER_HEALTH.name, count_new_attempts)
+    stream = responses.drop("body")
+    return commit_each_batch(stream, warehouse, PROVIDER_HEALTH.name, count_new_attempts, COUNTED_ATTEMPTS)

@@ -13,20 +13,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.schemas import Table
 from skyledger.sources.warehouse import Warehouse
 
+_APPENDS_PER_DAY = 24
+
 
 def commit_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, update: Callable[[DataFrame], None]
+    stream: DataFrame, warehouse: Warehouse, name: str, update: Callable[[DataFrame], None], *logs: Table
 ) -> DataStreamWriter:
     """A writer that applies ``update`` to each batch and keeps its progress beside the tables.
 
     Choose a trigger and call ``start``. Started again under the same name, it resumes where it stopped.
+    ``logs`` are tables that every batch appends to; they are consolidated from time to time.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction():
             update(batch)
+            for log in logs:
+                warehouse.consolidate(log, max_folders=_APPENDS_PER_DAY)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{warehouse.path}/progress/{name}")

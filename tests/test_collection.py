@@ -61,6 +61,13 @@ def test_tables_can_be_loaded_one_at_a_time(spark, warehouse, cities):
     assert_rows(quarantined, [("daily", "no_success"), ("weekly", "unknown_feed")])
 
 
+def test_the_ledger_of_a_past_day_is_consolidated_and_still_stops_replays(spark, warehouse, cities):
+    for run_ts in (at(5), at(6), at(5)):
+        run_collection(warehouse, responses(spark, *whole_run(run_ts)), cities, as_of=at(50))
+    ledger = warehouse.read(LOADED_REQUESTS)
+    assert (len(ledger.inputFiles()), ledger.count(), warehouse.read(OBSERVATIONS).count()) == (1, 8, 2)
+
+
 def test_observations_need_the_locations(spark, warehouse):
     with pytest.raises(ValueError, match="locations"):
         load_responses(warehouse, responses(spark))

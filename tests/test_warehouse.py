@@ -109,6 +109,15 @@ def test_a_merge_combines_rows_within_the_days_that_it_touches(spark, warehouse)
     assert_rows(warehouse.read(COUNTS), [("a", at(0), 1), ("a", at(24), 7), ("a", at(48), 8)])
 
 
+def test_only_days_with_too_many_folders_are_consolidated(spark, warehouse):
+    with warehouse.transaction():
+        for hours in ([0, 24], [1, 25], [2]):
+            warehouse.append(COUNTS, counts(spark, *(("a", at(hour), hour) for hour in hours)))
+        warehouse.consolidate(COUNTS, max_folders=2)
+    assert sorted(path.parent.name[-2:] for path in data_files(warehouse)) == ["01", "02", "02"]
+    assert_rows(warehouse.read(COUNTS).select("total"), [(0,), (1,), (2,), (24,), (25,)])
+
+
 def test_only_its_own_superseded_folders_are_deleted(spark, warehouse):
     Warehouse(spark, warehouse.path).publish(COUNTS, counts(spark, ("earlier process", at(0), 1)))
     (foreign,) = {str(path.parents[1]) for path in data_files(warehouse)}
