@@ -53,3 +53,12 @@ class Folder:
     def remove(self, name: str) -> None:
         """Delete a subfolder. Only for subfolders that the caller itself has just named and written."""
         self._system.delete(self._resolve(name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        """Like ``remove``, but only when the application ends."""
+        self._system.deleteOnExit(self._resolve(name))
+
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._resolve("")).toString()

@@ -4,6 +4,8 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources.files import Folder
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without the setting. It gets a temporary folder that ends with the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
 
 
 def _fresh_name(purpose: str) -> str:
@@ -32,22 +41,52 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_fresh_name(purpose)}"
 
 
-def _write_and_read(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+class Scratch:
+    """The intermediate tables of one piece of work. Those still there when its ``with`` block ends are removed."""
+
+    def __init__(self, spark: SparkSession, compression: str = "snappy"):
+        self._folder = Folder(spark, shared_folder(spark))
+        self._compression = compression
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._names)
+
+    def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute the rows once and return them as a table: no lineage, and a true size for join planning."""
+        name = _fresh_name("table")
+        path = f"{self._folder.path}/{name}"
+        try:
+            rows.write.partitionBy(*partition_by).parquet(path, compression=self._compression)
+        except Exception:
+            self._folder.remove(name)
+            raise
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlast the block, because a lazy result reads it. It goes when the application ends."""
+        self._folder.remove_at_exit(self._names.pop(table))
+        return table
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a table: no lineage, and a true size for join planning."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    """The rows as a scratch table that lasts until the application ends."""
+    with Scratch(rows.sparkSession) as scratch:
+        return scratch.keep(scratch.table(rows))
 
 
 @contextmanager
 def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Like ``materialise``, but the table is removed when the block ends."""
-    folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
-    name = _fresh_name("stage")
-    try:
-        yield _write_and_read(rows, f"{folder.path}/{name}", partition_by)
-    finally:
-        folder.remove(name)
+    """The rows as a scratch table that lasts until the block ends."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.table(rows, *partition_by)
