@@ -13,8 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
-from skyledger.sources.scratch import materialise
+from skyledger.sources.scratch import Scratch
 
 
 def _lowest_reachable(nodes: np.ndarray, roots: np.ndarray, size: int) -> np.ndarray:
@@ -49,16 +48,21 @@ def _collapse_locally(links: DataFrame, chunk_size: int) -> DataFrame:
 
     # Ranges keep nearby ids together, and spread a giant star over as many partitions as it needs.
     links = links.where(F.col("node") != F.col("root")).repartitionByRange("root", "node")
-    return materialise(links.mapInArrow(collapse, links.schema))
+    return links.mapInArrow(collapse, links.schema)
 
 
-def _shorten(links: DataFrame) -> DataFrame:
+def _next_pass(links: DataFrame, scratch: Scratch, chunk_size: int) -> DataFrame:
+    """A table of shorter links, which takes the place of the given one."""
     # After the local collapse a node has at most one link per chunk, so this window is small.
     by_root = Window.partitionBy("node").orderBy("root")
     node = F.when(F.row_number().over(by_root) == 1, F.col("node")).otherwise(F.col("root"))
     hooked = links.select(node.alias("node"), F.first("root").over(by_root).alias("root"))
-    parents = hooked.groupBy("node").agg(F.min("root")).toDF("root", "parent")
-    return join_lookup(hooked, parents, ["root"], "left").select("node", F.coalesce("parent", "root").alias("root"))
+    # Joining a table, not an aggregate, lets adaptive execution split the links to a giant component's root.
+    parents = scratch.table(hooked.groupBy("node").agg(F.min("root")).toDF("root", "parent"))
+    shortened = hooked.join(parents, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
+    following = scratch.table(_collapse_locally(shortened, chunk_size))
+    scratch.release(links, parents)
+    return following
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -74,10 +78,11 @@ def connected_components(edges: DataFrame, chunk_size: int = 2_000_000) -> DataF
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = _collapse_locally(links, chunk_size)
-    while not _is_star_forest(links):
-        links = _collapse_locally(_shorten(links), chunk_size)
-    return links
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.table(_collapse_locally(links, chunk_size))
+        while not _is_star_forest(links):
+            links = _next_pass(links, scratch, chunk_size)
+        return scratch.keep(links)
 
 
 def with_component(rows: DataFrame, key: str, edges: DataFrame, name: str) -> DataFrame:
