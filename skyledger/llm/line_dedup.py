@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import IDENTITY, WORD, identity, unwrap, whole_text, wrap
+from skyledger.operators.columns import with_column_once
 
 
 def _rotated(value: Column, bits: int) -> Column:
@@ -80,10 +81,12 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     exempt = F.filter("chunks", lambda chunk: ~chunk["multi_line"])["place"]
     places = F.sort_array(F.concat(exempt, F.coalesce("firsts", F.array())))
     kept_lines = F.aggregate("kept.n_lines", F.lit(0), lambda total, more: total + more)
-    return unwrap(
-        chunked.withColumn("kept", F.transform(places, lambda place: F.get("chunks", place))),
-        text=F.when(F.col("row.text").isNotNull(), F.array_join("kept.text", "\n")),
-        n_lines=F.size("lines").cast("long"),
-        n_removed_lines=(F.size("lines") - kept_lines).cast("long"),
-        n_removed_chunks=(F.size("chunks") - F.size("kept")).cast("long"),
-    )
+    results = {
+        "text": F.when(F.col("row.text").isNotNull(), F.array_join("kept.text", "\n")),
+        "n_lines": F.size("lines").cast("long"),
+        "n_removed_lines": (F.size("lines") - kept_lines).cast("long"),
+        "n_removed_chunks": (F.size("chunks") - F.size("kept")).cast("long"),
+    }
+    kept = chunked.withColumn("kept", F.transform(places, lambda place: F.get("chunks", place)))
+    edited = with_column_once(kept, "edit", F.struct(*(value.alias(name) for name, value in results.items())))
+    return unwrap(edited, **{name: F.col("edit")[name] for name in results})
