@@ -3,19 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import read_documents, whole_text
+from skyledger.llm.documents import WORD, read_documents, whole_text
 from skyledger.llm.exact_dedup import DigestIndex
+from skyledger.llm.language_model import LanguageModel, score_documents
 from skyledger.llm.line_dedup import remove_repeated_chunks
+from skyledger.llm.near_dedup import near_duplicate_classes
+from skyledger.llm.packing import packing_manifest
 from skyledger.llm.quality import judge_documents
 from skyledger.llm.sharding import assign_shards
+from skyledger.llm.substring_dedup import remove_repeated_substrings
+from skyledger.llm.suffix_dedup import remove_repeated_passages
+from skyledger.llm.unigram import UnigramModel, decode_documents, encode_documents
+from skyledger.llm.word_cache import tokenizer_file
 from skyledger.sources.scratch import scratch_path
 
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each text's score under a trigram model that learns from four fifths of them, chosen by their ids."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    docs = read_documents(spark, data_dir).select("doc_id", "text", fold.eqNullSafe(1).alias("held_out"))
+    model = LanguageModel.train(docs.where(~F.col("held_out")), model_dir or scratch_path(spark, "model"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages of 50 or more words that occur earlier in the corpus."""
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text loses when all repeated runs of 35 or more words go, and a digest of the words that stay."""
+    cleaned = remove_repeated_substrings(read_documents(spark, data_dir).select("doc_id", "text"))
+    kept_words = F.array_join(F.regexp_extract_all(whole_text(), F.lit(WORD), 0), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "spans")
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the multi-line chunks that occur earlier in the corpus."""
     return remove_repeated_chunks(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def sentencepiece_coding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each text's SentencePiece ids, and whether decoding them gives the text back."""
+    model = UnigramModel.load(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    coded = decode_documents(encode_documents(read_documents(spark, data_dir), model), model, output="decoded")
+    intact = F.col("decoded") == whole_text()
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), intact.alias("round_trip"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source pass."""
     return judge_documents(read_documents(spark, data_dir))
@@ -26,6 +78,11 @@ def exact_dedup(spark: SparkSession, data_dir: str, index_dir: str | None = None
     return DigestIndex(spark, index_dir or scratch_path(spark, "digests")).admit(read_documents(spark, data_dir))
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of each document among training sequences of 1,024 tokens."""
+    return packing_manifest(read_documents(spark, data_dir), tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
+
+
 def sharding(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's place among shards of nearly equal bytes, with a checksum of its text."""
     docs = read_documents(spark, data_dir).withColumn("text_crc32", F.crc32(whole_text().cast("binary")))
