@@ -5,13 +5,15 @@ linear time" (1981). Bins with the same contents are handled as one run, so time
 capacity and never on the number of items.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
 _TOLERANCE = 1e-7
+# Once no configuration is worth more than one bin by this share, no plan can save more than that share of the bins.
+_GAP = 1e-4
 
 
 @dataclass(frozen=True)
@@ -27,18 +29,18 @@ class Run:
         return sum(length * items for length, items in self.contents)
 
 
-def linear_groups(counts: Mapping[int, int], groups: int) -> dict[int, Counter]:
-    """Deal the items, longest first, into groups of equal cardinality, keyed by the length they are rounded up to."""
+def linear_groups(counts: Mapping[int, int], groups: int) -> Counter:
+    """The counts after dealing the items, longest first, into groups of equal cardinality and rounding each up."""
     cardinality = -(-sum(counts.values()) // groups)
-    grouped, rounded, room = defaultdict(Counter), 0, 0
+    grouped, rounded, room = Counter(), 0, 0
     for length, left in sorted(counts.items(), reverse=True):
         while left:
             if not room:
                 rounded, room = length, cardinality
             taken = min(left, room)
-            grouped[rounded][length] += taken
+            grouped[rounded] += taken
             left, room = left - taken, room - taken
-    return dict(grouped)
+    return grouped
 
 
 def _valuable_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -57,46 +59,51 @@ def _valuable_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: in
 
 
 def optimal_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fewest bins for so many items of each size, if bins may be used in fractions.
+    """The fewest bins for so many items of each of the falling sizes, if bins may be used in fractions.
 
-    Returns configurations, one row of item numbers each, and how many bins each takes. This is the simplex method with
-    the column generation of Gilmore and Gomory.
+    Returns configurations, one row of slot numbers each, and how many bins each takes. This is the simplex method with
+    the column generation of Gilmore and Gomory. A slot may also be handed down to the next smaller size at no cost,
+    which keeps the prices in order and saves most of the steps.
     """
     basis = np.diag((capacity // sizes).astype(float))
     inverse = np.diag(1 / basis.diagonal())
+    handing_down = np.diff(np.eye(len(sizes)), axis=0)
     # Groups of equal cardinality make the problem degenerate. A slight perturbation keeps the method from cycling.
     shares = inverse @ (demand / demand.max() + np.random.default_rng(0).uniform(1e-7, 1e-6, len(sizes)))
-    pool = np.zeros((0, len(sizes)))
+    pool, prices = np.zeros((0, len(sizes))), inverse.sum(axis=0)
     while True:
-        prices = inverse.sum(axis=0)
-        values = pool @ prices
-        if values.max(initial=0) <= 1 + _TOLERANCE:
-            pool = _valuable_configurations(sizes, prices, capacity)
-            values = pool @ prices
-            if values.max() <= 1 + _TOLERANCE:
-                return basis.astype(int), np.maximum(inverse @ demand, 0)
-        entering = pool[values.argmax()]
-        direction = inverse @ entering
+        columns, gains = handing_down, np.diff(prices)
+        if gains.max(initial=0) <= _TOLERANCE:
+            columns, gains = pool, pool @ prices - 1
+            if gains.max(initial=0) <= _GAP:
+                columns = pool = _valuable_configurations(sizes, prices, capacity)
+                if (gains := pool @ prices - 1).max() <= _GAP:
+                    is_bin = basis.min(axis=1) >= 0
+                    return basis[is_bin].astype(int), np.maximum(inverse @ demand, 0)[is_bin]
+        entering = columns[gains.argmax()]
+        held = np.flatnonzero(entering)
+        direction = inverse[:, held] @ entering[held]
         limits = np.divide(shares, direction, out=np.full(len(sizes), np.inf), where=direction > _TOLERANCE)
-        leaving = limits.argmin()
+        leaving, changing = limits.argmin(), np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
         pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
+        inverse[changing] -= np.outer(direction[changing], pivot_row)
         shares -= direction * limits[leaving]
+        prices -= gains.max() * pivot_row
         basis[leaving], inverse[leaving], shares[leaving] = entering, pivot_row, limits[leaving]
 
 
-def _substitute(bins: int, slots: list[Counter]) -> list[Run]:
-    """Fill each slot of so many bins with actual items, which are taken out of the slot's group."""
-    runs = [Run(bins)]
-    for group in slots:
+def _substitute(bins: int, slots: list[int], waiting: Counter, capacity: int) -> list[Run]:
+    """Fill each slot of so many bins with the longest of the waiting items that leaves room for the later slots."""
+    runs = [Run(bins)] if bins else []
+    for later in range(1, len(slots) + 1):
         filled = []
         for run in runs:
-            unfilled = run.bins
-            for length, available in group.items():
-                if taken := min(unfilled, available):
+            unfilled, length = run.bins, capacity - run.load - sum(slots[later:])
+            while unfilled and length:
+                if taken := min(unfilled, waiting[length]):
                     filled.append(Run(taken, (*run.contents, (length, 1))))
-                    group[length] -= taken
-                    unfilled -= taken
+                    waiting[length] -= taken
+                unfilled, length = unfilled - taken, length - 1
             if unfilled:
                 filled.append(Run(unfilled, run.contents))
         runs = filled
@@ -121,7 +128,7 @@ def best_fit(runs: list[Run], counts: Mapping[int, int], capacity: int) -> list[
     return [run for runs in by_room for run in runs]
 
 
-def plan_bins(counts: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 16) -> list[Run]:
+def plan_bins(counts: Mapping[int, int], capacity: int, groups: int = 128, small_share: float = 0.25) -> list[Run]:
     """Pack all items, given as a number per length, into close to the fewest bins.
 
     Items longer than ``small_share`` of a bin are rounded up to at most ``groups`` sizes, for which the best
@@ -130,15 +137,10 @@ def plan_bins(counts: Mapping[int, int], capacity: int, groups: int = 256, small
     """
     if any(not 1 <= length <= capacity for length in counts):
         raise ValueError(f"Lengths must be from 1 to {capacity}.")
-    large = {length: count for length, count in counts.items() if small_share * capacity < length < capacity}
-    rest = Counter({length: count for length, count in counts.items() if length not in large})
-    runs = []
-    if grouped := linear_groups(large, groups):
-        members = list(grouped.values())
-        demand = np.array([group.total() for group in members], float)
-        for configuration, bins in zip(*optimal_configurations(np.array(list(grouped)), demand, capacity)):
-            slots = [members[size] for size in np.repeat(np.arange(len(members)), configuration)]
-            runs += _substitute(int(bins + _TOLERANCE), slots)
-        for group in members:
-            rest.update(group)
-    return best_fit(runs, rest, capacity)
+    large = Counter({length: count for length, count in counts.items() if small_share * capacity < length < capacity})
+    others, runs = Counter(counts) - large, []
+    if rounded := linear_groups(large, groups):
+        sizes, demand = np.array(list(rounded)), np.array(list(rounded.values()), float)
+        for configuration, bins in zip(*optimal_configurations(sizes, demand, capacity)):
+            runs += _substitute(int(bins + _TOLERANCE), np.repeat(sizes, configuration).tolist(), large, capacity)
+    return best_fit(runs, large + others, capacity)

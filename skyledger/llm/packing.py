@@ -124,7 +124,7 @@ def _with_rank(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     return rows.join(F.broadcast(firsts), ["length", "block"]).withColumn("rank", F.col("before") + in_block)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 128) -> DataFrame:
     """Rows with a ``length`` from 1 to ``capacity``, each given a ``sequence_id`` and its ``offset`` there.
 
     Sequences are numbered from 0, filled without gaps, and close to the fewest possible; more ``groups`` come closer
