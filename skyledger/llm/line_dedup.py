@@ -29,9 +29,10 @@ def _with_chunks(rows: DataFrame, window: int, radius: int) -> DataFrame:
         return reduce(lambda left, right: left.bitwiseXOR(right), earlier, own)
 
     def cut_after(own: Column, line: Column) -> Column:
-        # Near either end a neighbour is null, so there is no cut and the outer chunks are no shorter than others.
+        # Minima lie more than the radius apart. The outer chunks are held to the same least length.
+        is_inside = line.between(radius, F.size("rolling") - radius - 2)
         lower = (own < F.get("rolling", line + step) for step in range(-radius, radius + 1) if step)
-        return F.when(reduce(lambda left, right: left & right, lower), line + 1)
+        return F.when(reduce(lambda left, right: left & right, lower, is_inside), line + 1)
 
     def chunk(end: Column, place: Column) -> Column:
         start = F.coalesce(F.get("ends", place - 1), F.lit(0))
