@@ -1,6 +1,8 @@
 """Strict readers for numbers, times and JSON. Unreadable text never raises."""
 
 import math
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from skyledger.functions.clock import MINUTE
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 """Options that turn off ``from_json``'s extensions to the JSON grammar."""
 
+SEAL = f"seal_{uuid4().hex}"
+"""A name that no input can know, and so cannot imitate."""
+
 _DECIMAL = r"[-+]?(?:\d+\.?\d*|\.\d+)"
 _ISO_TIME = (
     r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
@@ -41,10 +46,7 @@ def is_finite(value: Column) -> Column:
 
 def wall_clock(text: Column) -> Column:
     """A date or time in extended ISO 8601 as written, its offset dropped; null if it is unreadable."""
-    # A date, or a time to the minute or second without an offset, can skip the costly pattern.
-    bare = F.btrim(text, F.lit("Z"))
-    usual = F.when(F.octet_length(bare).isin(10, 16, 19), bare.try_cast("timestamp_ntz"))
-    return F.coalesce(usual, F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz"))
+    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
 def utc_time(text: Column) -> Column:
@@ -61,13 +63,31 @@ def day_first_time(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST_TIME), reordered.try_cast("timestamp_ntz"))
 
 
-def enveloped(text: Column) -> Column:
-    """JSON text as field ``document`` of an object that ends with ``"complete": true``.
+def follow_sql(value: str, path: str) -> str:
+    """SQL for what lies at a dotted path in a value. The step ``0`` takes an array's first element."""
+    for step in filter(None, path.split(".")):
+        value = f"get({value}, 0)" if step == "0" else f"{value}.{step}"
+    return value
+
+
+def from_json_sql(text: str, data_type: str, **options: str) -> str:
+    """SQL that parses the expression ``text`` without extensions to the JSON grammar."""
+    option_list = ", ".join(f"'{name}', '{value}'" for name, value in (STRICT_JSON | options).items())
+    return f"from_json({text}, '{data_type}', map({option_list}))"
+
+
+def sealed_json_sql(text: str, data_type: str, seal: str, seal_path: str, result: Callable[[str], str]) -> str:
+    """SQL for the ``result`` of the value in ``text``; null unless that is exactly one JSON value of this very type.
 
-    Spark's parsers stop after the first value and blur arrays with objects at the top level. Inside the
-    envelope a wrong shape stays wrong, and trailing junk keeps the parser from reaching ``complete``.
+    Spark's parser stops after the first value and blurs arrays with objects at the top level. So the text is parsed
+    as the first of two elements of an array. The second, ``seal``, is a value of the same type that has ``SEAL`` at
+    ``seal_path``. It ends up in second place only if the text neither adds to the array nor closes it.
     """
-    return F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    envelope = f"""concat('{{"{SEAL}":[', {text}, ',{seal}]}}')"""
+    parsed = from_json_sql(envelope, f"{SEAL} array<{data_type}>, damage string", columnNameOfCorruptRecord="damage")
+    first, second = (f"get(parsed.{SEAL}, {place})" for place in (0, 1))
+    is_whole = f"parsed.damage is null and {follow_sql(second, seal_path)} = '{SEAL}'"
+    return f"transform(array({parsed}), parsed -> if({is_whole}, {result(first)}, null))[0]"
 
 
 def with_numbers_quoted(text: Column, field: str) -> Column:
@@ -76,11 +96,11 @@ def with_numbers_quoted(text: Column, field: str) -> Column:
     return F.regexp_replace(text, rf'("{field}"\s*:\s*)({number})', '$1"$2"')
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON value."""
-    return F.from_json(enveloped(text), "complete boolean", STRICT_JSON)["complete"].isNotNull()
+def is_json(column: str) -> Column:
+    """Whether the named column holds exactly one well-formed JSON value. Keys may repeat."""
+    return F.expr(sealed_json_sql(column, "string", f'"{SEAL}"', "", lambda value: "true")).isNotNull()
 
 
-def json_object(text: Column, data_type: str) -> Column:
-    """A JSON object as the given struct or map type; null if the text is anything else."""
-    return F.when(text.rlike(r"^\s*\{") & is_json(text), F.from_json(text, data_type, STRICT_JSON))
+def json_object(column: str, data_type: str) -> Column:
+    """The JSON object in the named column as the given struct or map type; null if it holds anything else."""
+    return F.when(F.col(column).rlike(r"^\s*\{") & is_json(column), F.from_json(column, data_type, STRICT_JSON))

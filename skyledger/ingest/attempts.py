@@ -35,16 +35,3 @@ def successful_responses(responses: DataFrame) -> DataFrame:
         .groupBy(*REQUEST)
         .agg(F.min("attempt").alias("attempt"), F.min_by("body", "attempt").alias("body"))
     )
-
-
-def settle_requests(responses: DataFrame, *more: Column) -> DataFrame:
-    """One row per request: whether it was ``answered``, with which ``body``, in how many ``attempts``.
-
-    ``more`` are further aggregates over the request's rows.
-    """
-    return responses.groupBy(*REQUEST).agg(
-        F.bool_or(is_answer()).alias("answered"),
-        first_answer("body").alias("body"),
-        F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"),
-        *more,
-    )

@@ -1,6 +1,6 @@
 """Decode response bodies of every layout into one shape, and decide whether they can be loaded.
 
-All of it runs in the JVM, in one pass and without a shuffle. The shape is a column ``content`` with
+All of it runs in the JVM, where the bodies are read, so none is ever shuffled. The shape is a column ``content`` with
 
 * ``times``: the time text of each record;
 * ``series``: for each of the feed's ``FEED_MEASURES``, the value in each record, null where it is
@@ -8,22 +8,37 @@ All of it runs in the JVM, in one pass and without a shuffle. The shape is a col
 * ``labels``: the text field of each record, for layouts that have one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import (
-    STRICT_JSON,
-    enveloped,
+    SEAL,
+    follow_sql,
+    from_json_sql,
     is_finite,
     is_json,
     measure,
+    sealed_json_sql,
     wall_clock,
     with_numbers_quoted,
 )
+from skyledger.ingest.attempts import is_answer
 from skyledger.operators.columns import with_column_once
-from skyledger.providers import FEED_MEASURES, LAYOUTS, OBSERVATION, RAINFALL, RECENT_READINGS, BodyLayout
+from skyledger.providers import (
+    FEED_MEASURES,
+    FORECAST_ATTEMPTS,
+    LAYOUTS,
+    OBSERVATION,
+    RAINFALL,
+    RECENT_READINGS,
+    BodyLayout,
+)
+from skyledger.schemas import REQUEST
+
+# The opening of an array element that is a string, yet whose text begins as an object's does.
+_OBJECT_LOOKALIKE = r'([\[,]\s*")(?=\{|\\u007[bB])'
 
 
 def _struct_type(leaves: dict[str, str]) -> str:
@@ -36,24 +51,21 @@ def _struct_type(leaves: dict[str, str]) -> str:
     return f"struct<{', '.join(members)}>"
 
 
-def _document_type(layout: BodyLayout, number_type: str) -> str:
-    """The type of a body, pruned to the fields that the layout reads."""
-    leaves = dict.fromkeys(filter(None, (layout.time, layout.label)), "string")
+def _record_type(layout: BodyLayout, number_type: str, *extra: str) -> str:
+    """The type of a record, or of the object of parallel arrays, pruned to the fields that the layout reads."""
+    leaves = dict.fromkeys(filter(None, (layout.time, layout.label, *extra)), "string")
     leaves |= dict.fromkeys(layout.measures.values(), number_type)
-    if layout.parallel_arrays:
-        data_type = _struct_type({path: f"array<{leaf}>" for path, leaf in leaves.items()})
-    else:
-        data_type = f"array<{_struct_type(leaves)}>"
-    for step in filter(None, reversed(layout.records.split("."))):
+    return _struct_type({path: f"array<{leaf}>" if layout.parallel_arrays else leaf for path, leaf in leaves.items()})
+
+
+def _nested_type(path: str, data_type: str) -> str:
+    for step in filter(None, reversed(path.split("."))):
         data_type = f"array<{data_type}>" if step == "0" else f"struct<{step}: {data_type}>"
     return data_type
 
 
-def _content_sql(layout: BodyLayout, document: str) -> str:
+def _content_sql(layout: BodyLayout, records: str) -> str:
     """Field access distributes over arrays of structs, so both record shapes yield one array per field."""
-    records = document
-    for step in filter(None, layout.records.split(".")):
-        records = f"get({records}, 0)" if step == "0" else f"{records}.{step}"
 
     def values(path: str | None) -> str:
         return f"{records}.{path}" if path else "null"
@@ -62,28 +74,47 @@ def _content_sql(layout: BodyLayout, document: str) -> str:
     return f"struct({values(layout.time)} as times, array({series}) as series, {values(layout.label)} as labels)"
 
 
-def _clean_content_sql(layout: BodyLayout) -> str:
-    """Parse numbers straight to doubles. Gives null unless everything has the expected type."""
-    schema = f"document {_document_type(layout, 'double')}, complete boolean, damage string"
-    options = STRICT_JSON | {"columnNameOfCorruptRecord": "damage"}
-    option_list = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    return (
-        f"transform(array(from_json(envelope, '{schema}', map({option_list}))), parsed -> "
-        f"if(parsed.complete and parsed.damage is null, {_content_sql(layout, 'parsed.document')}, null))[0]"
-    )
+def _usual_content_sql(layout: BodyLayout) -> str:
+    """Parse a body in one go. Gives null unless it is well formed and everything has its usual type."""
+    number_type, seal = "string" if layout.quotes_numbers else "double", f'{{"{SEAL}":"{SEAL}"}}'
+    if layout.records:
+        record = _record_type(layout, number_type)
+        document = _nested_type(layout.records, record if layout.parallel_arrays else f"array<{record}>")
+        sealing = document.replace("<", f"<{SEAL}: string, ", 1), seal, SEAL
+    else:
+        sealing = f"array<{_record_type(layout, number_type, SEAL)}>", f"[{seal}]", f"0.{SEAL}"
+    return sealed_json_sql("body", *sealing, lambda body: _content_sql(layout, follow_sql(body, layout.records)))
+
+
+def _lenient_sql(text: str, path: str, data_type: str) -> str:
+    """What lies at a path of object keys in well-formed JSON; null where the shape is another."""
+    whole_type = _nested_type(path, data_type)
+    opening = "[" if whole_type.startswith("array") else "{"
+    return follow_sql(from_json_sql(f"if(startswith({text}, '{opening}'), {text}, null)", whole_type), path)
+
 
+def _any_content_sql(layout: BodyLayout) -> str:
+    """Parse any well-formed body, with numbers as text. Whatever has the wrong shape becomes null.
 
-def _text_content_sql(layout: BodyLayout) -> str:
-    """Parse any well-formed body, with numbers as text. Whatever has the wrong shape becomes null."""
-    document = f"try_variant_get(try_parse_json(body), '$', '{_document_type(layout, 'string')}')"
-    return f"transform(array({document}), parsed -> {_content_sql(layout, 'parsed')})[0]"
+    One misshapen element would make the parser give up a whole array, so elements are parsed one by one.
+    """
+    *to_arrays, path = layout.records.split(".0.")
+    text = "unusual"
+    for to_array in to_arrays:
+        text = f"get({_lenient_sql(text, to_array, 'array<string>')}, 0)"
+    if layout.parallel_arrays:
+        records = _lenient_sql(text, path, _record_type(layout, "string"))
+    else:
+        record = _lenient_sql("record", "", _record_type(layout, "string"))
+        records = f"transform({_lenient_sql(text, path, 'array<string>')}, record -> {record})"
+    return f"transform(array({records}), records -> {_content_sql(layout, 'records')})[0]"
 
 
-def _by_layout(sql_for: Callable[[BodyLayout], str]) -> Column:
+def _by_layout(sql_for: Callable[[BodyLayout], str], layouts: Iterable[BodyLayout] = LAYOUTS) -> Column:
     cases = (
         f"when feed = '{layout.feed}' and provider in ({', '.join(map(repr, layout.providers))}) "
         f"then {sql_for(layout)}"
-        for layout in LAYOUTS
+        for layout in layouts
     )
     return F.expr(f"case {' '.join(cases)} end")
 
@@ -96,20 +127,28 @@ def has_layout() -> Column:
 def decode_bodies(rows: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``content``, which is null for malformed JSON and unknown layouts.
 
-    Nearly all bodies are clean and take one typed parse. Only the rest pay for the parse that can tell
-    a quoted number from a bad one, which is several times slower.
+    Nearly all bodies look as their provider's usually do, and take one typed parse. Only the rest, marked
+    ``is_unusual``, pay for the parse that tolerates any shape, which is several times slower.
     """
     body = F.col("body")
     for layout in LAYOUTS:
         if layout.label:
             body = F.when(F.col("feed") == layout.feed, with_numbers_quoted(body, layout.label)).otherwise(body)
-    rows = rows.withColumn("body", body).withColumn("envelope", enveloped(F.col("body")))
-    rows = with_column_once(rows, "clean", _by_layout(_clean_content_sql))
-    needs_care = F.col("clean").isNull() & is_json(F.col("body"))
-    rows = with_column_once(rows, "texts", F.when(needs_care, _by_layout(_text_content_sql)))
+    numeric, quoted = (
+        _by_layout(_usual_content_sql, (layout for layout in LAYOUTS if layout.quotes_numbers == quotes))
+        for quotes in (False, True)
+    )
+    usual = F.struct(numeric.alias("numeric"), quoted.alias("quoted"))
+    rows = with_column_once(rows.withColumn("body", body), "usual", usual)
+    is_unusual = F.col("usual.numeric").isNull() & F.col("usual.quoted").isNull()
+    # Elements are read as text, where only a leading space tells such a string from an object.
+    unmistakable = F.regexp_replace(F.btrim("body", F.lit(" \t\r\n")), _OBJECT_LOOKALIKE, "$1 ")
+    rows = rows.withColumn("unusual", F.when(is_unusual & is_json("body"), unmistakable))
+    as_texts = F.when(F.col("unusual").isNotNull(), _by_layout(_any_content_sql)).otherwise(F.col("usual.quoted"))
+    rows = with_column_once(rows, "texts", as_texts)
     numbers = F.transform("texts.series", lambda texts: F.transform(texts, measure))
-    rows = with_column_once(rows, "content", F.coalesce("clean", F.col("texts").withField("series", numbers)))
-    return rows.drop("body", "envelope", "clean", "texts")
+    rows = with_column_once(rows, "content", F.coalesce("usual.numeric", F.col("texts").withField("series", numbers)))
+    return rows.withColumn("is_unusual", is_unusual).drop("body", "usual", "unusual", "texts")
 
 
 def _loaded_part() -> Column:
@@ -142,7 +181,7 @@ def _reason(is_known: Column) -> Column:
 
     return (
         F.when(~is_known, "unknown_feed")
-        .when(~F.col("answered"), "no_success")
+        .when(~is_answer(), "no_success")
         .when(F.col("content").isNull(), "malformed_json")
         .when(F.zeroifnull(records) == 0, "no_records")
         .when(in_any_series(lambda values: F.array_size(values) != records), "ragged_arrays")
@@ -151,18 +190,42 @@ def _reason(is_known: Column) -> Column:
     )
 
 
-def validate_requests(requests: DataFrame, is_listed: Column | bool = True) -> DataFrame:
-    """Decode settled requests and give each the first ``reason`` why it loads nothing, or null.
+def judge_attempts(responses: DataFrame, is_listed: Column | bool = True) -> DataFrame:
+    """Decode each answering attempt and give every attempt the first ``reason`` why it loads nothing, or null.
 
     ``content`` is cut to the records that get loaded, and only those are checked; ``moments`` holds their
-    times as written. Requests for which ``is_listed`` is false count as an unknown feed.
+    times as written. Attempts for which ``is_listed`` is false count as an unknown feed.
     """
-    rows = with_column_once(decode_bodies(requests), "content", _loaded_part())
+    rows = decode_bodies(responses.withColumn("body", F.when(is_answer(), F.col("body"))))
+    rows = with_column_once(rows, "content", _loaded_part())
     moments = F.when(F.col("feed") != RAINFALL, F.transform("content.times", wall_clock))
     rows = with_column_once(rows, "moments", moments)
     return with_column_once(rows, "reason", _reason(has_layout() & is_listed))
 
 
+def settle_requests(judged: DataFrame, *more: Column) -> DataFrame:
+    """One row per request, judged as its first answer was, or as any attempt if it had none, with its ``attempts``.
+
+    ``more`` are further aggregates over the request's rows.
+    """
+    precedence = F.when(is_answer(), F.col("attempt")).otherwise(FORECAST_ATTEMPTS + 1)
+    # The parts of the content are carried apart, so that those which nobody reads are not shuffled.
+    parts = judged.schema["content"].dataType.names
+    carried = (F.min_by(name, precedence).alias(name) for name in (*parts, "moments", "reason"))
+    return (
+        judged.select("*", "content.*")
+        .groupBy(*REQUEST)
+        .agg(*carried, F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"), *more)
+        .withColumn("content", F.struct(*parts))
+        .drop(*parts)
+    )
+
+
+def validate_requests(responses: DataFrame, is_listed: Column | bool = True) -> DataFrame:
+    """The settled requests of some responses, each with its ``content`` or the ``reason`` why it loads nothing."""
+    return settle_requests(judge_attempts(responses, is_listed))
+
+
 def accepted(validated: DataFrame, feed: str) -> DataFrame:
     """The validated requests of one feed that passed every check."""
     return validated.where((F.col("feed") == feed) & F.col("reason").isNull())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import array_sum
 from skyledger.functions.parsing import day_first_time, is_finite, utc_time
-from skyledger.ingest.attempts import is_answer, successful_responses
+from skyledger.ingest.attempts import is_answer
 from skyledger.ingest.bodies import accepted, decode_bodies, explode_records, series
 from skyledger.ingest.locations import route_stations
 from skyledger.operators.columns import with_column_once
@@ -44,12 +44,12 @@ def delivered_readings(responses: DataFrame) -> DataFrame:
 
 def reading_lists(responses: DataFrame) -> DataFrame:
     """The whole list of ``readings`` in each gauge answer that has any; unusable values are null."""
-    values = series(RAINFALL, "rainfall")
-    usable = F.transform(values, lambda value: F.when(is_finite(value), value))
+    usable = F.transform(series(RAINFALL, "rainfall"), lambda value: F.when(is_finite(value), value))
     return (
-        decode_bodies(successful_responses(responses.where(is_gauge_request())))
-        .where(F.array_size(values) > 0)
-        .select("run_ts", "city", *GAUGE, usable.alias("readings"))
+        decode_bodies(responses.where(is_gauge_request() & is_answer()))
+        .groupBy("run_ts", "city", *GAUGE)
+        .agg(F.min_by(usable, "attempt").alias("readings"))
+        .where(F.array_size("readings") > 0)
     )
 
 

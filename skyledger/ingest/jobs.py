@@ -36,7 +36,7 @@ def _responses(spark: SparkSession, data_dir: str, feed: str, *providers: str) -
 
 
 def _validated(spark: SparkSession, data_dir: str, feed: str, *providers: str) -> DataFrame:
-    return validate_requests(attempts.settle_requests(_responses(spark, data_dir, feed, *providers)))
+    return validate_requests(_responses(spark, data_dir, feed, *providers))
 
 
 def scan_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,7 +153,7 @@ def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest observation in each run with its rainfall, without storing it."""
     data = Dataset(spark, data_dir)
-    return observations.observation_rows(validate_requests(attempts.settle_requests(data.responses)), data.locations)
+    return observations.observation_rows(validate_requests(data.responses), data.locations)
 
 
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, table: Table) -> DataFrame:

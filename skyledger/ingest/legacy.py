@@ -70,8 +70,9 @@ def conform_lines(legacy_rows: DataFrame) -> DataFrame:
         .when(taken.isNotNull() & F.col("forecast_taken").isNull(), "bad_time")
         .when(reduce(or_, (~is_finite(F.col(name)) for name in _MEASURES)), "bad_value")
     )
-    fields = json_object(with_numbers_quoted(F.col("row_json"), "WindDirection"), "map<string, string>")
-    return with_column_once(legacy_rows, "fields", fields).withColumns(columns).withColumn("reason", reason)
+    lines = legacy_rows.withColumn("fields", with_numbers_quoted(F.col("row_json"), "WindDirection"))
+    lines = with_column_once(lines, "fields", json_object("fields", "map<string, string>"))
+    return lines.withColumns(columns).withColumn("reason", reason)
 
 
 def import_legacy_rows(warehouse: Warehouse, legacy_rows: DataFrame) -> None:

@@ -40,12 +40,12 @@ def city_coordinates(locations: DataFrame) -> DataFrame:
 
 def _entries(location_files: DataFrame) -> DataFrame:
     """One row per key of each well-formed file, repeated keys included, with its settings still as text."""
-    cities = json_object(F.col("file_json"), "map<string, string>")
+    cities = json_object("file_json", "map<string, string>")
     return location_files.select("file_id", "saved_at", F.posexplode(cities).alias("position", "city", "entry"))
 
 
 def _with_settings(entries: DataFrame) -> DataFrame:
-    parsed = with_column_once(entries, "settings", json_object(F.col("entry"), ddl(CITY_SETTINGS)))
+    parsed = with_column_once(entries, "settings", json_object("entry", ddl(CITY_SETTINGS)))
     return parsed.select("file_id", "saved_at", "city", "settings.*")
 
 

@@ -53,6 +53,8 @@ class BodyLayout:
     """Path of a field that is kept as text."""
     parallel_arrays: bool = False
     """Whether the records are one array per field rather than one object per time."""
+    quotes_numbers: bool = False
+    """Whether the provider usually sends its measures as strings."""
 
 
 # The field names of the providers' public APIs.
@@ -150,5 +152,5 @@ LAYOUTS = (
     ),
     BodyLayout(RAINFALL, (DEFRA,), records="items", time="dateTime", measures={"rainfall": "value"}),
     BodyLayout(RAINFALL, (NRW,), records="parameterReadings", time="time", measures={"rainfall": "value"}),
-    BodyLayout(RAINFALL, (SEPA,), records="", time="Timestamp", measures={"rainfall": "Value"}),
+    BodyLayout(RAINFALL, (SEPA,), records="", time="Timestamp", measures={"rainfall": "Value"}, quotes_numbers=True),
 )

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from skyledger import schemas
-from skyledger.ingest.attempts import settle_requests, successful_responses
-from skyledger.ingest.bodies import validate_requests
+from skyledger.ingest.attempts import successful_responses
+from skyledger.ingest.bodies import decode_bodies, validate_requests
 from skyledger.ingest.forecasts import daily_rows, harmonised_hourly_rows, hourly_rows
-from skyledger.ingest.gauges import delivered_readings, station_rain_stats
+from skyledger.ingest.gauges import delivered_readings, reading_lists, station_rain_stats
 from skyledger.ingest.loader import rejected_requests
 from skyledger.ingest.observations import latest_observations, observation_rows
 from tests.builders import (
@@ -31,7 +31,7 @@ ECMWF = "OpenMeteo-ECMWF"
 
 
 def validated(spark, *rows):
-    return validate_requests(settle_requests(responses(spark, *rows)))
+    return validate_requests(responses(spark, *rows))
 
 
 def hourly(spark, provider, body):
@@ -159,6 +159,18 @@ VERDICTS = {
     "empty body": ("malformed_json", [response("hourly", ECMWF, "")]),
     "cut off": ("malformed_json", [response("hourly", ECMWF, '{"hourly": {"time": ["2024-07-01T12:00"]}')]),
     "trailing text": ("malformed_json", [response("observation", "MetOffice", "[{}] and more")]),
+    "further member": ("malformed_json", [response("rainfall", "DEFRA", '{"items":[{"value":1}]},"x":1')]),
+    "further element": ("malformed_json", [response("observation", "MetOffice", "[{}],[{}]")]),
+    "closed too often": ("malformed_json", [response("observation", "MetOffice", '[{}],[{}]],"x":[[{}]')]),
+    "bare NaN": ("malformed_json", [response("observation", "MetOffice", '[{"other": NaN}]')]),
+    "repeated key": (None, [response("rainfall", "DEFRA", '{"m":1,"m":2,"items":[{"value":"1"}]}')]),
+    "repeated record key": (None, [response("rainfall", "SEPA", '[{"Value":"1","Q":1,"Q":2}]')]),
+    "repeated key, odd record": (None, [response("observation", "MetOffice", '\n [7,{"Q":1,"Q":2}]')]),
+    "list in a string": ("no_records", [response("rainfall", "DEFRA", {"items": '[{"value":1}]'})]),
+    "record in a string": ("bad_value", [response("rainfall", "DEFRA", {"items": ['{"value":1}']})]),
+    "short date": ("bad_time", [response("hourly", ECMWF, {"hourly": {"time": ["2024-1-2 3"]}})]),
+    "short time": ("bad_time", [response("hourly", ECMWF, {"hourly": {"time": ["2024-10-26T2:0:0"]}})]),
+    "many zones": ("bad_time", [response("hourly", ECMWF, {"hourly": {"time": ["ZZ2024-10-26T22:00ZZ"]}})]),
     "json null": ("no_records", [response("hourly", ECMWF, "null")]),
     "no features": ("no_records", [response("daily", "MetOffice", {"features": []})]),
     "object for array": ("no_records", [response("hourly", "AccuWeather", {"DateTime": NOON})]),
@@ -242,3 +254,17 @@ def test_a_bad_reading_spoils_only_itself(spark):
 def test_a_very_long_body_is_read_to_its_end(spark):
     stats = station_rain_stats(validated(spark, gauge_response("1", [0] * 50_000 + [1, 2, 3, "6"])))
     assert_rows(stats.select("readings", "avg_rainfall"), [(4, 3.0)])
+
+
+def test_reading_lists_keep_every_position_of_each_networks_first_answer(spark):
+    welsh = response("rainfall", "NRW", {"parameterReadings": [{"value": -2}, {}, {"value": "3"}]}, station_id="w")
+    scottish = response("rainfall", "SEPA", [{"Value": v} for v in ("0.25", "1,5", "NaN", 4)], station_id="s")
+    others = gauge_response("e", [9, 0, "n/a", 1, 0.5]), gauge_response("e", [7], attempt=2), gauge_response("none", [])
+    lists = reading_lists(responses(spark, welsh, welsh, scottish, *others)).select("provider", "readings")
+    expected = [("DEFRA", [9.0, 0.0, None, 1.0, 0.5]), ("NRW", [-2.0, None, 3.0]), ("SEPA", [0.25, None, None, 4.0])]
+    assert_rows(lists, expected)
+
+
+def test_quoted_numbers_take_the_slow_parse_only_where_they_are_unusual(spark):
+    landed = responses(spark, response("rainfall", "SEPA", [{"Value": "1"}]), gauge_response("1", ["1"]))
+    assert_rows(decode_bodies(landed).select("provider", "is_unusual"), [("SEPA", False), ("DEFRA", True)])

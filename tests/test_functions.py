@@ -61,8 +61,10 @@ def test_plain_decimal(spark):
 def test_is_json_is_strict(spark):
     # Deliberately damaged JSON, made up for this test.
     damaged = ["", " ", None, "{oops", '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": NaN}', "[1,]", "<html>"]
+    damaged += ['{},"x":1', "1,2", '1],"x":[2', '1,"x"]}']
     valid = ["{}", " [1] ", "null", "3", '{"a": 1, "a": 2}']
-    assert_maps(spark, parsing.is_json, dict.fromkeys(damaged, False) | dict.fromkeys(valid, True))
+    expected = dict.fromkeys(damaged, False) | dict.fromkeys(valid, True)
+    assert_maps(spark, lambda _: parsing.is_json("value"), expected)
 
 
 def test_rounding_times_to_the_hour(spark):

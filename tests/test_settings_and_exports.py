@@ -20,6 +20,7 @@ def test_settings_are_read_as_written_and_the_last_entry_of_a_key_wins_whole(spa
          "Tŷ": {"rainfall_stations": [], "remark": 1},
          "Alder": {"latitude": "51.50", "rainfall_stations": ["007", null, "007", "E1_"]}}"""
     unusable = [None, "", "{}", '[{"Birch": {}}]', '{"Birch": {}, "Cedar": {"latitude": "']
+    unusable.append('{"A":{"country":"Wales"}},"B":{"country":"England"}')
     cities = parse_location_files(files(spark, *((n, at(0), text) for n, text in enumerate([document, *unusable]))))
     expected = [
         ("Alder", "51.50", ["007", None, "007", "E1_"], None),
@@ -58,6 +59,8 @@ def test_old_rows_are_fitted_to_their_tables_once_and_bad_lines_set_aside(spark,
         ("observations", '{"Date": "2024-02-30"}'),
         ("hourly_forecast", '{"Time": "25:00:00"}'),
         ("daily_forecast", '{"WindSpeed": "gusty"}'),
+        ("observations", '{"Date":"2024-10-03"},"city":"A"'),
+        ("observations", '{"Date": "2024-1-2 3"}'),
     ]
     export = frame(spark, schemas.LEGACY_ROWS, ((number, *line) for number, line in enumerate(lines)))
     for _ in range(2):
@@ -69,5 +72,5 @@ def test_old_rows_are_fitted_to_their_tables_once_and_bad_lines_set_aside(spark,
     assert_rows(hourly.select("model", "wind_direction"), [("A", 90.0)])
     assert_rows(daily.select("model", "forecast_taken", "min_temperature"), [("B", at(2), 3.0)])
     assert warehouse.read(IMPORTED_LINES).count() == 3
-    reasons = ["unknown_table", "not_a_json_object", "bad_date", "bad_time", "bad_value"]
+    reasons = ["unknown_table", "not_a_json_object", "bad_date", "bad_time", "bad_value", "not_a_json_object", "bad_date"]
     assert_rows(warehouse.read(REJECTED_LINES).select("line_id", "reason"), enumerate(reasons, start=3))
