@@ -1,12 +1,9 @@
 """What providers really send: which fields, and how often something new."""
 
-import json
-from collections import defaultdict
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.parsing import is_json
 from skyledger.ingest.attempts import first_answer, is_answer, is_forecast
 from skyledger.monitoring.providers import RUN_BLOCK
 from skyledger.operators.joins import join_lookup
@@ -14,62 +11,60 @@ from skyledger.operators.sequences import streaks
 from skyledger.schemas import REQUEST
 from skyledger.sources.scratch import materialise
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_KEY = rf'"{_CHARACTERS}"\s*:'
+_SCALARS = {'""': "string", "0": "number", "true": "boolean", "false": "boolean", "null": "null"}
+
+
+def _shape(body: Column) -> Column:
+    """Well-formed JSON with its strings emptied, its numbers set to 0, and runs of equal scalars cut to one."""
+    emptied = F.regexp_replace(body, rf'({_KEY})|("){_CHARACTERS}(")|\s++', "$1$2$3")
+    # Each match takes all that comes before a number, so that the digits within keys are passed over.
+    zeroed = F.regexp_replace(emptied, rf'\G((?:"{_CHARACTERS}"|[^-"\d]++)*+)[-\d][-+.\deE]*+', r"$1\0")
+    return F.regexp_replace(zeroed, rf'({_KEY})|({"|".join(_SCALARS)})(?:,\2(?=[,\]]))*+', "$1$2")
+
+
+def _scalar_fields(shape: Column) -> Column:
+    """The distinct ``<type> <path>`` of a shape's scalars, found by one walk over its tokens, at any depth."""
+    types = F.create_map(*(F.lit(item) for pair in _SCALARS.items() for item in pair))
+
+    def step(walk: Column, token: Column) -> Column:
+        path, outer, fields = walk["path"], walk["outer"], walk["fields"]
+        container, entered = F.get(outer, 0), walk.withField("outer", F.array_prepend(outer, path))
+        left = walk.withField("outer", F.slice(outer, 2, F.size(outer)))
+        name = F.get(F.json_object_keys(F.concat(F.lit("{"), token, F.lit("0}"))), 0)
+        field = F.concat_ws(" ", types[token], path)
+        return (
+            F.when(token == "{", entered)
+            .when(token == "[", entered.withField("path", F.concat(path, F.lit("[]"))))
+            .when(token.isin("}", "]"), left.withField("path", container))
+            .when(token.endswith(":"), walk.withField("path", F.concat_ws(".", container, name)))
+            .when(F.array_contains(fields, field), walk)
+            .otherwise(walk.withField("fields", F.array_append(fields, field)))
+        )
 
-def scalar_fields(body: str | None) -> list[str] | None:
-    """The distinct ``<type> <path>`` of a body's scalars; None unless it is a JSON object or array."""
-    try:
-        document = json.loads(body or "", object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(document, tuple | list):
-        return None
-    fields, pending = set(), [("$", [document])]
-    # All values at one path are handled together, so a long array costs little more than a short one.
-    while pending:
-        path, values = pending.pop()
-        kinds = set(map(type, values))
-        fields.update(f"{_JSON_TYPES[kind]} {path}" for kind in kinds - {tuple, list})
-        if list in kinds:
-            pending.append((f"{path}[]", [item for value in values if type(value) is list for item in value]))
-        if tuple in kinds:
-            members = defaultdict(list)
-            for name, member in (pair for value in values if type(value) is tuple for pair in value):
-                members[name].append(member)
-            pending.extend((f"{path}.{name}", found) for name, found in members.items())
-    return sorted({field.encode(errors="replace").decode() for field in fields})
+    tokens = F.regexp_extract_all(shape, F.lit("|".join([_KEY, r"[\[\]{}]", *_SCALARS])), 0)
+    state = "struct<path: string, outer: array<string>, fields: array<string>>"
+    return F.aggregate(tokens, F.struct(F.lit("$"), F.array(), F.array()).cast(state), step, lambda walk: walk["fields"])
 
 
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Every field path and JSON type seen under status 200, with the share of bodies that have it.
 
-    A renamed, added or retyped field shows as a row with a small share or a late ``first_run``. Paths of
-    unknown depth are beyond Spark's JSON functions, so each body is reduced to its list of fields in
-    Python where it is read. Only those lists are shuffled, and equal lists are counted before they are
-    taken apart.
+    A renamed, added or retyped field shows as a row with a small share or a late ``first_run``. Each body is
+    reduced to its shape where it is read. Equal shapes are counted, and only the distinct ones are walked.
     """
-
-    @F.arrow_udf("array<string>")
-    def fields_of(bodies: pa.Array) -> pa.Array:
-        return pa.array([scalar_fields(body.as_py()) for body in bodies], pa.list_(pa.string()))
-
     source = ["feed", "provider"]
     seen = [F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")]
-    # Marked so, the function is not copied into the filter on its result and run twice.
-    fields = fields_of.asNondeterministic()("body").alias("fields")
     shapes = materialise(
-        responses.where(F.col("status") == 200)
-        .select(*REQUEST, "attempt", fields)
-        .where(F.col("fields").isNotNull())
+        responses.where((F.col("status") == 200) & F.col("body").rlike(r"^\s*[\[{]") & is_json("body"))
+        .select(*REQUEST, "attempt", _shape(F.col("body")).alias("shape"))
         .distinct()
         .withColumns({"first_run": F.col("run_ts"), "last_run": F.col("run_ts")})
-        .groupBy(*source, "fields")
+        .groupBy(*source, "shape")
         .agg(F.count("*").alias("bodies"), *seen)
+        .withColumn("fields", _scalar_fields(F.col("shape")))
+        .drop("shape")
     )
     totals = shapes.groupBy(*source).agg(F.sum("bodies").alias("all_bodies"))
     per_field = (

@@ -2,10 +2,8 @@
 
 from datetime import timedelta
 
-import pytest
-
 from skyledger.monitoring.gauges import gauge_order_audit, gauge_peer_check
-from skyledger.monitoring.payloads import scalar_fields, unchanged_polls
+from skyledger.monitoring.payloads import field_inventory, unchanged_polls
 from skyledger.monitoring.providers import provider_outages, run_time_audit
 from skyledger.monitoring.quality import forecast_freshness
 from skyledger.schemas import HOURLY_FORECAST
@@ -32,17 +30,22 @@ def test_a_poll_without_a_body_does_not_interrupt_a_streak(spark):
     assert_rows(unchanged_polls(polls), [("Alder", "daily", "MetOffice", 5, 2, 2, 3)])
 
 
-def test_scalar_fields_name_every_path_and_type():
-    body = '{"a": [{"b": 1}, {"b": "1", "c": null}, [true]], "empty": {}, "twice": 1, "twice": "x"}'
-    expected = ["number $.a[].b", "string $.a[].b", "null $.a[].c", "boolean $.a[][]"]
-    assert scalar_fields(body) == sorted([*expected, "number $.twice", "string $.twice"])
-    assert scalar_fields("[]") == []
-
-
-# Deliberately damaged bodies, made up for this test.
-@pytest.mark.parametrize("body", [None, "", "7", '"text"', "[NaN]", "{} {}", '{"cut": '])
-def test_other_bodies_have_no_fields(body):
-    assert scalar_fields(body) is None
+def test_the_inventory_names_every_path_and_type_of_the_well_formed_containers(spark):
+    mixed = '{"a": [{"b": -1e3}, {"b": "1", "c": null}, [true, 2, 2, "x"], 5], "empty": {}, "twice": 1, "twice": "x"}'
+    awkward = r'{"10m \"[0,0]\":" : "\\", "say": "\"k\": {7", "":"", "\u00e9": ' + "[" * 40 + "false" + "]" * 40 + "}"
+    # Deliberately damaged or bare bodies, made up for this test.
+    ignored = [None, "", "7", '"text"', "[NaN]", "{} {}", '{"cut": ', '{"a":1},"b":2']
+    bodies = [mixed, awkward, "[]", ' {"twice": 0.5}', *ignored]
+    polls = [response("daily", "MetOffice", body, run_ts=at(hour)) for hour, body in enumerate(bodies)]
+    fields = {
+        "number": ["$.a[].b", "$.a[][]", "$.a[]"],
+        "string": ["$.a[].b", "$.a[][]", "$.twice", '$.10m "[0,0]":', "$.say", "$."],
+        "boolean": ["$.a[][]", "$.é" + "[]" * 40],
+        "null": ["$.a[].c"],
+    }
+    expected = [(kind, path, 1, 0.25) for kind, paths in fields.items() for path in paths]
+    inventory = field_inventory(responses(spark, *polls, polls[0])).select("json_type", "field_path", "bodies", "share")
+    assert_rows(inventory, [*expected, ("number", "$.twice", 2, 0.5)])
 
 
 def test_a_list_that_comes_newest_first_is_stale_once_it_is_long(spark):

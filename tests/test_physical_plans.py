@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.catalogue import ready_made_jobs
+from skyledger.functions.parsing import SEAL
+from skyledger.ingest.loader import unseen_requests
 from skyledger.operators.joins import broadcast_if_small, join_lookup
 from skyledger.providers import LAYOUTS
+from skyledger.sources.dataset import Dataset
 
 
 def physical_plan(rows):
@@ -21,18 +24,21 @@ def plan_of(spark, data_dir, configure):
     return lambda job: physical_plan(ready_made_jobs()[job](spark, data_dir))
 
 
-def test_bodies_are_shuffled_once_and_parsed_once(plan_of):
+def test_bodies_are_parsed_once_and_their_records_shuffled_once(plan_of):
     plan = plan_of("hourly_forecast")
     assert plan.count("Exchange ") == 1 and "EqualTo(feed,hourly)" in plan and "Python" not in plan
-    assert plan.count("from_json(StructField(document") <= len(LAYOUTS)
+    assert plan.count(f"from_json(StructField({SEAL}") <= len(LAYOUTS) + 1
 
 
-def test_field_lists_are_computed_once_and_before_any_shuffle(spark, data_dir, monkeypatch):
-    plans = []
-    monkeypatch.setattr("skyledger.monitoring.payloads.materialise", lambda rows: plans.append(rows) or rows)
-    ready_made_jobs()["payload_field_drift"](spark, data_dir)
-    _, below = physical_plan(plans[0]).split("ArrowEvalPython")
-    assert "Exchange" not in below
+def test_no_body_is_sorted_or_shuffled_by_a_load(spark, data_dir, warehouse, capsys):
+    unseen_requests(warehouse, Dataset(spark, data_dir).responses).explain("formatted")
+    steps = re.findall(r"^\(\d+\) (?:Sort|Exchange|\w*Aggregate)\b.*\n(Input .*)", capsys.readouterr().out, re.MULTILINE)
+    assert steps and not any("body#" in columns for columns in steps)
+
+
+def test_fields_are_listed_without_python(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("skyledger.monitoring.payloads.materialise", lambda rows: rows)
+    assert "Python" not in physical_plan(ready_made_jobs()["payload_field_drift"](spark, data_dir))
 
 
 @pytest.mark.parametrize("job", ["provider_reliability", "provider_outages", "request_coverage", "run_time_audit"])
