@@ -35,10 +35,10 @@ def reconciled_readings(responses: DataFrame) -> DataFrame:
     return _reconcile(_as_archive_rows(responses))
 
 
-def merge_gauge_readings(warehouse: Warehouse, responses: DataFrame) -> set[str]:
-    """Merge the readings of further runs into the archive, and return the days touched.
+def merge_gauge_readings(warehouse: Warehouse, responses: DataFrame, archive: Table = GAUGE_ARCHIVE) -> set[str]:
+    """Merge the readings of further runs into the archive, and return the partitions touched.
 
     Runs may come in any order, and merging one again changes nothing.
     """
     with warehouse.transaction():
-        return warehouse.merge(GAUGE_ARCHIVE, _as_archive_rows(responses), _reconcile)
+        return warehouse.merge(archive, _as_archive_rows(responses), _reconcile)

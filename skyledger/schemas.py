@@ -24,12 +24,14 @@ class Table:
     columns: Columns
     day: str = "null"
     """SQL expression for the date or time by whose day the rows are partitioned."""
+    part: str | None = None
+    """SQL expression that divides each day further, so that a change has to rewrite less."""
     lineage: tuple[str, ...] = ()
     """Columns that tell where a row came from, as opposed to what it says."""
     serial: bool = False
     """Whether ``id`` is a key that the warehouse generates for inserted rows."""
     gather_days: bool = False
-    """Shuffle rows by day before writing. It spares a small table that spans many days a spray of tiny files."""
+    """Shuffle rows by partition before writing. It spares a table that spans many a spray of tiny files."""
 
     @property
     def content(self) -> Columns:
@@ -80,6 +82,14 @@ LOCATION_FILES = {"file_id": "bigint", "saved_at": "timestamp_ntz", "file_json":
 
 LEGACY_ROWS = {"line_id": "bigint", "target_table": "string", "row_json": "string"}
 
+GAUGE_READINGS = {
+    "id": "bigint",
+    "provider": "string",
+    "station_id": "string",
+    "reading_time": "timestamp_ntz",
+    "rainfall": "double",
+}
+
 HOURLY_MEASURES = ("temperature", "wind_speed", "wind_direction", "rain_probability", "rain_volume")
 DAILY_MEASURES = ("min_temperature", "max_temperature", *HOURLY_MEASURES[1:])
 
@@ -114,8 +124,10 @@ DAILY_FORECAST = Table(
     | doubles(*DAILY_MEASURES)
     | {"run_ts": "timestamp_ntz", "record_no": "int"},
     day="forecast_taken",
+    part="valid_date",
     lineage=("run_ts", "record_no"),
     serial=True,
+    gather_days=True,
 )
 
 WEATHER_TABLES = (OBSERVATIONS, HOURLY_FORECAST, DAILY_FORECAST)

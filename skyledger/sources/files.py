@@ -22,8 +22,11 @@ class Folder:
         """The sorted names in a subfolder, without Spark's hidden markers; none if it does not exist."""
         if not self.exists(name):
             return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._resolve(name)))
-        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
+        # Joined in the JVM, since fetching the entries one by one takes seconds for a large folder.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._resolve(name)))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        found = (path.rpartition("/")[2] for path in listing.split(f",{self.uri}/"))
+        return sorted(entry for entry in found if entry and not entry.startswith(("_", ".")))
 
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""

@@ -41,6 +41,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_fresh_name(purpose)}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like ``scratch_path``, but whatever is put there is removed when the block ends."""
+    folder, name = Folder(spark, shared_folder(spark)), _fresh_name(purpose)
+    try:
+        yield f"{folder.path}/{name}"
+    finally:
+        folder.remove(name)
+
+
 class Scratch:
     """The intermediate tables of one piece of work. Those still there when its ``with`` block ends are removed."""
 

@@ -9,9 +9,11 @@ tables at once. One writer at a time is assumed; a second one fails when it trie
 import dataclasses
 import json
 import logging
+import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from threading import RLock
 from uuid import uuid4
 
@@ -25,7 +27,7 @@ UNDATED = "__HIVE_DEFAULT_PARTITION__"
 """Spark's name for the partition of rows without a day. It sorts after every date."""
 
 Days = Collection[str] | None
-"""Partitions, as ISO dates or ``UNDATED``. None stands for all of them."""
+"""Partitions: ISO dates, ``UNDATED``, or single parts of days as ``<date>.<part>``. None stands for all of them."""
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -36,8 +38,14 @@ def _day(table: Table) -> Column:
     return F.expr(table.day).cast("date")
 
 
+def _partition(table: Table) -> Column:
+    if not table.part:
+        return _day(table)
+    return F.concat(_day(table).cast("string"), F.expr(f"coalesce('.' || cast({table.part} as string), '')"))
+
+
 def days_of(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions of the table that these rows fall into."""
+    """The days of the table that these rows fall into."""
     days = rows.select(_day(table).alias("day")).distinct().select(F.col("day").cast("string"))
     return {day or UNDATED for (day,) in days.collect()}
 
@@ -50,32 +58,46 @@ def conform(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _day_of(folder: str) -> str:
+def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _day_of(folder: str) -> str:
+    return _partition_of(folder).partition(".")[0]
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
 class Warehouse:
     """The tables under one folder. Changes are made inside ``with warehouse.transaction():``.
 
     A DataFrame from ``read`` shows the table as it was then, for as long as its files exist. Folders that this
-    object wrote are deleted once a commit supersedes them. Pass ``keep_superseded`` if others may be reading.
+    object wrote are deleted once a commit has superseded them for ``keep_superseded``. If others may be reading,
+    make that longer than their longest query.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep_superseded: bool = False):
+    def __init__(self, spark: SparkSession, path: str, keep_superseded: timedelta = timedelta()):
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
         self._keep_superseded = keep_superseded
         self._written_here: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
+        self._version = 0
         self._lock = RLock()
         self._in_transaction = False
         self.refresh()
 
     def refresh(self) -> None:
         """Move to the latest commit, forgetting any uncommitted change."""
-        commits = self._root.entries("commits")
+        if not self._root.exists(_commit_file(self._version)):
+            self._version = max((int(name.removesuffix(".json")) for name in self._root.entries("commits")), default=0)
+        while self._root.exists(_commit_file(self._version + 1)):
+            self._version += 1
         empty = {"version": 0, "folders": {}, "highest_id": {}}
-        self._state = json.loads(self._root.read_text(f"commits/{commits[-1]}")) if commits else empty
+        self._state = json.loads(self._root.read_text(_commit_file(self._version))) if self._version else empty
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -88,7 +110,7 @@ class Warehouse:
                 yield
                 return
             self.refresh()
-            before = json.dumps(self._state)
+            before, used_before = json.dumps(self._state), self._folders_in_use()
             self._in_transaction = True
             try:
                 yield
@@ -99,26 +121,32 @@ class Warehouse:
                 raise
             finally:
                 self._in_transaction = False
-            if not self._keep_superseded:
-                self._remove_own_leftovers()
+            if foreign := used_before - self._folders_in_use() - self._written_here:
+                _LOG.info("%d more folders of earlier processes are obsolete in %s", len(foreign), self.path)
+            self._remove_own_leftovers()
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written, even without rows."""
         return table.name in self._state["folders"]
 
     def days(self, table: Table) -> set[str]:
-        """The partitions that hold rows."""
+        """The days that hold rows."""
         return {_day_of(folder) for folder in self._folders(table)}
 
+    def partitions(self, table: Table, parts: Collection[str]) -> set[str]:
+        """The partitions that can hold rows of the given parts: those parts of every day, and undivided days."""
+        known = map(_partition_of, self._folders(table))
+        return {partition for partition in known if partition.partition(".")[2] in ("", *parts)}
+
     def read(self, table: Table, days: Days = None) -> DataFrame:
         """The rows of a table, or of some of its days. An absent table has none."""
         return self._scan(table, self._folders(table, days))
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
-        """Add rows, creating the table if it is absent. Returns the days that received rows."""
+        """Add rows, creating the table if it is absent. Returns the partitions that received rows."""
         added = self._write(table, rows)
         self._swap(table, [], added)
-        return {_day_of(folder) for folder in added}
+        return {_partition_of(folder) for folder in added}
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows under new ids, above every id that the table has ever held.
@@ -165,22 +193,24 @@ class Warehouse:
             self._swap(table, folders, self._write(table, change(self._scan(table, folders)), may_add_ids=False))
 
     def merge(self, table: Table, rows: DataFrame, combine: Transform) -> set[str]:
-        """Upsert rows, and return the days touched. No other day is read.
+        """Upsert rows, and return the partitions touched. No other is read.
 
         ``combine`` reduces rows of the table's shape to one per key, and must give the same result
-        when it is applied to parts first. All rows of a key must share a day.
+        when it is applied to parts first. All rows of a key must share a partition.
         """
-        earlier = self.days(table)
+        earlier = set(map(_partition_of, self._folders(table)))
         touched = self.append(table, combine(conform(table, rows)))
         if shared := touched & earlier:
             self.replace(table, combine(self.read(table, shared)), shared)
         return touched
 
-    def consolidate(self, table: Table, days: Days = None, max_folders: int = 1) -> None:
-        """Rewrite each of the days that appends have spread over more than ``max_folders`` as one folder."""
-        folders = Counter(map(_day_of, self._folders(table, days)))
-        if scattered := {day for day, count in folders.items() if count > max_folders}:
-            self.replace(dataclasses.replace(table, gather_days=True), self.read(table, scattered), scattered)
+    def consolidate(
+        self, table: Table, days: Days = None, max_folders: int = 1, combine: Transform = lambda rows: rows
+    ) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders`` as one folder."""
+        folders = Counter(map(_partition_of, self._folders(table, days)))
+        if scattered := {partition for partition, count in folders.items() if count > max_folders}:
+            self.replace(dataclasses.replace(table, gather_days=True), combine(self.read(table, scattered)), scattered)
 
     def obsolete_paths(self) -> list[str]:
         """The folders that no table uses any more, and the commits before the latest.
@@ -197,7 +227,7 @@ class Warehouse:
 
     def _folders(self, table: Table, days: Days = None) -> list[str]:
         folders = self._state["folders"].get(table.name, [])
-        return [folder for folder in folders if days is None or _day_of(folder) in days]
+        return [name for name in folders if days is None or _day_of(name) in days or _partition_of(name) in days]
 
     def _folders_in_use(self) -> set[str]:
         days = {folder for folders in self._state["folders"].values() for folder in folders}
@@ -210,7 +240,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, may_add_ids: bool = True) -> list[str]:
         name = f"{table.name}/{uuid4().hex}"
-        rows = conform(table, rows).withColumn("day", _day(table))
+        rows = conform(table, rows).withColumn("day", _partition(table))
         if table.gather_days:
             rows = rows.hint("rebalance", "day")
         rows.write.partitionBy("day").parquet(f"{self.path}/{name}")
@@ -230,11 +260,13 @@ class Warehouse:
         self._state["version"] += 1
         draft = f"commits/_{uuid4().hex}"
         self._root.write_text(draft, json.dumps(self._state, indent=1))
-        self._root.rename(draft, f"commits/{self._state['version']:012d}.json")
+        self._root.rename(draft, _commit_file(self._state["version"]))
         _LOG.info("Committed version %d of %s", self._state["version"], self.path)
 
     def _remove_own_leftovers(self) -> None:
-        in_use = self._folders_in_use()
-        for folder in sorted(self._written_here - in_use):
-            self._root.remove(folder)
-        self._written_here &= in_use
+        now = time.monotonic()
+        for folder in sorted(self._written_here - self._folders_in_use()):
+            if now - self._superseded_at.setdefault(folder, now) >= self._keep_superseded.total_seconds():
+                self._root.remove(folder)
+                self._written_here.remove(folder)
+                del self._superseded_at[folder]

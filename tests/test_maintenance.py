@@ -59,6 +59,14 @@ def test_the_nightly_overwrite_gives_all_of_yesterday_one_total(spark, warehouse
     assert_rows(volumes, [(1, total), (2, total), (3, 0.5), (4, 0.5)])
 
 
+def test_the_nightly_overwrite_replaces_only_yesterdays_files(spark, warehouse):
+    store(warehouse, DAILY_FORECAST, *(forecast(24 * day, taken) for day in (-1, 0, 1) for taken in (-30, -3)))
+    before = set(Path(warehouse.path).rglob("*.parquet"))
+    overwrite_daily_rain(warehouse, stored(spark, HOURLY_FORECAST, forecast(5, 0, rain_volume=1.0)), at(25))
+    replaced = sorted(path.parent.name for path in before if not path.exists())
+    assert len(before) == 6 and replaced == ["day=2024-06-29.2024-07-01", "day=2024-06-30.2024-07-01"]
+
+
 def test_filling_uses_each_hours_newest_value_and_spares_supplied_volumes(spark, warehouse):
     volumes = [(5, 1, 2.0), (5, 1, 4.0), (5, 0, 100.0), (5, 2, None), (6, 0, 1.0), (30, 0, 9.0)]
     hourly = stored(spark, HOURLY_FORECAST, *(forecast(*when, rain_volume=mm) for *when, mm in volumes))

@@ -1,5 +1,6 @@
 """Table storage: atomic commits, ids, selective rewrites and clean-up."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from skyledger.operators.components import connected_components
 from skyledger.schemas import OBSERVATIONS, Table
 from skyledger.sources.scratch import materialise, shared_folder, staged
 from skyledger.sources.warehouse import UNDATED, Warehouse
@@ -129,11 +131,22 @@ def test_only_its_own_superseded_folders_are_deleted(spark, warehouse):
     assert warehouse.obsolete_paths() == [*old_commits, foreign]
 
 
-def test_superseded_folders_can_be_kept_for_readers(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), keep_superseded=True)
+def test_superseded_folders_are_kept_for_readers_until_their_time_is_up(spark, tmp_path, monkeypatch):
+    clock = SimpleNamespace(monotonic=lambda: 0)
+    monkeypatch.setattr("skyledger.sources.warehouse.time", clock)
+    warehouse = Warehouse(spark, str(tmp_path), keep_superseded=timedelta(hours=1))
     earlier = warehouse.publish(COUNTS, counts(spark, ("old", at(0), 1)))
     warehouse.publish(COUNTS, counts(spark, ("new", at(0), 2)))
     assert_rows(earlier.select("name"), [("old",)])
+    clock.monotonic = lambda: 3_600
+    warehouse.publish(COUNTS, counts(spark, ("newest", at(0), 3)))
+    assert_rows(spark.read.parquet(*map(str, data_files(warehouse))).select("name"), [("new",), ("newest",)])
+
+
+def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    connected_components(spark.range(9).selectExpr("id", "id + 1"), chunk_size=1)
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
 
 
 def test_intermediate_tables_live_in_the_configured_shared_folder(spark):
