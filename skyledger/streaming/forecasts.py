@@ -2,8 +2,8 @@
 
 Here a late row can replace an earlier one and so withdraw a result, which Spark's append-only stream
 joins cannot express. Instead each batch is appended to a narrow log filed by the day forecast, and the
-results of the cities and days that it touched are derived again from that log. If it touched too many to
-broadcast, their days are derived whole.
+results of the cities and days that it touched are derived again from that log. Rows that a later one has
+replaced are dropped from each batch, and from the log whenever it is consolidated.
 """
 
 from collections.abc import Callable
@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators.joins import is_small
+from skyledger.operators.ranking import keep_highest
 from skyledger.operators.series import without_nulls
 from skyledger.reports.vintages import change_alerts
 from skyledger.schemas import Table, doubles
 from skyledger.sources.scratch import staged
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.sink import commit_each_batch
+from skyledger.streaming.sink import APPENDS_PER_DAY, commit_each_batch
 from skyledger.verification.pairs import forecast_pairs, temperature_pairs
 
 _CITY_DAY = ["city", "valid_date"]
@@ -46,19 +46,20 @@ CHANGE_ALERTS = Table(
 def _derive_per_city_day(
     stream: DataFrame, warehouse: Warehouse, log: Table, result: Table, derive: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
+    key = [name for name in log.columns if name in (*_TARGET, *_VINTAGE, "valid_time")]
+
+    def latest(entries: DataFrame) -> DataFrame:
+        return keep_highest(entries, key, "id")
+
     def update(batch: DataFrame) -> None:
-        days = warehouse.append(log, batch)
-        logged, previous = warehouse.read(log, days), warehouse.read(result, days)
+        days = warehouse.append(log, latest(batch))
+        warehouse.consolidate(log, days, APPENDS_PER_DAY, latest)
         with staged(batch.select(*_CITY_DAY).distinct()) as touched:
-            if is_small(touched):
-                fresh = derive(logged.join(F.broadcast(touched), _CITY_DAY, "left_semi"))
-                rows = fresh.unionByName(previous.join(F.broadcast(touched), _CITY_DAY, "left_anti"))
-            else:
-                rows = derive(logged)
-            warehouse.replace(result, rows, days)
-
-    entries = without_nulls(stream, *_CITY_DAY).select(*log.columns)
-    return commit_each_batch(entries, warehouse, result.name, update, log)
+            fresh = derive(warehouse.read(log, days).join(touched, _CITY_DAY, "left_semi"))
+            standing = warehouse.read(result, days).join(touched, _CITY_DAY, "left_anti")
+            warehouse.replace(result, fresh.unionByName(standing), days)
+
+    return commit_each_batch(without_nulls(stream, *_CITY_DAY).select(*log.columns), warehouse, result.name, update)
 
 
 def _daily_scores(log: DataFrame) -> DataFrame:

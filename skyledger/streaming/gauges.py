@@ -1,5 +1,7 @@
 """Live hourly totals and silence alarms for rain gauges."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,10 +18,14 @@ SILENT_AFTER = 3 * HOUR
 
 _GAUGE = dict.fromkeys(GAUGE, "string")
 
+LIVE_READINGS = replace(GAUGE_ARCHIVE, name="live_gauge_readings", part=f"hour({GAUGE_ARCHIVE.day})", gather_days=True)
+"""The gauge archive filed by the hour, since a stream changes it far more often than a nightly merge."""
 HOURLY_TOTALS = Table(
     "gauge_hourly_totals",
     _GAUGE | {"hour_end": "timestamp_ntz", "readings": "bigint", "rainfall": "double"},
     day="hour_end - interval 1 microsecond",
+    part="hour(hour_end - interval 1 microsecond)",
+    gather_days=True,
 )
 GAUGE_ACTIVITY = Table(
     "gauge_activity", _GAUGE | {"last_polled": "timestamp_ntz", "last_reading": "timestamp_ntz", "silent": "boolean"}
@@ -35,12 +41,12 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
 def hourly_totals_writer(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``HOURLY_TOTALS`` true although lists overlap and later runs correct earlier readings.
 
-    Each batch is merged into the gauge archive, and the days that it touched are summed again.
+    Each batch is merged into ``LIVE_READINGS``, and only the hours that it touched are summed again.
     """
 
     def update_totals(batch: DataFrame) -> None:
-        days = merge_gauge_readings(warehouse, batch)
-        warehouse.replace(HOURLY_TOTALS, hourly_totals(warehouse.read(GAUGE_ARCHIVE, days)), days)
+        hours = merge_gauge_readings(warehouse, batch, LIVE_READINGS)
+        warehouse.replace(HOURLY_TOTALS, hourly_totals(warehouse.read(LIVE_READINGS, hours)), hours)
 
     return commit_each_batch(responses.where(is_gauge_request()), warehouse, HOURLY_TOTALS.name, update_totals)
 

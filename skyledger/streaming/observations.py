@@ -1,16 +1,17 @@
 """A live board of current conditions, and spells of rain as they unfold."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clock import DAY, HOUR
-from skyledger.operators.ranking import keep_highest
 from skyledger.operators.sequences import merge_periods
 from skyledger.operators.series import with_moment
 from skyledger.schemas import Table, doubles
+from skyledger.session import run_together
 from skyledger.sources.scratch import staged
 from skyledger.sources.warehouse import Warehouse, days_of
 from skyledger.streaming.sink import commit_each_batch
@@ -24,6 +25,9 @@ CURRENT_CONDITIONS = Table(
     "current_conditions",
     {"city": "string", "id": "bigint", "observed_at": "timestamp_ntz"} | _CONDITIONS | {"rows_seen": "bigint"},
 )
+COUNTED_OBSERVATIONS = Table(
+    "counted_observations", {"id": "bigint", "observed_at": "timestamp_ntz"}, day="observed_at", gather_days=True
+)
 RAIN_SPELLS = Table(
     "rain_spells",
     {"city": "string", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz"}
@@ -34,20 +38,28 @@ RAIN_SPELLS = Table(
 WET_MOMENTS = Table("wet_moments", {"city": "string", "valid_at": "timestamp_ntz"}, day="valid_at", gather_days=True)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("observed_at", "id", *_CONDITIONS)).alias("newest")
+    return rows.groupBy("city").agg(newest, F.sum("rows_seen").alias("rows_seen")).select("*", "newest.*")
+
+
 def current_conditions_writer(observations: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each city's newest observation in ``CURRENT_CONDITIONS``. A late row never displaces it."""
-    newest = F.max(F.struct(F.col("valid_at").alias("observed_at"), "id", *_CONDITIONS))
-    board = (
-        with_moment(observations)
-        .groupBy("city")
-        .agg(newest.alias("newest"), F.count("*").alias("rows_seen"))
-        .select("city", "newest.*", "rows_seen")
-    )
-
-    def upsert(changed: DataFrame) -> None:
-        warehouse.merge(CURRENT_CONDITIONS, changed, lambda rows: keep_highest(rows, ["city"], "rows_seen"))
-
-    return commit_each_batch(board, warehouse, CURRENT_CONDITIONS.name, upsert)
+    """Keep each city's newest observation in ``CURRENT_CONDITIONS``. A late row never displaces it.
+
+    All state is in the warehouse, so any later stream may carry on with the board. A row counts once, by its id.
+    """
+
+    def upsert(batch: DataFrame) -> None:
+        counted = warehouse.read(COUNTED_OBSERVATIONS, days_of(COUNTED_OBSERVATIONS, batch))
+        new = batch.join(counted, "id", "left_anti").dropDuplicates(["id"])
+        updates = (
+            partial(warehouse.append, COUNTED_OBSERVATIONS, new),
+            partial(warehouse.merge, CURRENT_CONDITIONS, new.withColumn("rows_seen", F.lit(1)), _newest),
+        )
+        run_together(warehouse.spark, updates)
+
+    placed = with_moment(observations).withColumnRenamed("valid_at", "observed_at")
+    return commit_each_batch(placed, warehouse, CURRENT_CONDITIONS.name, upsert, COUNTED_OBSERVATIONS)
 
 
 def _joined_spells(spells: DataFrame) -> DataFrame:

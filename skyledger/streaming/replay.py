@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.session import run_together
 from skyledger.sources.files import Folder
 from skyledger.sources.landing import stream_landed
-from skyledger.sources.scratch import scratch_path
+from skyledger.sources.scratch import scratch_folder
 from skyledger.streaming.sink import drain
 
 
@@ -33,12 +33,12 @@ def replay(
     keeps its landing folders and progress to itself, so a live job's progress is not disturbed.
     """
     spark = sources[0][0].sparkSession
-    scratch = scratch_path(spark, "replay")
-    folders = [Folder(spark, f"{scratch}/source-{number}") for number in range(len(sources))]
-    preparations = (partial(_prepare, folder, *source, deliveries) for folder, source in zip(folders, sources))
-    writer = job(*run_together(spark, preparations)).option("checkpointLocation", f"{scratch}/progress")
-    for number in range(1, deliveries + 1):
-        for folder in folders:
-            if folder.exists(f"waiting/delivery={number}"):
-                folder.rename(f"waiting/delivery={number}", f"landed/{number}")
-        drain(writer)
+    with scratch_folder(spark, "replay") as scratch:
+        folders = [Folder(spark, f"{scratch}/source-{number}") for number in range(len(sources))]
+        preparations = (partial(_prepare, folder, *source, deliveries) for folder, source in zip(folders, sources))
+        writer = job(*run_together(spark, preparations)).option("checkpointLocation", f"{scratch}/progress")
+        for number in range(1, deliveries + 1):
+            for folder in folders:
+                if folder.exists(f"waiting/delivery={number}"):
+                    folder.rename(f"waiting/delivery={number}", f"landed/{number}")
+            drain(writer)

@@ -1,7 +1,7 @@
 """How every streaming job writes: one warehouse commit per micro-batch.
 
 Files may land hours late and none may be dropped, so there are no watermarks, and Spark's state store
-could never forget anything. It is therefore used only for state of one row per city or gauge. State that
+could never forget anything. It is therefore used only for state of one row per gauge. State that
 grows with time lives in day-partitioned tables, of which a batch reads only the days that it touches.
 
 Each job's update gives the same tables when it is applied twice. That makes the jobs exactly-once: Spark
@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.schemas import Table
 from skyledger.sources.warehouse import Warehouse
 
-_APPENDS_PER_DAY = 24
+APPENDS_PER_DAY = 24
+"""How many folders a day of a log may gather before they are merged."""
 
 
 def commit_each_batch(
@@ -32,7 +33,7 @@ def commit_each_batch(
         with warehouse.transaction():
             update(batch)
             for log in logs:
-                warehouse.consolidate(log, max_folders=_APPENDS_PER_DAY)
+                warehouse.consolidate(log, max_folders=APPENDS_PER_DAY)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{warehouse.path}/progress/{name}")
