@@ -19,13 +19,13 @@ def day_profiles(observations: DataFrame) -> DataFrame:
     )
 
 
-def analog_days(observations: DataFrame, count: int = 5) -> DataFrame:
+def analog_days(observations: DataFrame, count: int = 5, reach: float = 0.5) -> DataFrame:
     """For each complete day, the earlier complete days nearest to it in Euclidean ``distance``.
 
-    The search is approximate: about 97 percent of the analogs are among the truly nearest.
+    The search is approximate unless ``reach`` is 1; see ``nearest_earlier``.
     """
     vectors = day_profiles(observations).select("city", F.unix_date("valid_date"), "temperatures")
-    return nearest_earlier(vectors.toDF("label", "day", "vector"), count).select(
+    return nearest_earlier(vectors.toDF("label", "day", "vector"), count, reach).select(
         F.col("label").alias("city"),
         F.date_from_unix_date("day").alias("valid_date"),
         F.col("rank").alias("analog_rank"),

@@ -1,31 +1,28 @@
 """Per city and model, a line from forecast to observed temperature that outliers cannot bend.
 
-The line minimises the Huber loss, by iteratively reweighted least squares. A group of ordinary size is
-solved within one task. Larger ones are never gathered: all of them take the same steps together, each
-step one aggregation.
+The line minimises the Huber loss, by iteratively reweighted least squares. Each group is solved within one task.
+Pairs are unique per moment and vintage, so a group is bounded by the calendar, however often its city was polled.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.series import without_nulls
-from skyledger.sources.scratch import materialise
 
 HUBER_DEGREES = 1.5
 """Residuals cost their square up to this size, and only in proportion beyond it."""
 
 _GROUP = ["city", "model"]
 _LINES = "city string, model string, pairs bigint, loss double, intercept double, slope double"
-_TOLERANCE = 1e-10
-_MAX_STEPS = 10_000
+_TOLERANCE = 1e-11
+_MAX_STEPS = 100_000
 
 
 def huber_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     """The least mean Huber loss of predicting y from x, and the intercept and slope that reach it."""
     weights, residuals = np.ones(len(x)), np.full(len(x), np.inf)
+    tolerance = _TOLERANCE * max(np.abs(y).max(), 1.0)
     for _ in range(_MAX_STEPS):
         mean_x, mean_y = weights @ x / weights.sum(), weights @ y / weights.sum()
         leverage = weights * (x - mean_x)
@@ -33,65 +30,26 @@ def huber_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
         intercept = mean_y - slope * mean_x
         previous, residuals = residuals, y - intercept - slope * x
         weights = HUBER_DEGREES / np.maximum(np.abs(residuals), HUBER_DEGREES)
-        if np.abs(residuals - previous).max() < _TOLERANCE:
-            break
-    size = np.abs(residuals)
-    capped = np.minimum(size, HUBER_DEGREES)
-    return (capped * (size - capped / 2)).mean(), intercept, slope
+        if np.abs(residuals - previous).max() < tolerance:
+            capped = np.minimum(np.abs(residuals), HUBER_DEGREES)
+            return (capped * (np.abs(residuals) - capped / 2)).mean(), intercept, slope
+    raise ArithmeticError(f"The robust line did not converge in {_MAX_STEPS} steps.")
 
 
-def _fit_within_tasks(points: DataFrame, groups: DataFrame) -> DataFrame:
-    def fit(group: pa.Table) -> pa.Table:
-        loss, intercept, slope = huber_line(group["x"].to_numpy(), group["y"].to_numpy())
-        line = {"pairs": [len(group)], "loss": [loss], "intercept": [intercept], "slope": [slope]}
-        return pa.table({name: group[name][:1] for name in _GROUP} | line)
-
-    return points.join(groups, _GROUP, "left_semi").groupBy(*_GROUP).applyInArrow(fit, _LINES)
-
-
-def _fit_across_tasks(points: DataFrame, groups: DataFrame) -> DataFrame:
-    x, y = F.col("x"), F.col("y")
-    size = F.abs(y - F.col("intercept") - F.col("slope") * x)
-    capped = F.least(size, F.lit(HUBER_DEGREES))
-    weight = HUBER_DEGREES / F.greatest(size, F.lit(HUBER_DEGREES))
-    mean_x, mean_y, mean_xx, mean_xy = (F.sum(weight * value) / F.sum(weight) for value in (x, y, x * x, x * y))
-    slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x)
-    intercept = mean_y - slope * mean_x
-    moved = F.abs(intercept - F.first("intercept")) + F.abs(slope - F.first("slope"))
-    lines = groups.select(*_GROUP, F.lit(0.0).alias("intercept"), F.lit(1.0).alias("slope"))
-    for _ in range(_MAX_STEPS):
-        lines = materialise(
-            points.join(broadcast_if_small(lines), _GROUP)
-            .groupBy(*_GROUP)
-            .agg(
-                F.count("*").alias("pairs"),
-                F.avg(capped * (size - capped / 2)).alias("loss"),
-                intercept.alias("intercept"),
-                slope.alias("slope"),
-                moved.alias("moved"),
-            )
-        )
-        # Sums over many tasks carry more noise than sums in one, so this path stops a little sooner.
-        if lines.where(F.col("moved") >= 100 * _TOLERANCE).isEmpty():
-            break
-    return lines.drop("moved")
-
-
-def robust_lines(pairs: DataFrame, min_pairs: int = 30, task_limit: int = 200_000) -> DataFrame:
+def robust_lines(pairs: DataFrame, min_pairs: int = 30) -> DataFrame:
     """``intercept``, ``slope`` and mean ``loss`` per city and model, from ``forecast_pairs``.
 
     Impossible temperatures stay in, since resisting them is the point. A group needs ``min_pairs`` pairs
-    and two different forecasts. No task is given more than ``task_limit`` pairs of one group.
+    and two different forecasts.
     """
+
+    def fit(group: pa.Table) -> pa.Table:
+        x, y = group["x"].to_numpy(), group["y"].to_numpy()
+        lines = [huber_line(x, y)] if len(x) >= min_pairs and x.min() < x.max() else []
+        numbers = dict(zip(("loss", "intercept", "slope"), np.reshape(lines, (-1, 3)).T))
+        keys = {name: group[name][: len(lines)] for name in _GROUP}
+        return pa.table(keys | {"pairs": np.full(len(lines), len(x))} | numbers)
+
     points = without_nulls(pairs, "forecast_temperature", "observed_temperature")
-    points = materialise(points.select(*_GROUP, "forecast_temperature", "observed_temperature").toDF(*_GROUP, "x", "y"))
-    groups = materialise(
-        points.groupBy(*_GROUP)
-        .agg(F.count("*").alias("pairs"), (F.min("x") < F.max("x")).alias("varies"))
-        .where((F.col("pairs") >= min_pairs) & F.col("varies"))
-    )
-    large = groups.where(F.col("pairs") > task_limit)
-    if large.isEmpty():
-        return _fit_within_tasks(points, groups)
-    ordinary = points.join(broadcast_if_small(large), _GROUP, "left_anti")
-    return _fit_within_tasks(ordinary, groups).unionByName(_fit_across_tasks(points, large))
+    points = points.select(*_GROUP, "forecast_temperature", "observed_temperature").toDF(*_GROUP, "x", "y")
+    return points.groupBy(*_GROUP).applyInArrow(fit, _LINES)

@@ -1,13 +1,12 @@
 """Approximate nearest neighbours among dated vectors, looking only at earlier days.
 
-Vectors are filed into cells around k-means centres, and each is compared only with the contents of its
-nearest cells. How deep to look is not guessed: a small sample is first searched exhaustively, and the
-depth is chosen at which that sample reaches the wanted recall.
+Vectors are filed into cells around k-means centres that are fitted on all of them. Each is first compared with the
+contents of its own cell, which bounds how far away its matches can be. It then visits the other cells whose borders
+are near enough, given that bound, to hide better ones.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.operators.ranking import top_rows
-from skyledger.sources.scratch import materialise
+from skyledger.sources.scratch import Scratch
 
-_MAX_CELLS = 8192
-_TRAINING_ROWS_PER_CELL = 64
-_SAMPLE_SIZE = 400
 _MAX_MATRIX_SIZE = 2_000_000
 _MATCHES = pa.schema(
     {
@@ -30,7 +26,6 @@ _MATCHES = pa.schema(
         "day": pa.int32(),
         "match_label": pa.string(),
         "match_day": pa.int32(),
-        "cell": pa.int32(),
         "distance": pa.float64(),
     }
 )
@@ -60,41 +55,14 @@ def _closest(queries: pa.Table, candidates: pa.Table, count: int) -> Iterator[pa
         row, place = np.nonzero(other_days[best] < days[part, None])
         query, match = row + part.start, best[row, place]
         columns = queries.select(["label", "day"]).take(query).columns
-        columns += candidates.select(["label", "day", "cell"]).take(match).columns
+        columns += candidates.select(["label", "day"]).take(match).columns
         columns.append(np.linalg.norm(vectors[query] - others[match], axis=1))
         yield from pa.table(columns, schema=_MATCHES).to_batches()
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """The centres, and how many candidates each cell holds before each day: cells times days numbers."""
-
-    centres: np.ndarray
-    days: np.ndarray
-    held_before: np.ndarray
-
-    @classmethod
-    def count(cls, centres: np.ndarray, candidates: DataFrame) -> "_Cells":
-        sizes = candidates.groupBy("day", "cell").count().toArrow()
-        days, day_index = np.unique(sizes["day"].to_numpy(), return_inverse=True)
-        held = np.zeros((len(days) + 1, len(centres)))
-        held[day_index + 1, sizes["cell"].to_numpy()] = sizes["count"].to_numpy()
-        return cls(centres, days, held.cumsum(axis=0))
-
-    def depths(self, vectors: pa.Array, days: pa.Array) -> Iterator[np.ndarray]:
-        """Per query and cell, how many earlier candidates lie in nearer cells; infinite if it has none."""
-        day_index = np.searchsorted(self.days, days.to_numpy())
-        for part, scores in _remoteness(_matrix(vectors), self.centres):
-            held, order = self.held_before[day_index[part]], scores.argsort(axis=1)
-            np.put_along_axis(scores, order, np.take_along_axis(held, order, axis=1).cumsum(axis=1), axis=1)
-            yield from np.where(held > 0, scores - held, np.inf)
-
-
 def _fit_centres(vectors: DataFrame, total: int) -> np.ndarray:
-    cells = min(max(2, round(math.sqrt(total) / 2)), _MAX_CELLS)
-    training = vectors.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / total), seed=0)
-    kmeans = KMeans(k=cells, maxIter=5, initMode="random", seed=0)
-    return np.array(kmeans.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
+    kmeans = KMeans(k=max(2, round(math.sqrt(total) / 2)), maxIter=5, initMode="random", seed=0)
+    return np.array(kmeans.fit(vectors.select(array_to_vector("vector").alias("features"))).clusterCenters())
 
 
 def _nearest_cell(centres: np.ndarray) -> Column:
@@ -106,34 +74,29 @@ def _nearest_cell(centres: np.ndarray) -> Column:
     return nearest_cell("vector")
 
 
-def _cells_within(cells: _Cells, depth: float) -> Column:
+def _further_cells(centres: np.ndarray, first_days: np.ndarray, reach: float) -> Column:
+    """The other cells that hold an earlier day, and whose border is within ``reach`` times a row's ``bound``."""
+
     @F.arrow_udf("array<int>")
-    def cells_within(vectors: pa.Array, days: pa.Array) -> pa.Array:
-        chosen = [np.flatnonzero(depths <= depth).astype(np.int32) for depths in cells.depths(vectors, days)]
-        return pa.array(chosen, pa.list_(pa.int32()))
+    def further_cells(vectors: pa.Array, days: pa.Array, cells: pa.Array, bounds: pa.Array) -> pa.Array:
+        chosen, limits = [], reach * bounds.fill_null(np.inf).to_numpy()
+        for part, scores in _remoteness(_matrix(vectors), centres):
+            own, rows = cells.to_numpy()[part], np.arange(len(scores))
+            _, from_own = next(_remoteness(centres[own], centres))
+            gaps = np.sqrt(np.maximum(2 * (from_own - from_own[rows, own, None]), np.finfo(float).eps))
+            borders = (scores - scores[rows, own, None]) / gaps
+            visit = (borders <= limits[part, None]) & (first_days < days.to_numpy()[part, None])
+            visit[rows, own] = False
+            chosen += map(np.flatnonzero, visit)
+        return pa.array(chosen, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
 
-    return cells_within("vector", "day")
+    return further_cells("vector", "day", "cell", "bound")
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
     return top_rows(matches, ["label", "day"], ["distance", "match_day", "match_label"], count)
 
 
-def _calibrate_depth(vectors: DataFrame, candidates: DataFrame, cells: _Cells, count: int, recall: float) -> float:
-    """How many candidates a query must pass, cell by cell, to meet ``recall`` of its true matches."""
-    sample = vectors.orderBy(F.xxhash64("label", "day")).limit(_SAMPLE_SIZE).toArrow()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _closest(sample, pa.table(batch), count)
-
-    keys = zip(sample["label"].to_pylist(), sample["day"].to_pylist())
-    depths = dict(zip(keys, cells.depths(sample["vector"], sample["day"])))
-    truth = _best(candidates.mapInArrow(scan, _MATCH_ROWS), count).collect()
-    needed = [depths[match.label, match.day][match.cell] for match in truth]
-    return max(count, np.quantile(needed, recall, method="higher")) if needed else cells.held_before.sum()
-
-
 def _tiled(rows: DataFrame, grid: DataFrame, own: str, other: str) -> GroupedData:
     """Deal each cell's rows over its ``own`` axis of the grid, and copy them along the ``other``."""
     return (
@@ -153,7 +116,7 @@ def _search(queries: DataFrame, candidates: DataFrame, count: int, tile_size: in
     def match_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_closest(left, right, count), _MATCHES)
 
-    # One row per cell, so at most _MAX_CELLS rows.
+    # One row per cell: half the square root of the number of vectors.
     grid = F.broadcast(parts(queries, "query_part").join(parts(candidates, "candidate_part"), "cell"))
     return (
         _tiled(queries, grid, "query_part", "candidate_part")
@@ -162,22 +125,29 @@ def _search(queries: DataFrame, candidates: DataFrame, count: int, tile_size: in
     )
 
 
-def nearest_earlier(vectors: DataFrame, count: int, recall: float = 0.97, tile_size: int = 20_000) -> DataFrame:
+def nearest_earlier(vectors: DataFrame, count: int, reach: float = 0.5, tile_size: int = 20_000) -> DataFrame:
     """For rows of ``label``, ``day`` (a number) and ``vector``, the closest rows of earlier days.
 
     Returns ``label``, ``day``, ``rank``, ``match_label``, ``match_day`` and the true Euclidean ``distance``.
-    Every row gets ``count`` matches, or all that exist; about ``recall`` of them are the truly nearest.
+    Every row gets ``count`` matches, or all that exist. A cell is visited if its border is nearer than ``reach``
+    times the farthest match in the row's own cell. With 1 the result is exact. Half of that misses little, since a
+    match seldom lies straight across a border.
     """
-    vectors = materialise(vectors.select("label", "day", "vector"))
-    total = vectors.count()
-    if not total:
-        return _best(vectors.sparkSession.createDataFrame([], _MATCH_ROWS), count).drop("cell")
-    centres = _fit_centres(vectors, total)
-    # Of identical vectors the earliest few serve every query, however many there are.
-    candidates = top_rows(vectors, ["vector"], ["day", "label"], count).drop("rank")
-    candidates = materialise(candidates.withColumn("cell", _nearest_cell(centres)))
-    cells = _Cells.count(centres, candidates)
-    depth = _calibrate_depth(vectors, candidates, cells, count, recall)
-    routed = materialise(vectors.withColumn("cell", _cells_within(cells, depth)))
-    queries = routed.withColumn("cell", F.explode("cell"))
-    return _best(_search(queries, candidates, count, tile_size), count).drop("cell")
+    with Scratch(vectors.sparkSession) as scratch:
+        vectors = scratch.table(vectors.select("label", "day", "vector"))
+        if not (total := vectors.count()):
+            return _best(vectors.sparkSession.createDataFrame([], _MATCH_ROWS), count)
+        centres = _fit_centres(vectors, total)
+        filed = scratch.table(vectors.withColumn("cell", _nearest_cell(centres)))
+        # Of identical vectors the earliest few serve every query, however many there are.
+        candidates = scratch.table(top_rows(filed, ["vector"], ["day", "label"], count).drop("rank"))
+        nearby = scratch.table(_best(_search(filed, candidates, count, tile_size), count))
+
+        first_days = np.full(len(centres), np.inf)
+        for cell, day in candidates.groupBy("cell").agg(F.min("day")).collect():
+            first_days[cell] = day
+        bounds = nearby.where(F.col("rank") == count).select("label", "day", F.col("distance").alias("bound"))
+        bounded = filed.join(bounds, ["label", "day"], "left")
+        routed = scratch.table(bounded.withColumn("cell", _further_cells(centres, first_days, reach)))
+        further = _search(routed.withColumn("cell", F.explode("cell")), candidates, count, tile_size)
+        return scratch.keep(scratch.table(_best(nearby.drop("rank").unionByName(further), count)))

@@ -41,10 +41,10 @@ def bradley_terry(wins: np.ndarray) -> np.ndarray:
         step = np.linalg.solve((np.diag(curvature.sum(axis=1)) - curvature)[1:, 1:], surprise[1:])
         largest = np.abs(step).max()
         rating[1:] += step / max(1.0, largest)
-        if largest < 1e-12:
-            break
-    strengths = np.exp(rating - rating.max())
-    return strengths / strengths.sum()
+        if largest < 1e-10:
+            strengths = np.exp(rating - rating.max())
+            return strengths / strengths.sum()
+    raise ArithmeticError("The strengths did not converge.")
 
 
 def _rate_city(records: pa.Table) -> pa.Table:

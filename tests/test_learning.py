@@ -13,7 +13,7 @@ from skyledger.learning import jobs, temperature
 from skyledger.learning.calibration import pool_adjacent_violators
 from skyledger.learning.climates import CLIMATE_CENTRES, FEATURES, cluster_climates
 from skyledger.learning.nowcast import RAIN_NOWCAST, fit_nowcast, predict_rain, rain_situations
-from skyledger.learning.robust_fit import HUBER_DEGREES, robust_lines
+from skyledger.learning.robust_fit import HUBER_DEGREES, huber_line, robust_lines
 from skyledger.schemas import OBSERVATIONS, doubles
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
@@ -132,19 +132,25 @@ def test_robust_lines_reach_the_least_loss(spark, data_dir):
     assert not groups
 
 
-def test_a_group_too_large_for_one_task_gets_as_good_a_line(spark):
+def test_sensor_faults_do_not_bend_the_line(spark):
     rng = np.random.default_rng(6)
     xs = {"large": rng.uniform(0, 20, 400), "small": rng.uniform(0, 20, 40)}
     xs |= {"too few": np.arange(29.0), "constant": np.ones(50)}
     ys = {name: np.where(rng.random(len(x)) < 0.05, -99, rng.normal(2 + 0.9 * x, 0.5)) for name, x in xs.items()}
     rows = ((name, "Any", None, None, x, y) for name in xs for x, y in zip(xs[name], ys[name]))
-    lines = robust_lines(frame(spark, PAIRS, rows), task_limit=100).collect()
+    lines = robust_lines(frame(spark, PAIRS, rows)).collect()
     assert {line.city for line in lines} == {"large", "small"}
     for line in lines:
         assert_least_huber_loss(line, xs[line.city], ys[line.city])
         assert line.slope == pytest.approx(0.9, abs=0.1)
 
 
+def test_a_line_that_has_not_converged_is_an_error(monkeypatch):
+    monkeypatch.setattr("skyledger.learning.robust_fit._MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        huber_line(np.arange(5.0), np.array([0, 1, 2, 3, -99.0]))
+
+
 def test_model_strengths_explain_each_models_wins(spark, data_dir):
     duels = run_sql("model_duels", data_dir).df()
     ratings = model_strength_ranking(spark, data_dir).toPandas()

@@ -124,13 +124,14 @@ def test_nearest_neighbours_are_exact(spark, places):
     assert_rows(nearest_neighbours(rows, "name", 5), expected)
 
 
-def test_nearest_earlier_vectors_reach_the_recall_although_a_third_are_identical(spark):
+@pytest.mark.parametrize(("reach", "recall"), [(0.5, 0.93), (1.0, 1.0)])
+def test_nearest_earlier_vectors_reach_the_recall_although_a_third_are_identical(spark, reach, recall):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 8)) * np.arange(1, 9)
     vectors[1000:] = vectors[1000]
     days = np.concatenate([[0, 0, 1, 2], rng.integers(3, 12, len(vectors) - 4)])
     rows = frame(spark, VECTORS, zip(map(str, range(len(days))), days.tolist(), vectors.tolist()))
-    found = nearest_earlier(rows, 5, tile_size=60).toPandas().sort_values("rank")
+    found = nearest_earlier(rows, 5, reach, tile_size=60).toPandas().sort_values("rank")
     assert set(found.label.astype(int)) == set(np.flatnonzero(days > 0))
     good = 0
     for label, matches in found.groupby("label"):
@@ -140,7 +141,7 @@ def test_nearest_earlier_vectors_reach_the_recall_although_a_third_are_identical
         assert matches.distance.is_monotonic_increasing and (matches.match_day < matches.day).all()
         assert np.allclose(matches.distance, distances[matches.match_label.astype(int)])
         good += (matches.distance <= nearest[-1] + 1e-9).sum()
-    assert good / len(found) >= 0.93
+    assert good / len(found) >= recall
 
 
 @pytest.mark.parametrize("rows", [[], [("a", 1, [0.0])], [(name, 1, [0.0, 3.0]) for name in "abcd"]], ids=len)
