@@ -4,16 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalogue import ready_made_jobs
 from skyledger.collection.hourly import catch_up
-from skyledger.ingest.locations import latest_settings
+from skyledger.ingest.locations import CITIES, latest_settings
 from skyledger.session import build_session
-from skyledger.sources.landing import read_landed, read_settings_files, stream_landed
-from skyledger.sources.scratch import materialise
+from skyledger.sources.landing import intact_files, read_landed, read_settings_files, stream_landed
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.collection import collection_writer
 from skyledger.streaming.sink import drain
@@ -30,11 +29,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _cities(spark: SparkSession, path: str) -> DataFrame:
-    cities = materialise(latest_settings(read_settings_files(spark, path)))
+def _store_cities(warehouse: Warehouse, path: str) -> DataFrame:
+    """The settings in force. They are kept beside the weather tables, where reports look for them."""
+    cities = latest_settings(read_settings_files(warehouse.spark, path))
     if cities.isEmpty():
         raise SystemExit(f"No city settings could be read from {path}.")
-    return cities
+    return warehouse.publish(CITIES, cities)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -59,10 +59,11 @@ def _run(args: argparse.Namespace) -> None:
 def _collect(args: argparse.Namespace) -> None:
     """Run the hourly job over the files that have landed since it last ran."""
     spark = _session()
+    warehouse = Warehouse(spark, args.warehouse, timedelta(hours=args.grace_hours if args.every else 0))
     writer = collection_writer(
         stream_landed(spark, args.landing, files_per_batch=args.files_per_batch),
-        Warehouse(spark, args.warehouse, keep_superseded=bool(args.every)),
-        _cities(spark, args.settings),
+        warehouse,
+        _store_cities(warehouse, args.settings),
         clock=lambda: args.as_of or datetime.now(UTC).replace(tzinfo=None),
         overwrite_rain=not args.keep_daily_rain,
     )
@@ -74,11 +75,12 @@ def _collect(args: argparse.Namespace) -> None:
 
 def _catch_up(args: argparse.Namespace) -> None:
     """Load a backlog as if each run had been processed on time."""
-    spark = _session()
-    responses, cities = read_landed(spark, args.landing), _cities(spark, args.settings)
+    warehouse = Warehouse(_session(), args.warehouse)
+    responses, cities = read_landed(warehouse.spark, args.landing), _store_cities(warehouse, args.settings)
     if args.since:
         responses = responses.where(responses["run_date"] >= args.since)
-    catch_up(Warehouse(spark, args.warehouse), responses, cities, overwrite_rain=not args.keep_daily_rain)
+    with intact_files(warehouse, responses) as intact:
+        catch_up(warehouse, intact, cities, overwrite_rain=not args.keep_daily_rain)
 
 
 def _obsolete(args: argparse.Namespace) -> None:
@@ -100,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list command")
-    run.add_argument("data_dir", help="folder with one Parquet table per input")
+    run.add_argument("data_dir", help="folder with one Parquet table per input, or a warehouse")
     run.add_argument("--save", help="new folder for the whole result; without it the first rows are shown")
     run.add_argument("--out-dir", help="where the job keeps its tables")
     run.add_argument("--as-of", type=_utc, help="the time to run as of, in ISO 8601")
@@ -116,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--keep-daily-rain", action="store_true", help="skip the overwrite in hour 01")
     collect.add_argument("--as-of", type=_utc, help="the time to run as of; by default, now")
     collect.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+    collect.add_argument("--grace-hours", type=float, default=6, help="with --every, how long replaced files stay")
     collect.add_argument("--files-per-batch", type=int, help="commit after at most this many files")
     backlog.add_argument("--since", type=date.fromisoformat, help="first run date to read; by default, all")
 

@@ -1,7 +1,7 @@
-"""A dataset: a folder with one ``<name>.parquet`` file or directory per input table."""
+"""A dataset: a folder with one ``<name>.parquet`` file or directory per input table, or a warehouse."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +14,22 @@ from skyledger.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables under their declared schemas. Nothing is ever written to its folder."""
+    """Reads the input tables under their declared schemas. Nothing is ever written to its folder.
+
+    If the folder is a warehouse, its tables are read, all as of one commit. So any report can be run on what the
+    hourly job has written. Tables that the warehouse lacks may lie beside it as Parquet.
+    """
 
     spark: SparkSession
     path: str
 
+    @cached_property
+    def _committed(self) -> Warehouse:
+        return Warehouse(self.spark, self.path)
+
     def _read(self, name: str, columns: Columns) -> DataFrame:
+        if self._committed.exists(table := Table(name, columns)):
+            return self._committed.read(table)
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.path}/{name}.parquet")
 
     @property
@@ -47,6 +57,11 @@ class Dataset:
         """Rows exported as JSON from an older store."""
         return self._read("legacy_rows", schemas.LEGACY_ROWS)
 
+    @property
+    def gauge_readings(self) -> DataFrame:
+        """The gauges' own history, one row per delivered reading."""
+        return self._read("gauge_readings", schemas.GAUGE_READINGS)
+
     @property
     def observations(self) -> DataFrame:
         """The stored observations."""

@@ -1,14 +1,26 @@
 """Landing folders: where collectors drop files, and where batch and streaming jobs pick them up."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROSECOND, slot_start
-from skyledger.schemas import RESPONSES, Columns, ddl
+from skyledger.operators.columns import with_column_once
+from skyledger.schemas import RESPONSES, Columns, Table, ddl
+from skyledger.sources.scratch import staged
+from skyledger.sources.warehouse import Warehouse
+
+DAMAGED_FILES = Table("damaged_files", {"landing_file": "string", "damaged_lines": "bigint"})
+"""The landing files that were set aside. An intact copy loads if it is delivered under a new name."""
 
 # Spark's JSON default keeps only milliseconds, which would merge distinct runs.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
+_LOG = logging.getLogger(__name__)
+
 
 def land_responses(responses: DataFrame, path: str, for_streams: bool = False) -> None:
     """Add responses to a landing folder as JSON lines, in one subfolder per run date.
@@ -22,10 +34,40 @@ def land_responses(responses: DataFrame, path: str, for_streams: bool = False) -
     dated.write.mode("append").partitionBy("run_date").options(**_OPTIONS).json(path)
 
 
+def _parsed(lines: DataFrame, columns: Columns) -> DataFrame:
+    """JSON lines as rows with their ``landing_file``. One that cannot be read is all null and ``is_damaged``."""
+    options = _OPTIONS | {"columnNameOfCorruptRecord": "damage"}
+    located = lines.where(F.col("value").rlike(r"\S")).withColumn("landing_file", F.col("_metadata.file_path"))
+    rows = with_column_once(located, "value", F.from_json("value", ddl(columns | {"damage": "string"}), options))
+    is_intact = F.col("value").isNotNull() & F.col("value.damage").isNull()
+    fields = (F.when(is_intact, F.col("value")[name]).alias(name) for name in columns)
+    return rows.select(*fields, *located.drop("value").columns, (~is_intact).alias("is_damaged"))
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The responses in a landing folder. A filter on the extra ``run_date`` column skips subfolders."""
-    schema = ddl(RESPONSES | {"run_date": "date"})
-    return spark.read.schema(schema).options(mode="FAILFAST", **_OPTIONS).json(path)
+    """The responses in a landing folder. A filter on the extra ``run_date`` column skips subfolders.
+
+    Each row has its ``landing_file``. A line that cannot be read gives a row of nulls that ``is_damaged``.
+    """
+    return _parsed(spark.read.schema("value string, run_date date").text(path), RESPONSES)
+
+
+@contextmanager
+def intact_files(warehouse: Warehouse, landed: DataFrame) -> Iterator[DataFrame]:
+    """The rows of the files that have no damaged line. The other files are recorded in ``DAMAGED_FILES``.
+
+    A damaged file is left out whole, because its readable lines may be only part of a run. Rows that do not come
+    from JSON lines all pass.
+    """
+    if "is_damaged" not in landed.columns:
+        yield landed
+        return
+    counts = landed.where("is_damaged").groupBy("landing_file").agg(F.count("*").alias("damaged_lines"))
+    with warehouse.transaction(), staged(counts) as damaged:
+        if files := damaged.count():
+            _LOG.warning("Set aside %d damaged landing files; see table %s", files, DAMAGED_FILES.name)
+            warehouse.merge(DAMAGED_FILES, damaged, lambda rows: rows.distinct())
+        yield landed.join(damaged, "landing_file", "left_anti").drop("landing_file", "is_damaged")
 
 
 def read_settings_files(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +86,13 @@ def stream_landed(
     file_format: str = "json",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that appear anywhere below a folder, as a stream of rows with the declared columns."""
-    reader = spark.readStream.schema(ddl(columns)).format(file_format)
+    """The files that appear anywhere below a folder, as a stream of rows with the declared columns.
+
+    JSON lines come with the two further columns that ``read_landed`` gives them.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(recursiveFileLookup=True, mode="FAILFAST", **_OPTIONS).load(path)
+    if file_format == "json":
+        return _parsed(reader.text(path), columns)
+    return reader.schema(ddl(columns)).format(file_format).load(path)

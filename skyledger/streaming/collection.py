@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.collection.hourly import run_collection
+from skyledger.sources.landing import intact_files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import commit_each_batch
 
@@ -21,9 +22,11 @@ def collection_writer(
     """Apply ``run_collection`` to each batch of responses, as of the time that ``clock`` gives.
 
     A file must hold whole groups of one run and city. Groups may come in any order, late or twice.
+    A file with a damaged line is set aside, and the others load.
     """
 
     def collect(batch: DataFrame) -> None:
-        run_collection(warehouse, batch, locations, clock(), overwrite_rain)
+        with intact_files(warehouse, batch) as intact:
+            run_collection(warehouse, intact, locations, clock(), overwrite_rain)
 
     return commit_each_batch(responses, warehouse, "collection", collect)

@@ -35,7 +35,7 @@ def test_landing_keeps_every_character_and_microsecond(spark, tmp_path):
     )
     land_responses(rows, str(tmp_path))
     assert {path.name for path in tmp_path.glob("run_date=*")} == {"run_date=2024-07-01", "run_date=2024-10-06"}
-    assert_rows(read_landed(spark, str(tmp_path)).drop("run_date"), rows)
+    assert_rows(read_landed(spark, str(tmp_path)).select(rows.columns), rows)
 
 
 def test_a_replay_adds_nothing_but_another_run_in_the_same_hour_does(spark, warehouse, cities):
