@@ -45,7 +45,7 @@ def _scalar_fields(shape: Column) -> Column:
 
     tokens = F.regexp_extract_all(shape, F.lit("|".join([_KEY, r"[\[\]{}]", *_SCALARS])), 0)
     state = "struct<path: string, outer: array<string>, fields: array<string>>"
-    return F.aggregate(tokens, F.struct(F.lit("$"), F.array(), F.array()).cast(state), step, lambda walk: walk["fields"])
+    return F.aggregate(tokens, F.struct(F.lit("$"), F.array(), F.array()).cast(state), step)["fields"]
 
 
 def field_inventory(responses: DataFrame) -> DataFrame:

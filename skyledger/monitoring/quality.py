@@ -58,7 +58,7 @@ def forecast_coverage(hourly_forecast: DataFrame) -> DataFrame:
 def forecast_freshness(
     rows_by_table: Mapping[Table, DataFrame], locations: DataFrame, as_of: datetime, max_age: timedelta = DAY
 ) -> DataFrame:
-    """For every configured city, forecast table and model, the newest stored vintage and its age.
+    """For every configured city, forecast table and model, the newest vintage up to ``as_of`` and its age.
 
     It is ``stale`` if there is none or it is older than ``max_age``. The expected rows join the aggregation,
     so a model that has never delivered for a city shows too.
@@ -68,8 +68,9 @@ def forecast_freshness(
         .withColumn("table_name", F.explode(F.lit([table.name for table in rows_by_table])))
         .withColumn("model", F.explode(F.lit(list(MODELS))))
     )
+    is_known = F.col("forecast_taken") <= instant(as_of)
     vintages = (
-        rows.select("city", F.lit(table.name).alias("table_name"), "model", "forecast_taken")
+        rows.where(is_known).select("city", F.lit(table.name).alias("table_name"), "model", "forecast_taken")
         for table, rows in rows_by_table.items()
     )
     age = instant(as_of) - F.col("newest_taken")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import instant
 from skyledger.ingest.attempts import is_answer
-from skyledger.operators.joins import broadcast_if_small
-from skyledger.plans.requests import forecast_requests, observation_requests
+from skyledger.plans.requests import credential_prefix, fixed_headers, forecast_requests, observation_requests
 from skyledger.schemas import REQUEST
+from skyledger.session import shuffle_partitions
 
 
 def _full_plan(locations: DataFrame, endpoints: DataFrame) -> DataFrame:
@@ -22,10 +22,14 @@ def request_coverage(responses: DataFrame, locations: DataFrame, endpoints: Data
 
     A run is held to the plan of every city that it landed anything for. Planned and landed rows meet in
     one aggregation, which stands in for a full outer join.
+
+    Each visit multiplies into its city's whole plan, which skew detection does not foresee. So visits are salted by
+    their run, and a city's plan is copied to just the salts that it has visits in.
     """
-    plan = broadcast_if_small(_full_plan(locations, endpoints))
-    visits = responses.select("run_ts", "city").distinct()
-    planned = visits.join(plan, "city").select(*REQUEST, F.lit(True).alias("planned"))
+    salt = F.pmod(F.xxhash64("run_ts"), F.lit(shuffle_partitions(responses.sparkSession))).alias("salt")
+    visits = responses.select("run_ts", "city").distinct().select("*", salt)
+    plan = _full_plan(locations, endpoints).join(visits.select("city", "salt").distinct().hint("merge"), "city")
+    planned = visits.join(plan.hint("merge"), ["city", "salt"]).select(*REQUEST, F.lit(True).alias("planned"))
     landed = responses.select(*REQUEST, "attempt", is_answer().alias("answered"))
     outcome = (
         F.when(F.bool_or("planned").isNull(), "unplanned")
@@ -41,20 +45,21 @@ def request_coverage(responses: DataFrame, locations: DataFrame, endpoints: Data
 
 
 def overdue_requests(
-    responses: DataFrame, locations: DataFrame, endpoints: DataFrame, since: datetime
+    responses: DataFrame, locations: DataFrame, endpoints: DataFrame, since: datetime, until: datetime
 ) -> DataFrame:
-    """The planned requests that no run has had answered ``since`` a given time, ready to be sent again.
+    """The planned requests that no run from ``since`` and before ``until`` had answered, ready to be sent again.
 
-    Each comes once, with its address and its ``last_answered`` run, if any. Unlike ``request_coverage``, this
-    also finds the cities that no collector visited, and forgives a failure if another collector succeeded.
+    Each comes once, with its address, its headers and its ``last_answered`` earlier run, if any. Unlike
+    ``request_coverage``, this also finds the cities that no collector visited, and forgives a failure if another
+    collector succeeded.
     """
     source, address = ["city", "feed", "provider", "station_id"], ["url", "params", "credential_header"]
     planned = _full_plan(locations, endpoints).select(*source, F.struct(*address).alias("address"))
-    answers = responses.where(is_answer()).select(*source, "run_ts")
+    answers = responses.where(is_answer() & (F.col("run_ts") < instant(until))).select(*source, "run_ts")
     return (
         planned.unionByName(answers, allowMissingColumns=True)
         .groupBy(*source)
         .agg(F.max("address").alias("address"), F.max("run_ts").alias("last_answered"))
         .where(F.col("address").isNotNull() & ~(F.col("last_answered") >= instant(since)).eqNullSafe(True))
-        .select(*source, "address.*", "last_answered")
+        .select(*source, "address.*", credential_prefix(), fixed_headers(), "last_answered")
     )

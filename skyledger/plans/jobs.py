@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.defaults import AS_OF
+from skyledger.functions.clock import HOUR
 from skyledger.plans import coverage, requests, settings, sharing
 from skyledger.providers import FORECAST_FEEDS
 from skyledger.sources.dataset import Dataset
@@ -30,10 +31,10 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_requests(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The planned requests that have had no answer since the current hour began, with their addresses."""
+    """The planned requests that have had no answer in the current hour, with their addresses and headers."""
     data = Dataset(spark, data_dir)
     hour_start = as_of.replace(minute=0, second=0, microsecond=0)
-    return coverage.overdue_requests(data.responses, data.locations, data.endpoints, hour_start)
+    return coverage.overdue_requests(data.responses, data.locations, data.endpoints, hour_start, hour_start + HOUR)
 
 
 def location_settings_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,11 @@ from skyledger.providers import (
     SEPA,
 )
 
-# Paths and query parameters that the providers' public APIs expect.
+# Paths, headers and query parameters that the providers' public APIs expect.
 _ACCUWEATHER_PATHS = {HOURLY: "hourly/12hour/", DAILY: "daily/5day/"}
 _GAUGE_PATHS = {DEFRA: "%s/readings", NRW: "?location=%s&parameter=10100", SEPA: "%s?all=true"}
+_HEADERS = {MET_OFFICE: ["accept: application/json"], NRW: ["Cache-Control: no-cache"]}
+_CREDENTIAL_PREFIXES = {ACCUWEATHER: "Bearer "}
 _MODEL_PARAMS = {
     ACCUWEATHER: ["details=true", "metric=true"],
     ECMWF: ["models=ecmwf_ifs"],
@@ -48,6 +50,16 @@ def _pick(column: str, choices: dict[str, str | list[str]]) -> Column:
     return F.coalesce(*(F.when(F.col(column) == key, F.lit(value)) for key, value in choices.items()))
 
 
+def fixed_headers() -> Column:
+    """The ``headers`` that a request to a row's provider carries besides the credential."""
+    return F.coalesce(_pick("provider", _HEADERS), F.array()).alias("headers")
+
+
+def credential_prefix() -> Column:
+    """What goes before the key in the credential header of a row's provider."""
+    return F.coalesce(_pick("provider", _CREDENTIAL_PREFIXES), F.lit("")).alias("credential_prefix")
+
+
 def forecast_requests(
     locations: DataFrame, endpoints: DataFrame, timesteps: Sequence[str] = FORECAST_FEEDS
 ) -> DataFrame:

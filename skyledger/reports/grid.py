@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km
 from skyledger.functions.measures import is_possible
 from skyledger.ingest.locations import city_coordinates
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.series import observation_series
 
 
@@ -54,7 +54,7 @@ def temperature_grid(
     weight = F.greatest("km", F.lit(1.0)) ** -2
     nodes = _nearby_nodes(city_coordinates(locations), per_degree, radius_km)
     return (
-        daily_means.join(broadcast_if_small(nodes), "city")
+        join_lookup(daily_means, nodes, ["city"])
         .groupBy("valid_date", "lat_index", "lon_index")
         .agg(F.count("*").alias("cities"), (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("temperature"))
     )

@@ -71,7 +71,7 @@ def test_requests_are_overdue_until_any_run_has_them_answered(spark, endpoints):
         gauge_response("stray", [], run_ts=at(1)),
     ]
     cities = locations(spark, city("Alder", ["old", "old", "fresh", "never"]))
-    overdue = overdue_requests(responses(spark, *landed), cities, endpoints, since=at(2)).where("feed = 'rainfall'")
+    overdue = overdue_requests(responses(spark, *landed), cities, endpoints, at(2), at(3)).where("feed = 'rainfall'")
     assert_rows(overdue.select("station_id", "last_answered"), [("old", at(1)), ("never", None)])
 
 
