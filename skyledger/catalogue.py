@@ -10,6 +10,7 @@ AREAS = (
     "collection",
     "ingest",
     "maintenance",
+    "relational",
     "plans",
     "monitoring",
     "reports",

@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.collection.hourly import catch_up, run_collection
 from skyledger.defaults import AS_OF
+from skyledger.ingest.locations import CITIES
 from skyledger.ingest.summaries import summarise_tables
 from skyledger.schemas import WEATHER_TABLES
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.warehouse import Warehouse
+from skyledger.verification.temperature import scorecard
+
+
+def _collect(spark: SparkSession, data_dir: str, out_dir: str | None, as_of: datetime) -> Warehouse:
+    """The tables after the hourly job, with the cities beside them so that any report can read the folder."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
+    with warehouse.transaction():
+        run_collection(warehouse, data.responses, data.locations, as_of)
+        warehouse.replace(CITIES, data.locations)
+    return warehouse
 
 
 def collection_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Run the whole hourly job (load, expire, overwrite yesterday's rain) and summarise the tables."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
-    run_collection(warehouse, data.responses, data.locations, as_of)
-    return summarise_tables(warehouse)
+    return summarise_tables(_collect(spark, data_dir, out_dir, as_of))
 
 
 def catch_up_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,3 +37,11 @@ def catch_up_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
     catch_up(warehouse, data.responses, data.locations)
     return summarise_tables(warehouse)
+
+
+def collect_and_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run the hourly job, then score the temperature forecasts in the very tables that it wrote."""
+    written = Dataset(spark, _collect(spark, data_dir, out_dir, as_of).path)
+    return scorecard(written.hourly_forecast, written.daily_forecast, written.observations)

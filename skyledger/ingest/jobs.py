@@ -1,14 +1,14 @@
 """Ready-made ingest jobs. Each reads a dataset folder; those that store tables do so under ``out_dir``."""
 
-from contextlib import nullcontext
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.ingest import attempts, forecasts, gauges, legacy, loader, locations, observations
 from skyledger.ingest.bodies import validate_requests
-from skyledger.ingest.delivery import deliver_responses
-from skyledger.ingest.summaries import summarise_database, summarise_tables
+from skyledger.ingest.summaries import summarise_tables
 from skyledger.providers import (
     ACCUWEATHER,
     DAILY,
@@ -24,10 +24,9 @@ from skyledger.providers import (
     SEPA,
 )
 from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS, REQUEST, WEATHER_TABLES, Table
-from skyledger.sources.database import Database, in_process_database
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.landing import land_responses, read_landed
-from skyledger.sources.scratch import materialise, scratch_path
+from skyledger.sources.scratch import scratch_path
 
 
 def _responses(spark: SparkSession, data_dir: str, feed: str, *providers: str) -> DataFrame:
@@ -40,8 +39,11 @@ def _validated(spark: SparkSession, data_dir: str, feed: str, *providers: str) -
 
 
 def scan_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land all responses as JSON lines and read them back, with each body's size and digest."""
-    landing = out_dir or scratch_path(spark, "landing")
+    """Land all responses as JSON lines and read them back, with each body's size and digest.
+
+    Each call lands them in a new subfolder of ``out_dir``.
+    """
+    landing = f"{out_dir}/landing-{uuid4().hex}" if out_dir else scratch_path(spark, "landing")
     land_responses(Dataset(spark, data_dir).responses, landing)
     return read_landed(spark, landing).select(
         *("run_date", *REQUEST, "attempt", "status", "elapsed_ms", "landed_at"),
@@ -159,10 +161,11 @@ def city_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, table: Table) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(out_dir, table)
+    highest_before = warehouse.highest_id(table)
     loader.load_responses(warehouse, data.responses, data.locations if table is OBSERVATIONS else None, [table])
     origin = [name for name in ("run_ts", "city", "model", "record_no", "forecast_taken") if name in table.columns]
     values = [name for name in table.values if name not in origin]
-    return warehouse.read(table).where(F.col("run_ts").isNotNull()).select(*origin, *values)
+    return warehouse.read(table).where(F.col("id") > highest_before).select(*origin, *values)
 
 
 def load_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -188,15 +191,19 @@ def append_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return summarise_tables(warehouse)
 
 
-def database_append(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Deliver the landed runs to a relational database, and summarise what it then holds.
-
-    Without a JDBC ``url``, a local session uses a throwaway database inside its own process.
-    """
+def assign_row_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append all landed responses under ids that continue each table's sequence, and list the ids of loaded rows."""
     data = Dataset(spark, data_dir)
-    with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
-        deliver_responses(database, data.responses, data.locations)
-        return materialise(summarise_database(database))
+    warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
+    loader.load_responses(warehouse, data.responses, data.locations)
+    origin = ("run_ts", "city", "model", "record_no", "id")
+    loaded = (
+        warehouse.read(table)
+        .where(F.col("run_ts").isNotNull())
+        .select(F.lit(table.name), *(name if name in table.columns else F.lit(None) for name in origin))
+        for table in WEATHER_TABLES
+    )
+    return reduce(DataFrame.union, loaded).toDF("table_name", *origin)
 
 
 def conform_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

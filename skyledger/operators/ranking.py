@@ -1,14 +1,21 @@
-"""The best row or rows per key.
+"""The best row or rows per key, and the place of every row.
 
-Every form here discards losers before the shuffle, so a key with very many rows costs each map task
+Picking the best discards losers before the shuffle, so a key with very many rows costs each map task
 only as many rows as are asked for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.sources.scratch import staged
+
+# Spark's increasing ids hold the number of the task above so many bits for the row.
+_ROW_BITS = 33
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
@@ -25,3 +32,18 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], *by: str) -> DataFrame:
     # One aggregate per column, not one struct: numbers then stay in a hash aggregation, with no sort.
     winners = [F.max_by(name, by[0]).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*winners)
+
+
+@contextmanager
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> Iterator[DataFrame]:
+    """The rows with their place in the given order, from 1, for as long as the block lasts.
+
+    Each task of a range sort numbers its own rows. Once those numbers are written, no repeated task can change
+    them, and one count per task turns them into places.
+    """
+    with staged(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())) as sorted_rows:
+        task = F.shiftright(name, _ROW_BITS).cast("int")
+        sizes = dict(sorted_rows.groupBy(task).count().collect())
+        firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+        first_of_task = F.get(F.expr(f"array({', '.join(f'{first}L' for first in firsts)})"), task)
+        yield sorted_rows.withColumn(name, first_of_task + F.col(name) % 2**_ROW_BITS)

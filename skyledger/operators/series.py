@@ -51,3 +51,9 @@ def newest_daily(daily_forecast: DataFrame) -> DataFrame:
     """The latest vintage per ``city``, ``model`` and ``valid_date``."""
     key = ["city", "model", "valid_date"]
     return keep_highest(without_nulls(daily_forecast, *key, "forecast_taken"), key, "forecast_taken", "id")
+
+
+def gauge_series(gauge_readings: DataFrame) -> DataFrame:
+    """One reading per gauge and ``reading_time``, unless its last delivery withdrew it or was negative."""
+    key = ["provider", "station_id", "reading_time"]
+    return keep_highest(without_nulls(gauge_readings, *key), key, "id").where("rainfall >= 0").drop("id")

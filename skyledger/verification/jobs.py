@@ -74,6 +74,12 @@ def rain_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain.contingency_table(_pairs(spark, data_dir))
 
 
+def daily_rain_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's daily rain volumes against the gauges' true daily totals, by lead time."""
+    data = Dataset(spark, data_dir)
+    return rain.daily_rain_error(data.daily_forecast, data.gauge_readings, data.locations)
+
+
 def best_model_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked in each city on exactly the same cases."""
     return ranking.rank_models(_pairs(spark, data_dir))

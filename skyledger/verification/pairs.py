@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, whole
-from skyledger.functions.measures import band, is_possible
+from skyledger.functions.measures import band, is_possible, reported
 from skyledger.operators.series import hourly_vintages, observation_series
 
 CASE = ("city", "valid_at", "forecast_taken")
@@ -53,3 +53,13 @@ def lead_hours() -> Column:
 def lead_band() -> Column:
     """The lead in steps of six hours."""
     return band(lead_hours(), 6).cast("int").alias("lead_band")
+
+
+def error_summary() -> list[Column]:
+    """Aggregates of ``error``: the number of ``pairs``, the ``bias`` and the mean absolute error."""
+    return [F.count("*").alias("pairs"), reported(F.avg("error")).alias("bias"), F.avg(F.abs("error")).alias("mae")]
+
+
+def root_mean_square(value: Column) -> Column:
+    """Aggregate: the root of the mean of the squares."""
+    return F.sqrt(F.avg(value * value))

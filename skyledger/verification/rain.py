@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import band
-from skyledger.operators.series import without_nulls
+from skyledger.functions.clock import HOUR, MICROSECOND, floor_to
+from skyledger.functions.measures import band, is_possible
+from skyledger.ingest.gauges import GAUGE
+from skyledger.ingest.locations import route_stations
+from skyledger.operators.series import daily_vintages, gauge_series, without_nulls
+from skyledger.providers import SEPA
 from skyledger.sources.scratch import materialise
-from skyledger.verification.pairs import lead_band, probability_pairs
+from skyledger.verification.pairs import error_summary, lead_band, probability_pairs, root_mean_square
 
 
 def brier_scores(pairs: DataFrame) -> DataFrame:
@@ -98,3 +102,39 @@ def contingency_table(pairs: DataFrame) -> DataFrame:
             F.try_divide(F.count_if(forecast & observed), F.count_if(forecast | observed)).alias("threat_score"),
         )
     )
+
+
+def daily_gauge_totals(gauge_readings: DataFrame) -> DataFrame:
+    """The ``total`` of each gauge and day that has a usable reading at every one of its marks.
+
+    The marks are the quarter hours, or for SEPA the hours, after one midnight and up to the next.
+    """
+    at, is_hourly = F.col("reading_time"), F.col("provider") == SEPA
+    on_mark = at == F.when(is_hourly, floor_to(at, HOUR)).otherwise(floor_to(at, HOUR / 4))
+    return (
+        gauge_series(gauge_readings.where(on_mark))
+        .groupBy(*GAUGE, (at - F.lit(MICROSECOND)).cast("date").alias("valid_date"))
+        .agg(F.sum("rainfall").alias("total"), F.count("*").alias("marks"))
+        .where(F.col("marks") == F.when(is_hourly, 24).otherwise(96))
+        .drop("marks")
+    )
+
+
+def daily_rain_error(daily_forecast: DataFrame, gauge_readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Errors of the daily rain volumes per model and days of lead, against the mean of a city's complete gauges."""
+    stations = route_stations(locations).select("city", *GAUGE).distinct()
+    observed_days = (
+        daily_gauge_totals(gauge_readings)
+        .join(stations.hint("merge"), list(GAUGE))
+        .groupBy("city", "valid_date")
+        .agg(F.avg("total").alias("observed"))
+    )
+    return (
+        daily_vintages(daily_forecast)
+        .withColumn("lead_days", F.datediff("valid_date", F.col("forecast_taken").cast("date")))
+        .where((F.col("lead_days") >= 0) & is_possible("rain_volume"))
+        .join(observed_days.hint("merge"), ["city", "valid_date"])
+        .withColumn("error", F.col("rain_volume") - F.col("observed"))
+        .groupBy("model", "lead_days")
+        .agg(*error_summary(), root_mean_square(F.col("error")).alias("rmse"))
+    )

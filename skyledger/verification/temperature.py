@@ -2,29 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, date_and_time
-from skyledger.functions.measures import array_sum, if_possible, is_possible, reported, settled
+from skyledger.functions.measures import array_sum, if_possible, is_possible, settled
 from skyledger.operators.joins import join_as_of
 from skyledger.operators.ranking import top_rows
 from skyledger.operators.series import daily_vintages, observation_series
-from skyledger.verification.pairs import CASE, lead_band, temperature_pairs
-
-
-def _error_summary() -> list[Column]:
-    return [F.count("*").alias("pairs"), reported(F.avg("error")).alias("bias"), F.avg(F.abs("error")).alias("mae")]
-
-
-def _root_mean_square(value: Column) -> Column:
-    return F.sqrt(F.avg(value * value))
+from skyledger.verification.pairs import (
+    CASE,
+    error_summary,
+    forecast_pairs,
+    lead_band,
+    root_mean_square,
+    temperature_pairs,
+)
 
 
 def error_by_lead(pairs: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error per model and hour of lead."""
-    rmse = _root_mean_square(F.col("error")).alias("rmse")
-    return temperature_pairs(pairs).groupBy("model", "lead_hours").agg(*_error_summary(), rmse)
+    rmse = root_mean_square(F.col("error")).alias("rmse")
+    return temperature_pairs(pairs).groupBy("model", "lead_hours").agg(*error_summary(), rmse)
 
 
 def error_quantiles(pairs: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def ensemble_scores(pairs: DataFrame, min_members: int = 3) -> DataFrame:
             F.count("*").alias("cases"),
             F.avg(F.col("mean_miss") - differences / (members * members)).alias("crps"),
             F.avg("deviation").alias("spread"),
-            _root_mean_square(F.col("mean_error")).alias("rmse"),
+            root_mean_square(F.col("mean_error")).alias("rmse"),
             F.count_if((F.array_min(errors) > 0) | (F.array_max(errors) < 0)).alias("outside"),
         )
     )
@@ -150,5 +149,16 @@ def daily_extremes_error(daily_forecast: DataFrame, observations: DataFrame, min
         .unpivot(["model", "lead_days"], errors, "measure", "error")
         .where(F.col("error").isNotNull())
         .groupBy("model", "lead_days", "measure")
-        .agg(*_error_summary())
+        .agg(*error_summary())
+    )
+
+
+def scorecard(hourly_forecast: DataFrame, daily_forecast: DataFrame, observations: DataFrame) -> DataFrame:
+    """Errors per ``measure``, model and ``lead_time``: hours for ``hourly``, and days for ``min`` and ``max``."""
+    hourly = error_by_lead(forecast_pairs(hourly_forecast, observations)).withColumn("measure", F.lit("hourly"))
+    daily = daily_extremes_error(daily_forecast, observations)
+    hourly, daily = (
+        scores.select("measure", "model", F.col(lead).alias("lead_time"), "pairs", "bias", "mae")
+        for scores, lead in ((hourly, "lead_hours"), (daily, "lead_days"))
     )
+    return hourly.unionByName(daily)

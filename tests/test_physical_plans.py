@@ -32,7 +32,7 @@ def test_bodies_are_parsed_once_and_their_records_shuffled_once(plan_of):
 
 def test_no_body_is_sorted_or_shuffled_by_a_load(spark, data_dir, warehouse, capsys):
     unseen_requests(warehouse, Dataset(spark, data_dir).responses).explain("formatted")
-    steps = re.findall(r"^\(\d+\) (?:Sort|Exchange|\w*Aggregate)\b.*\n(Input .*)", capsys.readouterr().out, re.MULTILINE)
+    steps = re.findall(r"\n\(\d+\) (?:Sort|Exchange|\w*Aggregate)\b.*\n(Input .*)", capsys.readouterr().out)
     assert steps and not any("body#" in columns for columns in steps)
 
 

@@ -72,5 +72,6 @@ def test_old_rows_are_fitted_to_their_tables_once_and_bad_lines_set_aside(spark,
     assert_rows(hourly.select("model", "wind_direction"), [("A", 90.0)])
     assert_rows(daily.select("model", "forecast_taken", "min_temperature"), [("B", at(2), 3.0)])
     assert warehouse.read(IMPORTED_LINES).count() == 3
-    reasons = ["unknown_table", "not_a_json_object", "bad_date", "bad_time", "bad_value", "not_a_json_object", "bad_date"]
+    reasons = ["unknown_table", "not_a_json_object", "bad_date", "bad_time", "bad_value"]
+    reasons += ["not_a_json_object", "bad_date"]
     assert_rows(warehouse.read(REJECTED_LINES).select("line_id", "reason"), enumerate(reasons, start=3))
