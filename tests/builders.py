@@ -3,8 +3,10 @@
 import json
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -50,6 +52,20 @@ def stored(spark: SparkSession, table: schemas.Table, *rows: dict) -> DataFrame:
     return frame(spark, table.content, numbered(rows))
 
 
+def write_dataset(folder: Path, **rows: list[dict]) -> str:
+    """A dataset with the given rows, under ids that rise in their order. Its other tables are empty."""
+    tables = {table.name: table.content for table in schemas.WEATHER_TABLES}
+    tables |= {name: getattr(schemas, name.upper()) for name in ("gauge_readings", "locations", "responses")}
+    for name, columns in tables.items():
+        pq.write_table(arrow_table(columns, numbered(rows.get(name, []))), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(schemas.ENDPOINTS, endpoint_rows()), folder / "endpoints.parquet")
+    return str(folder)
+
+
+def reading(station_id: str, hours: float, rainfall: float | None, provider: str = "DEFRA") -> dict:
+    return {"provider": provider, "station_id": station_id, "reading_time": at(hours), "rainfall": rainfall}
+
+
 def observed(hours: float, city: str | None = "Alder", **values) -> dict:
     return {"city": city, "valid_date": at(hours).date(), "valid_time": f"{at(hours):%H:%M:%S}"} | values
 

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from skyledger.catalogue import ready_made_jobs
 from skyledger.session import local_session
 from skyledger.sources.warehouse import Warehouse
+from tests.builders import write_dataset
 
 
 def pytest_addoption(parser):
@@ -37,6 +39,17 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Run a ready-made job over a new dataset. Lists are the rows of its tables, and all else is an option."""
+
+    def run(name, **arguments):
+        rows = {table: arguments.pop(table) for table in list(arguments) if isinstance(arguments[table], list)}
+        return ready_made_jobs()[name](spark, write_dataset(tmp_path_factory.mktemp(name), **rows), **arguments)
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
