@@ -23,6 +23,8 @@ DAILY_SUMMARY = Table(
     gather_days=True,
 )
 
+_STRETCH = 10_000 * HOUR
+
 
 def _valid_date() -> Column:
     return F.col("valid_at").cast("date").alias("valid_date")
@@ -42,8 +44,10 @@ def regular_temperatures(observations: DataFrame, longest_bridge: timedelta = 6
     progress = whole(SECOND, hour - start) / whole(SECOND, end - start)
     between = F.col("temperature") + (F.col("after_1.temperature") - F.col("temperature")) * progress
     is_observed, is_bridged = hour == start, end - start <= F.lit(longest_bridge)
-    hours = F.when(first <= until, F.sequence(first, until, F.lit(HOUR)))
-    return points.withColumn("hour_start", F.explode(hours)).select(
+    # A wild date makes a gap of millions of hours, so they are listed a stretch at a time rather than in one array.
+    stretches = F.when(first <= until, F.sequence(first, until, F.lit(_STRETCH)))
+    hours = F.sequence("stretch", F.least(until, F.col("stretch") + F.lit(_STRETCH - HOUR)), F.lit(HOUR))
+    return points.withColumn("stretch", F.explode(stretches)).withColumn("hour_start", F.explode(hours)).select(
         "city",
         "hour_start",
         F.when(is_observed, F.col("temperature")).when(is_bridged, reported(between)).alias("temperature"),
