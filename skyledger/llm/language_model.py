@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import hash_columns, text_portions
 from skyledger.llm.documents import unwrap, whole_text, wrap
 from skyledger.llm.hash_arrays import HashArrays
-from skyledger.llm.ngram_counts import Vocabulary, count_ngrams, count_words
+from skyledger.llm.ngram_counts import Vocabulary, count_ngrams, count_words, gram_table
 from skyledger.llm.steps import freeing_shuffles
 from skyledger.sources.files import Folder
 
@@ -88,9 +88,10 @@ class _Scorer:
         self._discounts = [np.array([0, *discounts(rare)]) for _, _, *rare in spectra]
         total, distinct, once, twice, *_ = spectra[0]
         self._empty_context = total, self._discounts[0][1:] @ [once, twice, distinct - once - twice]
+        widths = [3] * (len(spectra) - 1) + [1]
         self._tables = [
-            HashArrays(f"{path}/{order}-grams", shards, 1 if order == len(spectra) else 3, partial(self._weights, order))
-            for order in range(1, len(spectra) + 1)
+            HashArrays(gram_table(path, order), shards, width, partial(self._weights, order))
+            for order, width in enumerate(widths, 1)
         ]
 
     def _weights(self, order: int, tallies: np.ndarray) -> list[np.ndarray]:

@@ -35,8 +35,8 @@ class NearDuplicates:
 
     With the defaults two texts at the threshold share a bucket 998 times in 1,000, and at 0.9 all but always.
     ``smoothing`` is the share of the corpus that a shingle must be in before its weight falls much. It keeps
-    boilerplate light without letting a large family of near copies devalue its own common text. ``tile_size`` only
-    bounds the work of one task.
+    boilerplate light without letting a large family of near copies devalue its own common text. The last two only
+    bound the work of one task: how many texts it compares with how many, and how much text's shingles it counts.
     """
 
     similarity: float = 0.8
@@ -45,6 +45,7 @@ class NearDuplicates:
     rows: int = 5
     smoothing: float = 0.05
     tile_size: int = 64
+    shard_bytes: int = 2**23
 
 
 def _vectors(shingles: pa.ListArray, weights: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,7 +56,7 @@ def _vectors(shingles: pa.ListArray, weights: pa.ListArray) -> Iterator[tuple[np
 
 def _buckets(bands: int, rows: int) -> Column:
     def keys(shingles: pa.Array, weights: pa.Array) -> pa.Array:
-        found = [band_keys(hashes.view(np.uint64), values, bands, rows) for hashes, values in _vectors(shingles, weights)]
+        found = [band_keys(*vector, bands, rows) for vector in _vectors(shingles, weights)]
         return pa.array(found, pa.list_(pa.int64()))
 
     return F.arrow_udf(keys, "array<long>")("shingles", "weights")
@@ -136,7 +137,7 @@ def _classified_texts(docs: DataFrame, steps: Steps, search: NearDuplicates) ->
     # The ids are only ever read back from the table, so a repeated task cannot hand out others.
     numbers = {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text").cast("long")}
     texts = steps.table(distinct.withColumns(numbers))
-    weighted = tfidf_vectors(texts, steps, search.shingle_words, search.smoothing, threshold)
+    weighted = tfidf_vectors(texts, steps, search.shingle_words, search.smoothing, threshold, search.shard_bytes)
     vectors = steps.table(weighted.withColumn("buckets", _buckets(search.bands, search.rows)))
 
     memberships = _memberships(vectors, steps)
@@ -166,7 +167,8 @@ def near_duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplica
     """
     with Steps(docs.sparkSession) as steps:
         texts = _classified_texts(docs, steps, search)
-        verdicts = steps.result(texts.join(steps.table(_classes(texts)), "root").select(*_TEXT_KEY, "first", "class_size"))
+        classes = steps.table(_classes(texts))
+        verdicts = steps.result(texts.join(classes, "root").select(*_TEXT_KEY, "first", "class_size"))
     is_first = F.struct(*IDENTITY, "fingerprint") == F.col("first")
     judged = _keyed(docs).join(verdicts, _TEXT_KEY)
     return judged.select("row.doc_id", F.col("first.doc").alias("class_id"), "class_size", is_first.alias("kept"))

@@ -24,15 +24,21 @@ from skyledger.llm.arrays import hash_columns, in_portions, lists, offsets_of, r
 from skyledger.llm.hash_arrays import HashArrays, shard_of, write_shard
 from skyledger.llm.words import Words
 
-TALLIES = 5
 SPECTRUM = ("total", "distinct", "once", "twice", "three_times", "four_times")
+"""What sums up the counts of one order: their total, and how many n-grams there are, in all and with low counts."""
 
+_TALLIES = 5
 _END_KEY = 0
 _START_ID, _UNKNOWN_ID = 0, -1
 _PORTION_BYTES = 2**22
 _BLOCKS = "shard int, block binary, spectrum array<long>"
 
 
+def gram_table(model: str, order: int) -> str:
+    """Where a model keeps the tallies of one order."""
+    return f"{model}/{order}-grams"
+
+
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, with A to Z in lower case, and one for the end of each text; and the texts' offsets."""
     words = Words.of(pc.ascii_lower(texts))
@@ -66,8 +72,8 @@ def _blocks(shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
     leading[runs[:-1]] = columns[0][runs[:-1]]
     columns = [column.astype("<u8") for column in (leading, *columns[1:])]
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = np.empty((sum(widths), len(shards)), np.uint8)
-    np.concatenate([column.view(np.uint8).reshape(-1, 8).T[:width] for column, width in zip(columns, widths)], out=planes)
+    used_bytes = [column.view(np.uint8).reshape(-1, 8).T[:width] for column, width in zip(columns, widths)]
+    planes = np.concatenate(used_bytes, out=np.empty((sum(widths), len(shards)), np.uint8))
     codec = pa.Codec("zstd")
     blocks = [
         (end - start).to_bytes(4) + bytes(widths) + codec.compress(planes[:, start:end].tobytes(), asbytes=True)
@@ -103,9 +109,9 @@ def _summed(keys: np.ndarray, order: np.ndarray, columns: np.ndarray, named_by:
     """Put records in this order and merge neighbours with equal keys, summing all but the first columns."""
     keys = keys.take(order)
     runs = run_offsets(keys)
-    merged = np.empty((len(columns), len(runs) - 1), np.int64)
+    firsts, merged = order.take(runs[:-1]), np.empty((len(columns), len(runs) - 1), np.int64)
     for number, column in enumerate(columns):
-        merged[number] = column.take(order.take(runs[:-1])) if number < named_by else sums_between(column.take(order), runs)
+        merged[number] = column.take(firsts) if number < named_by else sums_between(column.take(order), runs)
     return keys.take(runs[:-1]), merged
 
 
@@ -164,19 +170,23 @@ def _deal_grams(batches: Iterable[pa.RecordBatch], model: str, shards: int, orde
         yield _dealt(grams, [np.ones(len(tokens), np.int8)], shards)
 
 
-def _store_grams(batches: Iterable[pa.RecordBatch], model: str, shards: int, order: int, tallies: int):
+def _store_grams(
+    batches: Iterable[pa.RecordBatch], model: str, shards: int, order: int, tallies: int
+) -> Iterator[pa.RecordBatch]:
+    """Store this task's shard, pass on the spectra so far, and deal out each n-gram's suffix and context."""
     batches, shard = list(batches), TaskContext.get().partitionId()
     columns = _columns(batches, order + tallies)
     keys = hash_columns(columns[:order])
     keys, columns = _summed(keys, np.argsort(keys), columns, order)
-    write_shard(f"{model}/{order}-grams", shard, keys, columns[order:])
+    write_shard(gram_table(model, order), shard, keys, columns[order:])
     yield from (batch.filter(batch["spectrum"].is_valid()) for batch in batches)
     yield _spectrum(shard, order, columns[order])
     if order > 1:
         # Runs of start marks occur only as contexts, and have no count to pass down.
-        *grams, counts = columns = columns[: order + 1].compress(columns[order] > 0, axis=1)
+        columns = columns[: order + 1].compress(columns[order] > 0, axis=1)
+        *grams, counts = columns
         nothing = np.zeros(len(counts), np.int8)
-        yield _dealt(grams[1:], [nothing + 1] + [nothing] * (TALLIES - 1), shards)
+        yield _dealt(grams[1:], [nothing + 1] + [nothing] * (_TALLIES - 1), shards)
         yield _dealt(grams[:-1], [nothing, counts, counts == 1, counts == 2, counts > 2], shards)
 
 
@@ -184,7 +194,8 @@ def count_ngrams(texts: DataFrame, model: str, shards: int, order: int) -> list[
     """Store the tallies of all n-grams up to ``order`` beside the vocabulary. Returns each order's ``SPECTRUM``."""
     rows = texts.mapInArrow(partial(_deal_grams, model=model, shards=shards, order=order), _BLOCKS)
     for current in range(order, 0, -1):
-        store = partial(_store_grams, model=model, shards=shards, order=current, tallies=1 if current == order else TALLIES)
+        tallies = 1 if current == order else _TALLIES
+        store = partial(_store_grams, model=model, shards=shards, order=current, tallies=tallies)
         rows = rows.repartitionById(shards, "shard").mapInArrow(store, _BLOCKS)
     spectra = _spectra(rows)
     return [spectra.get(current, [0] * len(SPECTRUM)) for current in range(1, order + 1)]

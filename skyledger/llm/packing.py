@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 from skyledger.llm.arrays import in_portions, offsets_of, ranges, strings
 from skyledger.llm.bin_packing import Run, plan_bins
 from skyledger.llm.documents import unwrap, whole_text, wrap
-from skyledger.llm.steps import Steps, shuffle_partitions
+from skyledger.llm.steps import Steps
 from skyledger.llm.word_cache import WordCache
+from skyledger.session import shuffle_partitions
 
 _PORTION_BYTES = 2**22
 _STRINGS_PER_CALL = 2048
@@ -76,8 +77,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     The first piece takes the remainder and the others are full. Returns ``doc_id``, ``piece`` (from 0), ``start`` (the
     document's tokens before it), ``length`` and ``ids`` (little-endian unsigned 32-bit numbers).
 
-    A null or empty text is one piece with just the end id. Every row is cut by itself, whatever its id and however
-    often it is repeated. Other columns are ignored, and no rows give no rows.
+    A null or empty text is one piece with just the end id, a long one is tokenised whole, and bytes that are not UTF-8
+    count as U+FFFD. Every row is cut by itself, whatever its id and however often it is repeated. Other columns are
+    ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word = _splits_at_spaces(json.loads(definition))
@@ -92,7 +94,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         for batch in in_portions(batches, _PORTION_BYTES):
             yield _cut(batch["doc_id"], encode(batch["text"]), capacity, end_id)
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def _placements(runs: Iterable[Run]) -> pa.Table:
@@ -156,6 +159,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Where each piece of each document goes, with ``ids_crc32`` in place of the ids, so that no token is shuffled."""
+    """Where each piece of each document goes, with ``ids_crc32`` in place of the ids, so that no token is shuffled.
+
+    Odd rows are treated as ``cut_into_pieces`` and ``pack_pieces`` describe.
+    """
     pieces = cut_into_pieces(docs, tokenizer_path, capacity, end_id)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

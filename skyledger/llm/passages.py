@@ -6,7 +6,7 @@ that pick one position form a passage, and passages are dealt to shards by their
 searched by itself, and a passage whose anchor is the only one of its kind needs no search at all.
 
 The passages of a very common anchor are salted over several shards. Each of those forwards one specimen of every
-distinct window to a second round, in which whole windows are the keys. No repeat is lost that way, and no shard
+distinct window to a second search, in which whole windows are the keys. No repeat is lost that way, and no shard
 has to hold more than a few hundred passages of one key, or the square root of their number.
 """
 
@@ -152,7 +152,8 @@ def _specimens(passages: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
     for part in portions(lengths, _QUOTED_WORDS):
         first = windows[earliest[part]]
         rows = np.searchsorted(words.bounds, first, "right") - 1
-        yield _findings(passages, rows, first - words.bounds[rows], lengths[part], keys[part], words.quote(first, window))
+        skipped = first - words.bounds[rows]
+        yield _findings(passages, rows, skipped, lengths[part], keys[part], words.quote(first, window))
 
 
 def _search_shards(
@@ -192,9 +193,9 @@ def find_spans(docs: DataFrame, search: Search, window: int, shard_words: int, g
         place = F.struct(salted_key, "start", "length", "pivot", (F.col("salts") > 1).alias("salted"))
         wanted = steps.table(places.join(shared, "key").groupBy(*IDENTITY).agg(F.collect_set(place).alias("places")))
         steps.release(places, shared)
-        first_round = steps.result(searched(texts.join(wanted, IDENTITY).mapInArrow(_quote, _PASSAGES)))
+        findings = steps.result(searched(texts.join(wanted, IDENTITY).mapInArrow(_quote, _PASSAGES)))
     is_span = F.col("text").isNull()
-    spans = first_round.where(is_span).unionByName(searched(first_round.where(~is_span)))
+    spans = findings.where(is_span).unionByName(searched(findings.where(~is_span)))
     return spans.select(*IDENTITY, "start", "length")
 
 

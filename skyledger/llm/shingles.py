@@ -19,9 +19,7 @@ from skyledger.llm.arrays import flattened, in_portions, lists, offsets_of, rang
 from skyledger.llm.steps import Steps
 from skyledger.llm.words import Words, gram_hashes
 
-_BLOCK_BYTES = 2**21
-_SHARD_BYTES = 2**23
-
+_BLOCKS_PER_SHARD = 4
 _VECTORS = "node long, total double, shared double, shingles array<long>, weights array<float>"
 
 
@@ -33,7 +31,8 @@ def term_frequencies(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray
     words = Words.of(pc.ascii_lower(texts))
     padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], size), 0)
     counts = np.maximum(words.counts - size + 1, 1)
-    shingles = gram_hashes(padded, size)[ranges(words.bounds[:-1] + size * np.arange(len(texts)), counts)].view(np.int64)
+    starts = ranges(words.bounds[:-1] + size * np.arange(len(texts)), counts)
+    shingles = gram_hashes(padded, size)[starts].view(np.int64)
     offsets = offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         shingles[start:end].sort()
@@ -44,10 +43,10 @@ def term_frequencies(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray
     return shingles[runs[:-1]], np.diff(runs), np.searchsorted(runs, offsets)
 
 
-def _ask(batches: Iterable[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterable[pa.RecordBatch], size: int, shards: int, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in pairwise(run_offsets(batch["block"].to_numpy()).tolist()):
-            for part in in_portions([batch[start:end]], 2 * _BLOCK_BYTES):
+            for part in in_portions([batch[start:end]], limit):
                 shingles, texts = np.unique(term_frequencies(part["text"], size)[0], return_counts=True)
                 shard = (shingles.view(np.uint64) >> 32) * shards >> 32
                 runs = run_offsets(shard)
@@ -81,7 +80,9 @@ def inverse_frequency(frequency: np.ndarray, corpus_size: int, smoothing: float)
     return 1 + np.log((corpus_size + added) / (frequency + added))
 
 
-def tfidf_vectors(texts: DataFrame, steps: Steps, size: int, smoothing: float, min_shared: float) -> DataFrame:
+def tfidf_vectors(
+    texts: DataFrame, steps: Steps, size: int, smoothing: float, min_shared: float, shard_bytes: int
+) -> DataFrame:
     """The vectors of a stored table of distinct texts, which has ``node`` (ascending ids), ``text`` and ``bytes``.
 
     Returns ``node``, the sorted ``shingles`` with their ``weights``, the ``total`` weight, and the weight of the
@@ -89,12 +90,12 @@ def tfidf_vectors(texts: DataFrame, steps: Steps, size: int, smoothing: float, m
     their weight are left out: none can be that similar to any other.
     """
     count, corpus_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.col("bytes") + 1), F.lit(1))).first()
-    shards = max(corpus_bytes // _SHARD_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
-    block_texts = int(np.clip(_BLOCK_BYTES * count // corpus_bytes, 1, np.iinfo(np.int16).max))
+    shards = max(corpus_bytes // shard_bytes, texts.sparkSession.sparkContext.defaultParallelism)
+    block_bytes = -(-shard_bytes // _BLOCKS_PER_SHARD)
+    block_texts = int(np.clip(block_bytes * count // corpus_bytes, 1, np.iinfo(np.int16).max))
     blocks = texts.select(F.expr(f"node DIV {block_texts}").alias("block"), "node", "text")
-    asked = blocks.mapInArrow(
-        partial(_ask, size=size, shards=shards), "shard int, block long, shingles array<long>, texts array<short>"
-    )
+    ask = partial(_ask, size=size, shards=shards, limit=2 * block_bytes)
+    asked = blocks.mapInArrow(ask, "shard int, block long, shingles array<long>, texts array<short>")
     replies = steps.table(
         asked.repartitionById(shards, "shard").mapInArrow(_reply, "block long, shingles array<long>, texts array<long>")
     )

@@ -28,6 +28,7 @@ def consistent_samples(features: np.ndarray, weights: np.ndarray, count: int) ->
 
     The random numbers of a feature are derived from its hash, so they need no table and are the same everywhere.
     """
+    features = features.view(np.uint64)
     seeds, every = mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN)[:, None], np.arange(count)
     lowest, feature, level = np.full(count, np.inf), np.zeros(count, np.uint64), np.zeros(count, np.int64)
     for start in range(0, len(features), _FEATURES_AT_ONCE):

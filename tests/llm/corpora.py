@@ -13,7 +13,8 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.stri
 # Names that the operators use for working columns or results, and two that are awkward to refer to.
 CLASHING = (
     *("row", "doc", "version", "key", "range", "size", "shard", "slot", "lines", "chunks", "kept", "edit", "spans"),
-    *("N_WORDS", "n_removed", "host", "digest", "node", "root", "count", "ids", "length", "score", "others", "a.b", "c d"),
+    *("N_WORDS", "n_removed", "host", "digest", "node", "root", "count", "ids", "length", "score", "others"),
+    *("a.b", "c d"),
 )
 
 

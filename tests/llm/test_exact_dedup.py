@@ -33,7 +33,8 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_being_shuffled(spark,
     index.admit(documents(spark, [(n, str(n)) for n in range(300)]))
     buckets = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("entries/*.parquet")]
     assert len(buckets) == 3 and all(digests == sorted(digests) for digests in buckets)
-    plan = index.unseen(spark.createDataFrame([(b"x",)], "digest binary"))._jdf.queryExecution().executedPlan().toString()
+    unseen = index.unseen(spark.createDataFrame([(b"x",)], "digest binary"))
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
 

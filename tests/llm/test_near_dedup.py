@@ -64,7 +64,7 @@ def test_links_are_found_that_no_bucket_leader_has(spark):
     for seed in range(130):
         texts.append(edited(chance.choice(texts), seed, chance.choice([1, 2, 3, 4])))
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
-    search = NearDuplicates(bands=6, rows=1, tile_size=7)
+    search = NearDuplicates(bands=6, rows=1, tile_size=7, shard_bytes=20_000)
     expected = true_classes(rows, search)
     assert 10 < len(set(expected.values())) < 100
     assert classes_of(near_duplicate_classes(documents(spark, rows), search)) == expected

@@ -20,7 +20,8 @@ def test_each_stage_takes_out_its_own_kind_of_case_and_nothing_else(spark):
         (26, f"{passage} {prose(24, 80)}"),
         *((doc_id, prose(doc_id, 60), None) for doc_id in (27, 28, 29)),
     ]
-    docs = with_clashing_columns(documents(spark, ODD_ROWS + planted)).withColumn("n_chars", F.length("text").cast("long"))
+    docs = with_clashing_columns(documents(spark, ODD_ROWS + planted))
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     expected = [row[:2] for row in ODD_ROWS + planted]
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     for (name, stage), gone in zip(cleaning, [(1, 2, 3, 4, 5, 7, 20), (22,), (8, 24), (26,)], strict=True):

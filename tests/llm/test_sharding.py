@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from skyledger.llm import jobs
+from skyledger.llm.__main__ import main
 from skyledger.llm.sharding import assign_shards, write_shards
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
@@ -22,7 +23,8 @@ def shard_sizes(rows) -> list[int]:
 
 
 def test_a_third_of_the_corpus_in_copies_is_split_while_small_groups_stay_together(spark):
-    rows = [(n, prose(n // 2, n // 2 % 40 + 1)) for n in range(4_000)] + [(n, prose(-5, 20)) for n in range(4_000, 6_000)]
+    rows = [(n, prose(n // 2, n // 2 % 40 + 1)) for n in range(4_000)]
+    rows += [(n, prose(-5, 20)) for n in range(4_000, 6_000)]
     result = assign_shards(documents(spark, rows), 8).collect()
     sizes = shard_sizes(result)
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.04)
@@ -53,6 +55,11 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text"), rows)
 
 
+def test_the_command_line_passes_a_jobs_options_and_saves_its_result(spark, data_dir, tmp_path):
+    main(["sharding", data_dir, "--shards", "2", "--save", str(tmp_path / "places")])
+    assert_rows(spark.read.parquet(str(tmp_path / "places")).select("shard").distinct(), [(0,), (1,)])
+
+
 def test_the_job_balances_bytes_over_sixteen_shards(spark, data_dir):
     result = jobs.sharding(spark, data_dir).collect()
     sizes, largest = shard_sizes(result), max(row.size for row in result)

@@ -55,7 +55,8 @@ def test_the_trie_finds_every_key_at_every_position(keys, noise):
     is_end = np.arange(len(data) + 1) == len(data)
     matches = DoubleArrayTrie(entries).matches(np.frombuffer(data, np.uint8), is_end)
     found = {(start, length, number) for length, starts, numbers in matches for start, number in zip(starts, numbers)}
-    assert found == {(at, len(key), entries[key]) for key in keys for at in range(len(data)) if data.startswith(key, at)}
+    places = ((at, key) for key in keys for at in range(len(data)) if data.startswith(key, at))
+    assert found == {(at, len(key), entries[key]) for at, key in places}
 
 
 def test_the_best_sum_wins_over_the_longest_match():
