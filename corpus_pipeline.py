@@ -29,7 +29,8 @@ def _trimmed(docs: DataFrame, trim: Callable[[DataFrame], DataFrame], removed: s
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if kind := dict(docs.dtypes).get("n_chars"):
         columns["n_chars"] = F.when(is_cut, F.length("text").cast(kind)).otherwise(columns["n_chars"])
-    return edited.where(~is_cut | F.col("text").rlike(WORD)).select(*(value.alias(name) for name, value in columns.items()))
+    worth_keeping = ~is_cut | F.col("text").rlike(WORD)
+    return edited.where(worth_keeping).select(*(value.alias(name) for name, value in columns.items()))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
