@@ -91,8 +91,9 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 64) -> D
     side. They share a shard unless they overfill a range at a shard's edge. A shard misses its share of the bytes by
     about one range at most. Each range is numbered by its own task, so no shard has to pass through one.
 
-    A null text is empty. A text longer than a shard's share stays whole and may leave a shard empty. Repeated rows
-    and rows with a null id each get a slot. The results replace columns of the same names. No rows give no rows.
+    A null text is empty. A text longer than a shard's share stays whole and may leave a shard empty. A null id
+    counts like any other. Rows equal in id and text share a shard, and each gets a slot. The results replace columns
+    of the same names. No rows give no rows.
     """
     if min(shards, ranges_per_shard) < 1:
         raise ValueError("There must be at least one shard and one range per shard.")
