@@ -6,26 +6,28 @@ length goes, and the pieces find their places by numbering themselves and joinin
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from skyledger.llm.arrays import in_portions, offsets_of, ranges, strings
+from skyledger.llm.arrays import in_portions, lists, offsets_of, ranges, strings, utf8
 from skyledger.llm.bin_packing import Run, plan_bins
 from skyledger.llm.documents import unwrap, whole_text, wrap
 from skyledger.llm.steps import Steps
-from skyledger.llm.word_cache import WordCache
+from skyledger.llm.word_cache import WordCache, word_ends
 from skyledger.session import shuffle_partitions
 
 _PORTION_BYTES = 2**22
-_STRINGS_PER_CALL = 2048
+_SEPARATORS = b" \n"
+_WORDS_PER_CALL = 256
 _BLOCKS_PER_PARTITION = 4
 _ID_TYPE = np.dtype("<u4")
 
@@ -33,26 +35,40 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLAN = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer treats each word with the space before it by itself, as byte-level BPE does."""
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether a tokenizer treats each word with the space before it by itself, and spells it out byte for byte."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    takes_space = (t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in definition["added_tokens"])
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        (definition["normalizer"], splitter.get("type"), model.get("type")) == (None, "ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or len(token["content"].split()) != 1 for token in definition["added_tokens"])
+        and not (splitter["add_prefix_space"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(takes_space)
     )
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    ids = []
-    for start in range(0, len(texts), _STRINGS_PER_CALL):
-        some = texts[start : start + _STRINGS_PER_CALL].to_pylist()
-        ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes each id of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
     return pa.array(ids, pa.list_(pa.int32()))
 
 
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Like ``_encode_texts``, but with words joined wherever that changes nothing, since each call has its price."""
+    data, offsets = utf8(words)
+    is_apart = ~word_ends(data, _SEPARATORS)[offsets]
+    is_apart[::_WORDS_PER_CALL] = True
+    ids = _encode_texts(tokenizer, strings(data, offsets[is_apart])).values
+    return lists(np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), offsets), ids)
+
+
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     tokens = np.insert(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype(_ID_TYPE)
     totals = ids.value_lengths().to_numpy().astype(np.int64) + 1
@@ -81,16 +97,19 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     count as U+FFFD. Every row is cut by itself, whatever its id and however often it is repeated. Other columns are
     ignored, and no rows give no rows.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_str(definition))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    definition = json.loads(tokenizer.to_str())
+    token_bytes = _token_bytes(definition) if _is_plain_byte_bpe(definition) else None
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the tokenizer's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(_encode_each, shared.value)
-        if by_word:
-            encode = WordCache(encode, b" \n").encode
+        encode = partial(_encode_texts, shared.value)
+        if token_bytes is not None:
+            encode = WordCache(partial(_encode_words, shared.value, token_bytes), _SEPARATORS).encode
         for batch in in_portions(batches, _PORTION_BYTES):
             yield _cut(batch["doc_id"], encode(batch["text"]), capacity, end_id)
 

@@ -18,6 +18,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def word_ends(data: np.ndarray, separators: bytes) -> np.ndarray:
+    """For each position up to the end, whether a separator stands there and surely follows no white space."""
+    is_end = np.zeros(len(data) + 1, bool)
+    for separator in separators:
+        is_end[2:-1] |= data[2:] == separator
+    at = np.flatnonzero(is_end)
+    last = data[at - 1]
+    is_end[at[(last <= 0x20) | ((last >= 0x80) & np.isin(data[at - 2], _WIDE_SPACE_BYTES))]] = False
+    return is_end
+
+
 class WordCache:
     """Encodes texts word by word, for tokenizers whose tokens never reach from a word into the space after it.
 
@@ -29,17 +40,6 @@ class WordCache:
         self._encode_words, self._separators, self._capacity = encode_words, separators, capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        for separator in self._separators:
-            is_cut[2:-1] |= data[2:] == separator
-        at = np.flatnonzero(is_cut)
-        last = data[at - 1]
-        may_follow_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[at - 2], _WIDE_SPACE_BYTES))
-        is_cut[at[may_follow_space]] = False
-        is_cut[offsets] = True
-        return np.flatnonzero(is_cut)
-
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where each of these distinct words is in the cache, after adding those that it lacks."""
         if len(self._words) > self._capacity:
@@ -59,7 +59,9 @@ class WordCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of these strings without nulls."""
         data, offsets = utf8(texts)
-        cuts = self._cuts(data, offsets)
+        is_cut = word_ends(data, self._separators)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = strings(data, cuts).dictionary_encode()
         places = self._places(words.dictionary)
         by_word = self._ids.take(places[words.indices.to_numpy()])

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm import jobs
@@ -93,6 +94,13 @@ def test_odd_rows_and_clashing_columns(spark, tokenizer):
     sequence_loads(result, 1_024)
 
 
+def test_no_mix_of_white_space_and_special_tokens_changes_an_id(spark, tokenizer):
+    chance = random.Random(0)
+    rows = [(doc_id, "".join(chance.choices(FRAGMENTS, k=doc_id % 40))) for doc_id in range(3_000)]
+    pieces = cut_into_pieces(documents(spark, rows), PATH, 16, 2).withColumn("ids", F.crc32("ids"))
+    assert_rows(pieces, expected_pieces(rows, tokenizer, 16))
+
+
 def test_sequences_hold_the_ids_of_a_tokenizer_that_must_see_whole_texts(spark):
     path, rows = tokenizer_file("word_bpe_49k.json"), [(n, prose(n, n % 7, 99).upper()) for n in range(60)]
     sequences = assemble_sequences(pack_pieces(cut_into_pieces(documents(spark, rows), path, 32, 7), 32)).collect()
