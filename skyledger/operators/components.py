@@ -46,8 +46,9 @@ def _collapse_locally(links: DataFrame, chunk_size: int) -> DataFrame:
         if chunk:
             yield _as_stars(pa.concat_batches(chunk))
 
-    # Ranges keep nearby ids together, and spread a giant star over as many partitions as it needs.
-    links = links.where(F.col("node") != F.col("root")).repartitionByRange("root", "node")
+    # Ranges keep nearby ids together, and spread a giant star over as many partitions as it needs. They could not
+    # spread the copies of one link, of which two stars make as many as they have nodes in common.
+    links = links.where(F.col("node") != F.col("root")).distinct().repartitionByRange("root", "node")
     return links.mapInArrow(collapse, links.schema)
 
 
