@@ -62,10 +62,11 @@ def _buckets(bands: int, rows: int) -> Column:
     return F.arrow_udf(keys, "array<long>")("shingles", "weights")
 
 
-def _memberships(vectors: DataFrame, steps: Steps) -> DataFrame:
+def _memberships(vectors: DataFrame, keys: Column, steps: Steps) -> DataFrame:
     """Each ``node`` of each ``bucket`` of two or more, with the ``leader``: the member with least of its own."""
     own_weight = F.col("total") - F.col("shared")
-    members = vectors.select("node", own_weight.alias("own"), F.explode("buckets").alias("bucket"))
+    signed = steps.table(vectors.select("node", own_weight.alias("own"), keys.alias("keys")))
+    members = signed.select("node", "own", F.explode("keys").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min_by("node", "own").alias("leader"), F.count("*").alias("members"))
     return steps.table(members.drop("own").join(steps.table(buckets.where(F.col("members") > 1)), "bucket"))
 
@@ -138,9 +139,9 @@ def _classified_texts(docs: DataFrame, steps: Steps, search: NearDuplicates) ->
     numbers = {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text").cast("long")}
     texts = steps.table(distinct.withColumns(numbers))
     weighted = tfidf_vectors(texts, steps, search.shingle_words, search.smoothing, threshold, search.shard_bytes)
-    vectors = steps.table(weighted.withColumn("buckets", _buckets(search.bands, search.rows)))
+    vectors = steps.table(weighted)
 
-    memberships = _memberships(vectors, steps)
+    memberships = _memberships(vectors, _buckets(search.bands, search.rows), steps)
     roots = connected_components(steps.table(_links_to_leaders(memberships, vectors, threshold)))
     classified = steps.table(_with_root(memberships.where(F.col("members") > 2), roots, "node"))
     bridges = steps.table(_links_between_classes(classified, vectors, steps, threshold, search.tile_size))
