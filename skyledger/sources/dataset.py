@@ -1,6 +1,6 @@
 """A dataset: a folder with one ``<name>.parquet`` file or directory per input table, or a warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,5 +96,13 @@ class Dataset:
         warehouse = Warehouse(self.spark, path or scratch_path(self.spark, "warehouse"))
         with warehouse.transaction():
             absent = [table for table in starting_with if not warehouse.exists(table)]
-            run_together(self.spark, (partial(warehouse.append, table, self.stored(table)) for table in absent))
+            run_together(self.spark, (partial(self._copy, warehouse, table) for table in absent))
         return warehouse
+
+    def _copy(self, warehouse: Warehouse, table: Table) -> None:
+        rows = self.stored(table)
+        if table is schemas.DAILY_FORECAST:
+            # Only days that a nightly overwrite is still to reach are worth files of their own.
+            (newest,) = rows.selectExpr("date(max(forecast_taken))").first()
+            table = replace(table, part=f"if(valid_date >= date '{newest}' - 1, valid_date, null)" if newest else None)
+        warehouse.append(table, rows)
