@@ -20,7 +20,8 @@ def _collect(spark: SparkSession, data_dir: str, out_dir: str | None, as_of: dat
     warehouse = data.warehouse(out_dir, *WEATHER_TABLES)
     with warehouse.transaction():
         run_collection(warehouse, data.responses, data.locations, as_of)
-        warehouse.replace(CITIES, data.locations)
+        if not warehouse.exists(CITIES):
+            warehouse.append(CITIES, data.locations)
     return warehouse
 
 
