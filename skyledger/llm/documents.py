@@ -1,8 +1,8 @@
 """How the corpus operators read a table of documents and hand their results back to its rows.
 
 A table of documents has an integer ``doc_id`` and a string ``text``. Neither has to be filled or unique. Inside an
-operator a document is known by ``doc``, its id with null counted as the highest, and by ``version``, a hash that
-tells apart different texts under one id. The caller's columns travel in one struct, so no name of theirs can
+operator a document is known by ``doc``, its id with null counted as the highest, and by ``version``, a 64-bit hash
+that tells apart different texts under one id. The caller's columns travel in one struct, so no name of theirs can
 collide with a working column.
 """
 
@@ -30,7 +30,7 @@ def whole_text(column: str = "text") -> Column:
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns of a table of documents."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_HIGHEST_ID))
-    return [doc.alias("doc"), F.hash(whole_text()).alias("version")]
+    return [doc.alias("doc"), F.xxhash64(whole_text()).alias("version")]
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

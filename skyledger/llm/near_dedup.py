@@ -26,7 +26,8 @@ from skyledger.operators.components import connected_components
 
 # Weights are single-precision, so a similarity of exactly the threshold may come out this much lower.
 _ROUNDING = 1e-6
-_TEXT_KEY = ["fingerprint", "version"]
+# Among billions of texts 64 bits would collide, so a second hash adds 32.
+_TEXT_KEY = ["version", "fingerprint"]
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ def _links_between_classes(
 def _classified_texts(docs: DataFrame, steps: Steps, search: NearDuplicates) -> DataFrame:
     """Each distinct text's key, lowest ``doc`` and number of ``copies``, with the ``root`` that names its class."""
     threshold = search.similarity - _ROUNDING
-    by_text = identified_texts(docs).groupBy(F.xxhash64("text").alias("fingerprint"), "version", "text")
+    by_text = identified_texts(docs).groupBy("version", F.hash("text").alias("fingerprint"), "text")
     distinct = by_text.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     # The ids are only ever read back from the table, so a repeated task cannot hand out others.
     numbers = {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text").cast("long")}
@@ -155,7 +156,7 @@ def _classes(texts: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return wrap(docs, *identity(), F.xxhash64(whole_text()).alias("fingerprint"))
+    return wrap(docs, *identity(), F.hash(whole_text()).alias("fingerprint"))
 
 
 def near_duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplicates()) -> DataFrame:

@@ -27,7 +27,7 @@ from skyledger.llm.words import Words, gram_hashes
 _PORTION_BYTES = 2**20
 _QUOTED_WORDS = 2**17
 
-_PLACES = "key long, doc long, version int, start int, length int, pivot int"
+_PLACES = "key long, doc long, version long, start int, length int, pivot int"
 _PASSAGES = f"{_PLACES}, salted boolean, text string"
 _EDIT = "text string, n_words long, n_removed long, spans array<struct<start: int, length: int>>"
 
