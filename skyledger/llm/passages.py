@@ -10,6 +10,7 @@ distinct window to a second search, in which whole windows are the keys. No repe
 has to hold more than a few hundred passages of one key, or the square root of their number.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -85,9 +86,21 @@ def _locate(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         )
 
 
+def _two_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows equal in id and text, reduced to two. That shows them repeated, and no salt could part any more of them."""
+    seen = Counter()
+    for batch in batches:
+        needed = []
+        for document in zip(*(batch[name].to_pylist() for name in IDENTITY)):
+            seen[document] += 1
+            needed.append(seen[document] <= 2)
+        if any(needed):
+            yield batch if all(needed) else batch.filter(needed)
+
+
 def _quote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages at each document's ``places``."""
-    for batch in in_portions(batches, _PORTION_BYTES):
+    for batch in in_portions(_two_of_each(batches), _PORTION_BYTES):
         words, all_places = Words.of(batch["text"]), batch["places"].flatten()
         owners = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
         for portion in portions(all_places.field("length").to_numpy(), _QUOTED_WORDS):

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from skyledger.llm import jobs
 from skyledger.llm.arrays import offsets_of
 from skyledger.llm.fm_index import FMIndex, WaveletTree
-from skyledger.llm.substring_dedup import remove_repeated_substrings
+from skyledger.llm.passages import find_spans, remove_spans
+from skyledger.llm.substring_dedup import all_occurrences, remove_repeated_substrings
 from skyledger.llm.suffix_dedup import remove_repeated_passages
 from tests.comparison import assert_rows
 from tests.llm.corpora import LONG, ODD_ROWS, documents, prose, sample_rows, with_clashing_columns, words_of
@@ -110,6 +111,16 @@ def test_odd_rows_and_clashing_columns(spark, remove):
     )
 
 
+def test_a_row_that_is_repeated_very_often_does_not_crowd_a_shard(spark):
+    def uncrowded(shard, window):
+        assert len(shard.spelling) < 100
+        return all_occurrences(shard, window)
+
+    docs = documents(spark, [(None, "a b c")] * 2_000 + [(1, "d e f")])
+    spans = find_spans(docs, uncrowded, window=3, shard_words=300, group_size=3)
+    assert_rows(remove_spans(docs, spans).groupBy("text").count(), [("", 2_000), ("d e f", 1)])
+
+
 @BOTH
 def test_no_rows_give_no_rows(spark, remove):
     assert remove(documents(spark, [])).collect() == []
