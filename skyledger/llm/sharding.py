@@ -6,16 +6,16 @@ again and subdivided, and consecutive ranges are dealt to the shards. All work o
 the sample and one total per range, both bounded by the parameters, are collected.
 """
 
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import unwrap, whole_text, wrap
-from skyledger.sources.scratch import staged
+from skyledger.sources.scratch import materialise, staged
 
 # A key is a hash of the text above so many bits that tell its copies apart.
 _COPY_BITS = 20
@@ -23,9 +23,20 @@ _SAMPLES_PER_RANGE = 32
 _OVERFULL = 2.0
 
 
-def _key() -> Column:
-    of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(whole_text()), _COPY_BITS + 1), _COPY_BITS)
-    return of_text + F.pmod(F.xxhash64("doc_id"), F.lit(2**_COPY_BITS))
+@dataclass(frozen=True)
+class _Ranges:
+    """Sorted splitters, the bytes and rows of each range around them, and the numbers of the overfull ranges."""
+
+    splitters: list[int]
+    totals: list[tuple[int, int]]
+    overfull: list[int]
+
+
+def _with_key(records: DataFrame, number: Column) -> DataFrame:
+    """Set ``copy``, a hash of the number that tells a row from others with its text, and the row's ``key``."""
+    of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(whole_text("row.text")), _COPY_BITS + 1), _COPY_BITS)
+    of_copy = F.pmod("copy", F.lit(2**_COPY_BITS))
+    return records.withColumn("copy", F.xxhash64(number)).withColumn("key", of_text + of_copy)
 
 
 def _constants(values: Sequence[int]) -> Column:
@@ -43,32 +54,42 @@ def _range_of_key(splitters: Sequence[int]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def _is_crowded(ranges: _Ranges) -> Column:
+    return F.array_contains(_constants(ranges.overfull), _range_of_key(ranges.splitters))
+
+
 def _sampled_quantiles(records: DataFrame, range_bytes: float, seed: int) -> set[int]:
     """Keys that lie about ``range_bytes`` apart, judged by a size-weighted sample."""
     bytes_per_draw = range_bytes / _SAMPLES_PER_RANGE
-    chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / 2**53
+    # Rows are drawn one by one. In a very large group of copies, thousands share each key.
+    chance = F.shiftrightunsigned(F.xxhash64("key", "copy", F.lit(seed)), 11) / 2**53
     drawn = records.where(chance * bytes_per_draw < F.col("size"))
     sample = sorted(drawn.groupBy("key").agg(F.sum(F.greatest("size", F.lit(bytes_per_draw)))).collect())
-    passed = list(accumulate((weight for _, weight in sample), initial=0.0))
-    places = (bisect_left(passed, range_bytes * step) for step in range(1, int(passed[-1] / range_bytes) + 1))
-    return {sample[place]["key"] for place in places if place < len(sample)}
-
-
-def _balanced_ranges(records: DataFrame, count: int) -> tuple[list[int], list[tuple[int, int]]]:
-    """Splitters of about ``count`` ranges, none overfull unless it cannot be divided, and each one's bytes and rows."""
-    range_bytes = max((records.agg(F.sum("size")).first()[0] or 0) / count, 1.0)
-    # The first splitters fall between texts. Only those that subdivide an overfull range may part copies.
-    splitters = sorted({key >> _COPY_BITS << _COPY_BITS for key in _sampled_quantiles(records, range_bytes, seed=0)})
-    while True:
-        ranged = records.withColumn("range", _range_of_key(splitters))
-        weighed = ranged.groupBy("range").agg(F.sum("size"), F.count("*"), F.max("size")).collect()
-        overfull = [at for at, size, _, largest in weighed if size - largest > _OVERFULL * range_bytes]
-        crowded = ranged.where(F.array_contains(_constants(overfull), F.col("range")))
-        finer = _sampled_quantiles(crowded, range_bytes, seed=1) if overfull else set()
-        if finer <= set(splitters):
-            totals = {at: (size, rows) for at, size, rows, _ in weighed}
-            return splitters, [totals.get(at, (0, 0)) for at in range(len(splitters) + 1)]
-        splitters = sorted(finer.union(splitters))
+    filled = (passed // range_bytes for passed in accumulate((weight for _, weight in sample), initial=0.0))
+    return {key for (key, _), (before, after) in zip(sample[1:], pairwise(filled)) if after > before}
+
+
+def _weighed(sizes: DataFrame, splitters: list[int], range_bytes: float) -> _Ranges:
+    ranged = sizes.withColumn("range", _range_of_key(splitters))
+    weighed = ranged.groupBy("range").agg(F.sum("size"), F.count("*"), F.max("size")).collect()
+    totals = {at: (size, rows) for at, size, rows, _ in weighed}
+    overfull = [at for at, size, _, largest in weighed if size - largest > _OVERFULL * range_bytes]
+    return _Ranges(splitters, [totals.get(at, (0, 0)) for at in range(len(splitters) + 1)], overfull)
+
+
+def _balanced_ranges(records: DataFrame, count: int) -> _Ranges:
+    """About ``count`` ranges, none overfull unless its keys cannot divide it."""
+    with staged(records.drop("row")) as sizes:
+        range_bytes = max((sizes.agg(F.sum("size")).first()[0] or 0) / count, 1.0)
+        # The first splitters fall between texts. Only those that subdivide an overfull range may part copies.
+        between_texts = {key >> _COPY_BITS << _COPY_BITS for key in _sampled_quantiles(sizes, range_bytes, seed=0)}
+        ranges = _weighed(sizes, sorted(between_texts), range_bytes)
+        while ranges.overfull:
+            finer = _sampled_quantiles(sizes.where(_is_crowded(ranges)), range_bytes, seed=1)
+            if finer.issubset(ranges.splitters):
+                break
+            ranges = _weighed(sizes, sorted(finer.union(ranges.splitters)), range_bytes)
+    return ranges
 
 
 def _deal(totals: Sequence[tuple[int, int]], shards: int) -> tuple[list[int], list[int]]:
@@ -92,17 +113,22 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 64) -> D
     about one range at most. Each range is numbered by its own task, so no shard has to pass through one.
 
     A null text is empty. A text longer than a shard's share stays whole and may leave a shard empty. A null id
-    counts like any other. Rows equal in id and text share a shard, and each gets a slot. The results replace columns
-    of the same names. No rows give no rows.
+    counts like any other. Rows equal in id and text each get a slot; where they overfill a range, their positions in
+    the input tell them apart. The results replace columns of the same names. No rows give no rows.
     """
     if min(shards, ranges_per_shard) < 1:
         raise ValueError("There must be at least one shard and one range per shard.")
-    records = wrap(docs, _key().alias("key"), (F.octet_length(whole_text()).cast("long") + 1).alias("size"))
-    with staged(records.select("key", "size")) as sizes:
-        splitters, totals = _balanced_ranges(sizes, shards * ranges_per_shard)
-    shard_of, first_slot = (F.get(_constants(values), "range") for values in _deal(totals, shards))
+    size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
+    records = _with_key(wrap(docs, size), F.col("row.doc_id"))
+    ranges = _balanced_ranges(records, shards * ranges_per_shard)
+    if ranges.overfull:
+        # Positions are only ever read back from the table, so a repeated task cannot hand out others.
+        renumbered = materialise(_with_key(records.where(_is_crowded(ranges)), F.monotonically_increasing_id()))
+        records = records.where(~_is_crowded(ranges)).union(renumbered)
+        ranges = _balanced_ranges(records, shards * ranges_per_shard)
+    shard_of, first_slot = (F.get(_constants(values), "range") for values in _deal(ranges.totals, shards))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")) - 1
-    ranged = records.withColumn("range", _range_of_key(splitters))
+    ranged = records.withColumn("range", _range_of_key(ranges.splitters))
     return unwrap(ranged, "size", shard=shard_of.cast("int"), slot=first_slot + place)
 
 

@@ -40,8 +40,18 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(result.select("doc_id", "text", "key", "range", "size"), expected)
 
 
-def test_rows_that_nothing_tells_apart_share_a_shard(spark):
-    assert max(shard_sizes(assign_shards(documents(spark, [(1, "a")] * 500), 4).collect())) == 1_000
+def test_rows_that_nothing_tells_apart_are_spread_like_any_others(spark):
+    rows = [(None, "copy")] * 1_000 + [(n, f"{n:04}") for n in range(2_000)]
+    result = assign_shards(with_clashing_columns(documents(spark, rows)), 8).collect()
+    assert shard_sizes(result) == pytest.approx([15_000 / 8] * 8, rel=0.04)
+    assert_rows([(row.doc_id, row.text) for row in result], rows)
+
+
+def test_copies_that_far_outnumber_their_keys_are_still_sampled_finely(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.sharding._COPY_BITS", 8)
+    copies = spark.range(400_000).selectExpr("id AS doc_id", "'copy' AS text")
+    counts = assign_shards(copies, 4, ranges_per_shard=16).groupBy("shard").count().collect()
+    assert [count for _, count in counts] == pytest.approx([100_000] * 4, rel=0.1)
 
 
 def test_no_rows_give_no_rows(spark):
