@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import IDENTITY, WORD, identity, unwrap, whole_text, wrap
+from skyledger.llm.steps import Steps
 from skyledger.operators.columns import with_column_once
 
 
@@ -77,7 +78,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     if not (1 <= window < 64 and radius >= 1):
         raise ValueError("The window must be 1 to 63 lines and the radius at least 1.")
     rows = wrap(docs, *identity())
-    firsts = _first_occurrences(_with_chunks(rows, window, radius))
+    with Steps(docs.sparkSession) as steps:
+        # Joining a table, not an aggregate, lets adaptive execution split a row that is repeated very often.
+        firsts = steps.result(_first_occurrences(_with_chunks(rows, window, radius)))
     chunked = _with_chunks(rows.join(firsts, IDENTITY, "left"), window, radius)
     exempt = F.filter("chunks", lambda chunk: ~chunk["multi_line"])["place"]
     places = F.sort_array(F.concat(exempt, F.coalesce("firsts", F.array())))

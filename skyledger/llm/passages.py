@@ -185,7 +185,7 @@ def _search_shards(
 
 
 def find_spans(docs: DataFrame, search: Search, window: int, shard_words: int, group_size: int) -> DataFrame:
-    """The runs of words that a search of all shards reports: a document's identity, ``start`` and ``length``.
+    """The runs of words that a search of all shards reports: a document's identity and its ``spans``.
 
     An anchor with more than ``group_size`` passages is salted. Neither that nor ``shard_words`` changes the words
     that the runs cover.
@@ -206,10 +206,11 @@ def find_spans(docs: DataFrame, search: Search, window: int, shard_words: int, g
         place = F.struct(salted_key, "start", "length", "pivot", (F.col("salts") > 1).alias("salted"))
         wanted = steps.table(places.join(shared, "key").groupBy(*IDENTITY).agg(F.collect_set(place).alias("places")))
         steps.release(places, shared)
-        findings = steps.result(searched(texts.join(wanted, IDENTITY).mapInArrow(_quote, _PASSAGES)))
-    is_span = F.col("text").isNull()
-    spans = findings.where(is_span).unionByName(searched(findings.where(~is_span)))
-    return spans.select(*IDENTITY, "start", "length")
+        findings = steps.table(searched(texts.join(wanted, IDENTITY).mapInArrow(_quote, _PASSAGES)))
+        is_span = F.col("text").isNull()
+        spans = findings.where(is_span).unionByName(searched(findings.where(~is_span)))
+        # Joining a table, not an aggregate, lets adaptive execution split a row that is repeated very often.
+        return steps.result(spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "length")).alias("spans")))
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -244,7 +245,7 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rows with the given runs of words cut from ``text``, and all else in it left as it was.
+    """The rows with the runs of ``find_spans`` cut from ``text``, and all else in it left as it was.
 
     Adds ``n_words``, ``n_removed`` and ``spans``: the maximal runs that were cut, as ``start`` and ``length`` in
     words of the original text.
@@ -255,9 +256,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             for portion in text_portions(texts, _PORTION_BYTES):
                 yield _cut(texts[portion], their_spans[portion])
 
-    by_document = spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     # Declared nondeterministic only so that a later filter cannot make Catalyst run it twice.
     edit = F.arrow_udf(cut, _EDIT).asNondeterministic()(whole_text("row.text"), "spans")
-    edited = wrap(docs, *identity()).join(by_document, IDENTITY, "left").withColumn("edit", edit)
+    edited = wrap(docs, *identity()).join(spans, IDENTITY, "left").withColumn("edit", edit)
     counts = {name: F.col("edit")[name] for name in ("n_words", "n_removed", "spans")}
     return unwrap(edited, text=F.coalesce("edit.text", "row.text"), **counts)

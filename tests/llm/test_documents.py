@@ -29,3 +29,19 @@ def test_texts_without_an_id_are_not_mistaken_for_each_other(spark, remove, look
     repeated, unique = lookalikes
     result = remove(documents(spark, [(1, repeated), (None, repeated), (None, unique)]))
     assert_rows(result.select("doc_id", "text"), [(1, repeated), (None, ""), (None, unique)])
+
+
+@EDITORS
+def test_a_row_that_fills_a_third_of_the_table_is_edited_by_several_tasks(spark, remove, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    rows = [(None, paragraph(1, 100))] * 20 + [(doc_id, "a\nb") for doc_id in range(40)]
+    result = remove(documents(spark, rows))
+    assert sum(bool(row.text) for row in result.collect()) == 21
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
