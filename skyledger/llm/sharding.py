@@ -32,9 +32,9 @@ class _Ranges:
     overfull: list[int]
 
 
-def _with_key(records: DataFrame, number: Column) -> DataFrame:
-    """Set ``copy``, a hash of the number that tells a row from others with its text, and the row's ``key``."""
-    of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(whole_text("row.text")), _COPY_BITS + 1), _COPY_BITS)
+def _told_apart(records: DataFrame, number: Column) -> DataFrame:
+    """Set ``copy`` to a hash of the number that tells a row from others with its text, and end ``key`` in it."""
+    of_text = F.shiftleft(F.shiftright("key", _COPY_BITS), _COPY_BITS)
     of_copy = F.pmod("copy", F.lit(2**_COPY_BITS))
     return records.withColumn("copy", F.xxhash64(number)).withColumn("key", of_text + of_copy)
 
@@ -79,7 +79,7 @@ def _weighed(sizes: DataFrame, splitters: list[int], range_bytes: float) -> _Ran
 
 def _balanced_ranges(records: DataFrame, count: int) -> _Ranges:
     """About ``count`` ranges, none overfull unless its keys cannot divide it."""
-    with staged(records.drop("row")) as sizes:
+    with staged(records.select("key", "copy", "size")) as sizes:
         range_bytes = max((sizes.agg(F.sum("size")).first()[0] or 0) / count, 1.0)
         # The first splitters fall between texts. Only those that subdivide an overfull range may part copies.
         between_texts = {key >> _COPY_BITS << _COPY_BITS for key in _sampled_quantiles(sizes, range_bytes, seed=0)}
@@ -119,15 +119,16 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 64) -> D
     if min(shards, ranges_per_shard) < 1:
         raise ValueError("There must be at least one shard and one range per shard.")
     size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
-    records = _with_key(wrap(docs, size), F.col("row.doc_id"))
+    text_hash = F.shiftrightunsigned(F.xxhash64(whole_text()), 1).alias("key")
+    records = _told_apart(wrap(docs, "doc_id", size, text_hash), F.col("doc_id"))
     ranges = _balanced_ranges(records, shards * ranges_per_shard)
     if ranges.overfull:
         # Positions are only ever read back from the table, so a repeated task cannot hand out others.
-        renumbered = materialise(_with_key(records.where(_is_crowded(ranges)), F.monotonically_increasing_id()))
+        renumbered = materialise(_told_apart(records.where(_is_crowded(ranges)), F.monotonically_increasing_id()))
         records = records.where(~_is_crowded(ranges)).union(renumbered)
         ranges = _balanced_ranges(records, shards * ranges_per_shard)
     shard_of, first_slot = (F.get(_constants(values), "range") for values in _deal(ranges.totals, shards))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")) - 1
+    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "doc_id")) - 1
     ranged = records.withColumn("range", _range_of_key(ranges.splitters))
     return unwrap(ranged, "size", shard=shard_of.cast("int"), slot=first_slot + place)
 

@@ -29,15 +29,15 @@ def plans_of(spark, corpus_dir, configure, monkeypatch, capsys):
     return lambda job: job(spark, corpus_dir).explain("formatted") or capsys.readouterr().out
 
 
-def text_shuffles(plans: str) -> int:
-    return sum(bool(re.search(r"\b(text|ids)#", inputs)) for inputs in re.findall(r"\) Exchange\n(Input .*)", plans))
+def shuffled_columns(plans: str) -> set[str]:
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\n(Input .*)", plans))))
 
 
 @pytest.mark.parametrize("job", [jobs.quality_rules, jobs.exact_dedup, jobs.line_dedup, jobs.sharding])
 def test_built_in_operators_run_no_python_and_no_product(plans_of, job):
     plans = plans_of(job)
     assert "Scan parquet" in plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
-    assert job is jobs.line_dedup or text_shuffles(plans) == 0
+    assert job is jobs.line_dedup or shuffled_columns(plans).isdisjoint({"text", "ids", "row"})
 
 
 def test_coding_runs_once_each_way_and_shuffles_nothing(plans_of):
@@ -47,7 +47,8 @@ def test_coding_runs_once_each_way_and_shuffles_nothing(plans_of):
 
 def test_packing_tokenises_once_and_shuffles_no_token(plans_of):
     plans = plans_of(jobs.best_fit_packing)
-    assert plans.count(") MapInArrow") == 1 and text_shuffles(plans) == 0 and "SinglePartition" not in plans
+    assert plans.count(") MapInArrow") == 1 and "SinglePartition" not in plans
+    assert shuffled_columns(plans).isdisjoint({"text", "ids"})
 
 
 def test_only_the_table_behind_the_result_outlasts_a_job(spark, corpus_dir):
