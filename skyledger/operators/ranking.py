@@ -1,7 +1,7 @@
 """The best row or rows per key, and the place of every row.
 
 Picking the best discards losers before the shuffle, so a key with very many rows costs each map task
-only as many rows as are asked for.
+only as many rows as are asked for. ``keep_highest`` can trade that for one shuffle fewer.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,8 +25,14 @@ def top_rows(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
-def keep_highest(rows: DataFrame, keys: Sequence[str], *by: str) -> DataFrame:
-    """The row of each key that is highest in the ``by`` columns. Rows that tie in them must be equal."""
+def keep_highest(rows: DataFrame, keys: Sequence[str], *by: str, gather: Sequence[str] = ()) -> DataFrame:
+    """The row of each key that is highest in the ``by`` columns. Rows that tie in them must be equal.
+
+    ``gather`` names those of the keys to shuffle by. Losers then travel too, but a join or grouping on these
+    columns needs no second shuffle, and rows that stay beside their neighbours compress far better.
+    """
+    if gather:
+        rows = rows.repartition(*gather)
     if len(by) > 1:
         return top_rows(rows, keys, [F.desc(name) for name in by], 1, "_rank").drop("_rank")
     # One aggregate per column, not one struct: numbers then stay in a hash aggregation, with no sort.

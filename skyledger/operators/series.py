@@ -2,11 +2,15 @@
 
 Nothing stops runs from storing a key many times: a city that every collector polls has a copy per
 collector. The row with the highest id, the one stored last, is the one that counts. Rows with a null in
-their key belong to no series. Each reduction here combines copies before its shuffle, and what remains
-of a city is bounded by the calendar rather than by how often it was polled.
+their key belong to no series. Each reduction here combines copies before its shuffle, or straight after it
+when told what to ``gather`` by (see ``keep_highest``). What remains of a city is bounded by the calendar
+rather than by how often it was polled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import valid_at
 from skyledger.operators.columns import with_column_once
@@ -24,15 +28,23 @@ def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(" and ".join(f"{name} is not null" for name in names))
 
 
-def observation_series(observations: DataFrame) -> DataFrame:
+def _last_per_moment(rows: DataFrame, key: Sequence[str], gather: Sequence[str]) -> DataFrame:
+    """Rows that are gathered by ``valid_date`` keep that column, as the date of their moment."""
+    rows = with_moment(rows)
+    if "valid_date" in gather:
+        rows, key = rows.withColumn("valid_date", F.col("valid_at").cast("date")), [*key, "valid_date"]
+    return keep_highest(rows, key, "id", gather=gather)
+
+
+def observation_series(observations: DataFrame, gather: Sequence[str] = ()) -> DataFrame:
     """One observation per ``city`` and ``valid_at``."""
-    return keep_highest(with_moment(observations), ["city", "valid_at"], "id")
+    return _last_per_moment(observations, ["city", "valid_at"], gather)
 
 
-def hourly_vintages(hourly_forecast: DataFrame) -> DataFrame:
+def hourly_vintages(hourly_forecast: DataFrame, gather: Sequence[str] = ()) -> DataFrame:
     """One forecast per ``city``, ``valid_at``, ``model`` and ``forecast_taken``."""
-    forecasts = with_moment(without_nulls(hourly_forecast, "model", "forecast_taken"))
-    return keep_highest(forecasts, ["city", "valid_at", "model", "forecast_taken"], "id")
+    forecasts = without_nulls(hourly_forecast, "model", "forecast_taken")
+    return _last_per_moment(forecasts, ["city", "valid_at", "model", "forecast_taken"], gather)
 
 
 def newest_hourly(hourly_forecast: DataFrame) -> DataFrame:
@@ -41,10 +53,10 @@ def newest_hourly(hourly_forecast: DataFrame) -> DataFrame:
     return keep_highest(forecasts, ["city", "valid_at", "model"], "forecast_taken", "id")
 
 
-def daily_vintages(daily_forecast: DataFrame) -> DataFrame:
+def daily_vintages(daily_forecast: DataFrame, gather: Sequence[str] = ()) -> DataFrame:
     """One forecast per ``city``, ``model``, ``valid_date`` and ``forecast_taken``."""
     key = ["city", "model", "valid_date", "forecast_taken"]
-    return keep_highest(without_nulls(daily_forecast, *key), key, "id")
+    return keep_highest(without_nulls(daily_forecast, *key), key, "id", gather=gather)
 
 
 def newest_daily(daily_forecast: DataFrame) -> DataFrame:

@@ -16,19 +16,23 @@ def _prefixed(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{side}_{name}" for name in on_both_sides})
 
 
-def forecast_pairs(hourly_forecast: DataFrame, observations: DataFrame) -> DataFrame:
+def forecast_pairs(hourly_forecast: DataFrame, observations: DataFrame, shuffle_once: bool = False) -> DataFrame:
     """Each hourly forecast made no later than its moment, with the observation of that city and moment.
 
     Clock times are compared as stored. Both sides are reduced to one row per key before the join, so
     the most polled city weighs no more than any other, in the scores and in the tasks. Columns that both
     sides have start with ``forecast_`` or ``observed_``; those that a caller does not use are never read.
+
+    ``shuffle_once`` reduces each side in the join's own shuffle, which moves less unless most rows are copies.
     """
-    forecasts = hourly_vintages(hourly_forecast).where(F.col("valid_at") >= F.col("forecast_taken"))
+    moment = ["city", "valid_at"]
+    gather = moment if shuffle_once else ()
+    forecasts = hourly_vintages(hourly_forecast, gather).where(F.col("valid_at") >= F.col("forecast_taken"))
     # Neither side is ever broadcast, and the pairs come out partitioned so that cases need no further shuffle.
-    observed = observation_series(observations).hint("merge")
+    observed = observation_series(observations, gather).hint("merge")
     return (
         _prefixed(forecasts, "forecast")
-        .join(_prefixed(observed, "observed"), ["city", "valid_at"])
+        .join(_prefixed(observed, "observed"), moment)
         .withColumns({"valid_date": F.col("valid_at").cast("date"), "lead_hours": lead_hours()})
     )
 

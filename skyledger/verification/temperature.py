@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, date_and_time
+from skyledger.functions.clock import HOUR, date_and_time, valid_at
 from skyledger.functions.measures import array_sum, if_possible, is_possible, settled
 from skyledger.operators.joins import join_as_of
 from skyledger.operators.ranking import top_rows
@@ -133,19 +133,20 @@ def daily_extremes_error(daily_forecast: DataFrame, observations: DataFrame, min
 
     A day is scored only if it has ``min_rows`` possible temperatures; with fewer, its extremes may be missed.
     """
+    city_day = ["city", "valid_date"]
     observed_days = (
-        observation_series(observations)
+        observation_series(observations, gather=city_day)
         .where(is_possible("temperature"))
-        .groupBy("city", F.col("valid_at").cast("date").alias("valid_date"))
+        .groupBy(*city_day)
         .agg(F.count("*").alias("rows"), F.min("temperature").alias("min"), F.max("temperature").alias("max"))
         .where(F.col("rows") >= min_rows)
     )
     errors = [(if_possible(f"{end}_temperature") - F.col(end)).alias(end) for end in ("min", "max")]
     return (
-        daily_vintages(daily_forecast)
+        daily_vintages(daily_forecast, gather=city_day)
         .withColumn("lead_days", F.datediff("valid_date", F.col("forecast_taken").cast("date")))
         .where(F.col("lead_days") >= 0)
-        .join(observed_days.hint("merge"), ["city", "valid_date"])
+        .join(observed_days.hint("merge"), city_day)
         .unpivot(["model", "lead_days"], errors, "measure", "error")
         .where(F.col("error").isNotNull())
         .groupBy("model", "lead_days", "measure")
@@ -155,8 +156,11 @@ def daily_extremes_error(daily_forecast: DataFrame, observations: DataFrame, min
 
 def scorecard(hourly_forecast: DataFrame, daily_forecast: DataFrame, observations: DataFrame) -> DataFrame:
     """Errors per ``measure``, model and ``lead_time``: hours for ``hourly``, and days for ``min`` and ``max``."""
-    hourly = error_by_lead(forecast_pairs(hourly_forecast, observations)).withColumn("measure", F.lit("hourly"))
-    daily = daily_extremes_error(daily_forecast, observations)
+    # Forecasts beyond the last observation have no pair yet, so they need not be shuffled.
+    last_seen = observations.select(F.max(valid_at())).scalar()
+    pairs = forecast_pairs(hourly_forecast.where(valid_at() <= last_seen), observations, shuffle_once=True)
+    hourly = error_by_lead(pairs).withColumn("measure", F.lit("hourly"))
+    daily = daily_extremes_error(daily_forecast.where(F.col("valid_date") <= last_seen.cast("date")), observations)
     hourly, daily = (
         scores.select("measure", "model", F.col(lead).alias("lead_time"), "pairs", "bias", "mae")
         for scores, lead in ((hourly, "lead_hours"), (daily, "lead_days"))
