@@ -6,9 +6,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.schemas import Columns, Table, ddl
+from skyledger.schemas import Columns, Table
 from skyledger.session import run_together
 from skyledger.sources.scratch import scratch_path
+from skyledger.sources.sizing import read_parquet
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,7 @@ class Dataset:
     def _read(self, name: str, columns: Columns) -> DataFrame:
         if self._committed.exists(table := Table(name, columns)):
             return self._committed.read(table)
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.path}/{name}.parquet")
+        return read_parquet(self.spark, columns, f"{self.path}/{name}.parquet")
 
     @property
     def endpoints(self) -> DataFrame:

@@ -20,8 +20,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import Table, ddl
+from skyledger.schemas import Table
 from skyledger.sources.files import Folder
+from skyledger.sources.sizing import read_parquet
 
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 """Spark's name for the partition of rows without a day. It sorts after every date."""
@@ -236,7 +237,7 @@ class Warehouse:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return conform(table, self.spark.range(0).drop("id"))
-        return self.spark.read.schema(ddl(table.columns)).parquet(*(f"{self.path}/{name}" for name in folders))
+        return read_parquet(self.spark, table.columns, *(f"{self.path}/{name}" for name in folders))
 
     def _write(self, table: Table, rows: DataFrame, may_add_ids: bool = True) -> list[str]:
         name = f"{table.name}/{uuid4().hex}"
