@@ -1,6 +1,7 @@
 """Tasks stay small however large a table is."""
 
 from random import Random
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,3 +62,17 @@ def test_a_session_is_left_alone_for_small_tables_or_on_request(spark, dataset,
 def test_a_setting_for_still_smaller_tasks_stays(spark, dataset):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2m")
     assert Dataset(spark, dataset(HOURLY_FORECAST)).hourly_forecast.rdd.getNumPartitions() >= ROWS // 2
+
+
+@pytest.mark.parametrize("job", ["upsert_current_forecast"])
+def test_newest_forecasts_are_picked_a_few_megabytes_to_a_task(spark, dataset, job):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert ready_made_jobs()[job](spark, dataset(HOURLY_FORECAST)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (scan,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds
+    assert tracker.getStageInfo(scan).numTasks >= ROWS // 8
