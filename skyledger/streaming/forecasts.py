@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.operators.joins import BROADCAST_ROWS
 from skyledger.operators.ranking import keep_highest
 from skyledger.operators.series import without_nulls
 from skyledger.reports.vintages import change_alerts
@@ -43,19 +44,30 @@ CHANGE_ALERTS = Table(
 )
 
 
+def _narrowed(entries: DataFrame, touched: DataFrame) -> DataFrame:
+    """The entries of the touched cities, and of any that hash like them.
+
+    However many cities there are, their hashes are few enough to broadcast, so the log is not shuffled for this.
+    """
+    bucket = F.pmod(F.hash("city"), F.lit(BROADCAST_ROWS))
+    buckets = F.broadcast(touched.select(bucket.alias("bucket")).distinct())
+    return entries.join(buckets, bucket == F.col("bucket"), "left_semi")
+
+
 def _derive_per_city_day(
     stream: DataFrame, warehouse: Warehouse, log: Table, result: Table, derive: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
     key = [name for name in log.columns if name in (*_TARGET, *_VINTAGE, "valid_time")]
+    hours_of_a_day = [*_TARGET, *_VINTAGE] if "valid_time" in key else ()
 
     def latest(entries: DataFrame) -> DataFrame:
-        return keep_highest(entries, key, "id")
+        return keep_highest(entries, key, "id", gather=hours_of_a_day)
 
     def update(batch: DataFrame) -> None:
         days = warehouse.append(log, latest(batch))
         warehouse.consolidate(log, days, APPENDS_PER_DAY, latest)
         with staged(batch.select(*_CITY_DAY).distinct()) as touched:
-            fresh = derive(warehouse.read(log, days).join(touched, _CITY_DAY, "left_semi"))
+            fresh = derive(_narrowed(warehouse.read(log, days), touched)).join(touched, _CITY_DAY, "left_semi")
             standing = warehouse.read(result, days).join(touched, _CITY_DAY, "left_anti")
             warehouse.replace(result, fresh.unionByName(standing), days)
 
@@ -64,7 +76,7 @@ def _derive_per_city_day(
 
 def _daily_scores(log: DataFrame) -> DataFrame:
     observed = log.where(F.col("model").isNull()).drop("model", "forecast_taken")
-    pairs = temperature_pairs(forecast_pairs(log, observed))
+    pairs = temperature_pairs(forecast_pairs(log, observed, shuffle_once=True))
     return pairs.groupBy(*_TARGET).agg(
         F.count("*").alias("pairs"), F.avg(F.abs("error")).alias("mae"), F.max(F.abs("error")).alias("worst_miss")
     )

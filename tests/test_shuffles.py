@@ -3,8 +3,11 @@
 import pytest
 
 from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
+from skyledger.sources.landing import stream_landed
+from skyledger.streaming import forecasts
+from skyledger.streaming.sink import drain
 from skyledger.verification.temperature import scorecard
-from tests.builders import forecast, observed, stored
+from tests.builders import at, forecast, frame, numbered, observed, stored
 from tests.comparison import assert_rows
 
 
@@ -24,3 +27,21 @@ def test_a_scorecard_shuffles_each_side_of_its_joins_once(spark, plan):
     scores = scorecard(stored(spark, HOURLY_FORECAST, *hours), stored(spark, DAILY_FORECAST, *days), observations)
     assert plan(scores).count("Exchange hashpartitioning(city") == 4
     assert_rows(scores, [("hourly", "MetOffice", 19, 1, 2.0, 2.0), ("min", "MetOffice", 0, 1, -3.0, 3.0)])
+
+
+def test_live_scores_shuffle_each_side_once(spark, plan):
+    entries = numbered([forecast(1, 0, temperature=9.0), forecast(1, 0, temperature=7.0), observed(1, temperature=5.0)])
+    scores = forecasts._daily_scores(frame(spark, forecasts.TEMPERATURE_LOG.columns, entries))
+    assert plan(scores).count("Exchange ") == 3
+    assert_rows(scores, [("Alder", "MetOffice", at(0).date(), 1, 2.0, 2.0)])
+
+
+def test_a_city_that_hashes_like_a_touched_one_keeps_its_one_score(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecasts, "BROADCAST_ROWS", 1)
+    landing, columns = str(tmp_path / "landing"), forecasts.TEMPERATURE_LOG.columns
+    for name in ("Alder", "Birch"):
+        entries = numbered([forecast(1, 0, city=name, temperature=7.0), observed(1, name, temperature=5.0)])
+        frame(spark, columns, entries).write.mode("append").parquet(landing)
+        both = stream_landed(spark, landing, columns, "parquet")
+        drain(forecasts.forecast_scores_writer(both, both.where("model is null"), warehouse))
+    assert_rows(warehouse.read(forecasts.FORECAST_SCORES).select("city", "mae"), [("Alder", 2.0), ("Birch", 2.0)])
