@@ -64,7 +64,7 @@ def test_a_setting_for_still_smaller_tasks_stays(spark, dataset):
     assert Dataset(spark, dataset(HOURLY_FORECAST)).hourly_forecast.rdd.getNumPartitions() >= ROWS // 2
 
 
-@pytest.mark.parametrize("job", ["upsert_current_forecast", "forecast_warnings"])
+@pytest.mark.parametrize("job", ["upsert_current_forecast", "forecast_warnings", "model_consensus"])
 def test_newest_forecasts_are_picked_a_few_megabytes_to_a_task(spark, dataset, job):
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
