@@ -120,9 +120,10 @@ def point_in_time_forecasts(
 
 def daily_hourly_consistency(hourly_forecast: DataFrame, daily_forecast: DataFrame) -> DataFrame:
     """Each daily forecast beside what the same vintage's hourly one implies, where that covers the day."""
+    vintage_day = [*_TARGET, "forecast_taken"]
     days = (
-        hourly_vintages(hourly_forecast)
-        .groupBy("city", "model", F.col("valid_at").cast("date").alias("valid_date"), "forecast_taken")
+        hourly_vintages(hourly_forecast, gather=vintage_day)
+        .groupBy(*vintage_day)
         .agg(
             F.count("*").alias("hours"),
             F.min("temperature").alias("hourly_min"),
@@ -131,7 +132,7 @@ def daily_hourly_consistency(hourly_forecast: DataFrame, daily_forecast: DataFra
         )
         .where(F.col("hours") >= 24)
     )
-    return days.join(daily_vintages(daily_forecast).hint("merge"), [*_TARGET, "forecast_taken"]).select(
+    return days.join(daily_vintages(daily_forecast).hint("merge"), vintage_day).select(
         "city",
         "model",
         "forecast_taken",

@@ -2,6 +2,7 @@
 
 import pytest
 
+from skyledger.reports.vintages import daily_hourly_consistency
 from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
 from skyledger.sources.landing import stream_landed
 from skyledger.streaming import forecasts
@@ -45,3 +46,11 @@ def test_a_city_that_hashes_like_a_touched_one_keeps_its_one_score(spark, wareho
         both = stream_landed(spark, landing, columns, "parquet")
         drain(forecasts.forecast_scores_writer(both, both.where("model is null"), warehouse))
     assert_rows(warehouse.read(forecasts.FORECAST_SCORES).select("city", "mae"), [("Alder", 2.0), ("Birch", 2.0)])
+
+
+def test_hours_are_reduced_summed_and_joined_to_their_day_in_one_shuffle(spark, plan):
+    hours = [forecast(hour, 0, temperature=float(hour), rain_volume=rain) for rain in (9.0, 0.5) for hour in range(24)]
+    days = stored(spark, DAILY_FORECAST, forecast(0, 0))
+    compared = daily_hourly_consistency(stored(spark, HOURLY_FORECAST, *hours), days)
+    assert plan(compared).count("Exchange ") == 2
+    assert_rows(compared.select("hourly_min", "hourly_max", "hourly_rain"), [(0.0, 23.0, 12.0)])
