@@ -44,7 +44,16 @@ def rows_per_file(folder):
     return [pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")]
 
 
-@pytest.mark.parametrize("job", ["append_tables", "apply_retention", "collection_run", "incremental_ingest"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "append_tables",
+        "apply_retention",
+        "collection_run",
+        "incremental_ingest",
+        "load_hourly_forecasts",
+    ],
+)
 def test_stored_rows_are_copied_a_few_megabytes_to_a_task(spark, dataset, tmp_path, job):
     ready_made_jobs()[job](spark, dataset(HOURLY_FORECAST), out_dir=str(tmp_path / "out"))
     sizes = rows_per_file(tmp_path / "out" / HOURLY_FORECAST.name)
