@@ -52,6 +52,7 @@ def rows_per_file(folder):
         "collection_run",
         "incremental_ingest",
         "load_hourly_forecasts",
+        "assign_row_id",
     ],
 )
 def test_stored_rows_are_copied_a_few_megabytes_to_a_task(spark, dataset, tmp_path, job):
