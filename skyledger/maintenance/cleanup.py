@@ -14,9 +14,17 @@ from skyledger.sources.warehouse import Warehouse
 
 
 def without_copies(table: Table, rows: DataFrame) -> DataFrame:
-    """Of rows that agree in every value, the one with the lowest id, and the number of ``copies``."""
+    """Of rows that agree in every value, the one with the lowest id, and the number of ``copies``.
+
+    The hours of a day, or the days of a daily vintage, are shuffled together. Side by side they compress far
+    better than when scattered by their values, both in the shuffle and in the files written from it.
+    """
+    neighbours = [name for name in ("city", "model", "forecast_taken") if name in table.values]
+    if "valid_time" in table.values:
+        neighbours.append("valid_date")
     lineage = [F.min_by(name, "id").alias(name) for name in table.lineage if name in rows.columns]
-    return rows.groupBy(*table.values).agg(F.min("id").alias("id"), F.count("*").alias("copies"), *lineage)
+    copies = rows.repartition(*(neighbours or table.values)).groupBy(*table.values)
+    return copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *lineage)
 
 
 def compact_tables(warehouse: Warehouse, rows_by_table: Mapping[Table, DataFrame]) -> DataFrame:

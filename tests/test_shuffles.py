@@ -1,7 +1,9 @@
 """Large tables are shuffled and sorted no more often than their results need."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.maintenance.cleanup import without_copies
 from skyledger.reports.vintages import daily_hourly_consistency
 from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
 from skyledger.sources.landing import stream_landed
@@ -30,6 +32,15 @@ def test_a_scorecard_shuffles_each_side_of_its_joins_once(spark, plan):
     assert_rows(scores, [("hourly", "MetOffice", 19, 1, 2.0, 2.0), ("min", "MetOffice", 0, 1, -3.0, 3.0)])
 
 
+def test_compaction_keeps_the_hours_of_a_day_together(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    hours = [forecast(hour, 0, temperature=float(hour)) for hour in range(24)]
+    survivors = without_copies(HOURLY_FORECAST, stored(spark, HOURLY_FORECAST, *hours, *hours))
+    rows = survivors.select("id", "copies", F.spark_partition_id().alias("task")).collect()
+    assert_rows([row[:2] for row in rows], [(number, 2) for number in range(1, 25)])
+    assert len({row.task for row in rows}) == 1
+
+
 def test_live_scores_shuffle_each_side_once(spark, plan):
     entries = numbered([forecast(1, 0, temperature=9.0), forecast(1, 0, temperature=7.0), observed(1, temperature=5.0)])
     scores = forecasts._daily_scores(frame(spark, forecasts.TEMPERATURE_LOG.columns, entries))
