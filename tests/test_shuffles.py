@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.maintenance.cleanup import without_copies
+from skyledger.maintenance.observed_rain import recent_rainfall
 from skyledger.reports.vintages import daily_hourly_consistency
-from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
+from skyledger.schemas import DAILY_FORECAST, GAUGE_READINGS, HOURLY_FORECAST, OBSERVATIONS
 from skyledger.sources.landing import stream_landed
 from skyledger.streaming import forecasts
 from skyledger.streaming.sink import drain
 from skyledger.verification.temperature import scorecard
-from tests.builders import at, forecast, frame, numbered, observed, stored
+from tests.builders import at, forecast, frame, numbered, observed, reading, stored
 from tests.comparison import assert_rows
 
 
@@ -41,6 +42,17 @@ def test_compaction_keeps_the_hours_of_a_day_together(spark, configure):
     assert len({row.task for row in rows}) == 1
 
 
+def test_readings_are_sorted_once_to_find_the_last_four(spark, plan):
+    values = [8.0, 1.0, None, 2.0, -1.0, 3.0, 6.0]
+    history = frame(spark, GAUGE_READINGS, numbered(reading("007", hour, value) for hour, value in enumerate(values)))
+    asked = [("DEFRA", "007", at(hour)) for hour in (-1, 0, 2, 2.5, 5, 900)] + [("NRW", "007", at(5))]
+    moments = frame(spark, {"provider": "string", "station_id": "string", "valid_at": "timestamp_ntz"}, asked)
+    recent = recent_rainfall(history, moments).drop("provider", "station_id")
+    assert plan(recent).count("Sort [") == 1
+    expected = {0: (8, 8, 8), 2: (8, 1, 4.5), 2.5: (8, 1, 4.5), 5: (8, 1, 3.5), 900: (6, 1, 3)}
+    assert_rows(recent, [(at(hour), *map(float, summary)) for hour, summary in expected.items()])
+
+
 def test_live_scores_shuffle_each_side_once(spark, plan):
     entries = numbered([forecast(1, 0, temperature=9.0), forecast(1, 0, temperature=7.0), observed(1, temperature=5.0)])
     scores = forecasts._daily_scores(frame(spark, forecasts.TEMPERATURE_LOG.columns, entries))
