@@ -106,4 +106,5 @@ class Dataset:
             # Only days that a nightly overwrite is still to reach are worth files of their own.
             (newest,) = rows.selectExpr("date(max(forecast_taken))").first()
             table = replace(table, part=f"if(valid_date >= date '{newest}' - 1, valid_date, null)" if newest else None)
-        warehouse.append(table, rows)
+        # A task of a bulk copy has rows enough for each day's file, so the table is not shuffled to gather them.
+        warehouse.append(replace(table, gather_days=False), rows)

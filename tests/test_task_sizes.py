@@ -10,7 +10,7 @@ import pytest
 from skyledger.catalogue import ready_made_jobs
 from skyledger.defaults import AS_OF
 from skyledger.functions.clock import HOUR
-from skyledger.schemas import HOURLY_FORECAST
+from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST
 from skyledger.sources.dataset import Dataset
 from tests.builders import MIDNIGHT, arrow_table, forecast, numbered, write_dataset
 
@@ -86,3 +86,8 @@ def test_newest_forecasts_are_picked_a_few_megabytes_to_a_task(spark, dataset, j
     tracker = context.statusTracker()
     (scan,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds
     assert tracker.getStageInfo(scan).numTasks >= ROWS // 8
+
+
+def test_stored_daily_rows_are_written_by_the_tasks_that_read_them(spark, dataset, tmp_path):
+    ready_made_jobs()["catch_up_runs"](spark, dataset(DAILY_FORECAST), out_dir=str(tmp_path / "out"))
+    assert rows_per_file(tmp_path / "out" / DAILY_FORECAST.name) == [8, 8, 8]
