@@ -1,5 +1,6 @@
 """Tasks stay small however large a table is."""
 
+import re
 from random import Random
 from uuid import uuid4
 
@@ -10,7 +11,7 @@ import pytest
 from skyledger.catalogue import ready_made_jobs
 from skyledger.defaults import AS_OF
 from skyledger.functions.clock import HOUR
-from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST
+from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
 from skyledger.sources.dataset import Dataset
 from tests.builders import MIDNIGHT, arrow_table, forecast, numbered, write_dataset
 
@@ -91,3 +92,11 @@ def test_newest_forecasts_are_picked_a_few_megabytes_to_a_task(spark, dataset, j
 def test_stored_daily_rows_are_written_by_the_tasks_that_read_them(spark, dataset, tmp_path):
     ready_made_jobs()["catch_up_runs"](spark, dataset(DAILY_FORECAST), out_dir=str(tmp_path / "out"))
     assert rows_per_file(tmp_path / "out" / DAILY_FORECAST.name) == [8, 8, 8]
+
+
+@pytest.mark.parametrize("count", [ROWS, 2 * ROWS])
+def test_trailing_windows_are_spread_over_more_tasks_as_the_table_grows(spark, dataset, capsys, count):
+    result = ready_made_jobs()["rolling_conditions"](spark, dataset(OBSERVATIONS, count))
+    result.explain()
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == {str(count // 4)}
+    assert sorted(row.observed for row in result.collect()) == list(range(1, count + 1))
