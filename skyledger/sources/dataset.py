@@ -9,8 +9,8 @@ from skyledger import schemas
 from skyledger.schemas import Columns, Table
 from skyledger.session import run_together
 from skyledger.sources.scratch import scratch_path
-from skyledger.sources.sizing import read_parquet
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.sizing import read_parquet, share_row_groups
+from skyledger.sources.warehouse import Transform, Warehouse
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,10 @@ class Dataset:
     def _committed(self) -> Warehouse:
         return Warehouse(self.spark, self.path)
 
-    def _read(self, name: str, columns: Columns) -> DataFrame:
+    def _read(self, name: str, columns: Columns, divide_files: Transform = lambda rows: rows) -> DataFrame:
         if self._committed.exists(table := Table(name, columns)):
             return self._committed.read(table)
-        return read_parquet(self.spark, columns, f"{self.path}/{name}.parquet")
+        return divide_files(read_parquet(self.spark, columns, f"{self.path}/{name}.parquet"))
 
     @property
     def endpoints(self) -> DataFrame:
@@ -80,7 +80,7 @@ class Dataset:
 
     def stored(self, table: Table) -> DataFrame:
         """The rows that the dataset holds for one of the three weather tables."""
-        return self._read(table.name, table.content)
+        return self._read(table.name, table.content, share_row_groups)
 
     def weather_tables(self, warehouse: Warehouse | None = None) -> dict[Table, DataFrame]:
         """The rows of all three weather tables. A warehouse's own version of one takes precedence."""

@@ -4,9 +4,12 @@ Weather rows take a few bytes each in Parquet and over a hundred in memory. Spar
 bytes, so by default one task would sort or group tens of millions of them, and spill most.
 """
 
+from functools import reduce
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.schemas import Columns, ddl
 from skyledger.session import shuffle_partitions
@@ -29,6 +32,14 @@ _MOST_PARTITIONS = 20_000
 _SETTINGS_LOCK = Lock()
 
 
+def _table_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def _needs_fitting(rows: DataFrame) -> bool:
+    return _table_bytes(rows) > _SPLIT_BYTES and rows.sparkSession.conf.get(FIT_TASKS, "true").lower() != "false"
+
+
 def _fit_tasks(spark: SparkSession, table_bytes: int) -> None:
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     partitions = min(table_bytes // _TABLE_BYTES_PER_PARTITION, _MOST_PARTITIONS)
@@ -47,7 +58,34 @@ def read_parquet(spark: SparkSession, columns: Columns, *paths: str) -> DataFram
     split makes the session's tasks smaller from then on. Settings that ask for still smaller ones stay.
     """
     rows = spark.read.schema(ddl(columns)).parquet(*paths)
-    table_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    if table_bytes > _SPLIT_BYTES and spark.conf.get(FIT_TASKS, "true").lower() != "false":
-        _fit_tasks(spark, table_bytes)
+    if _needs_fitting(rows):
+        _fit_tasks(spark, _table_bytes(rows))
     return rows
+
+
+def _largest_split(rows: DataFrame) -> tuple[int, float]:
+    """The most rows, and about the most bytes, that fall to one split of a file. No column is read."""
+    splits = rows.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start").count()
+    files = splits.groupBy("file_path").agg(
+        F.max("count").alias("rows"), (F.max("count") / F.sum("count") * F.max("file_size")).alias("bytes")
+    )
+    return files.agg(F.zeroifnull(F.max("rows")), F.zeroifnull(F.max("bytes"))).first()
+
+
+def share_row_groups(rows: DataFrame) -> DataFrame:
+    """The rows from ``read_parquet``, with each row group that spans several splits shared among as many tasks.
+
+    Spark gives a whole row group to one task however small its splits are, and itself writes groups of 128 MB.
+    Here each of the tasks scans the group and keeps a stretch of it. Repartitioning would not do: a task that writes
+    a wide shuffle holds its rows in memory too.
+    """
+    if not _needs_fitting(rows):
+        return rows
+    in_large_file = F.col("_metadata.file_size") >= 2 * _SPLIT_BYTES
+    most_rows, most_bytes = _largest_split(rows.where(in_large_file))
+    tasks = int(most_bytes // _SPLIT_BYTES)
+    if tasks < 2:
+        return rows
+    task = F.expr(f"_metadata.row_index div {ceil(most_rows / tasks)}") % tasks
+    shares = (rows.where(in_large_file & (task == number)) for number in range(tasks))
+    return reduce(DataFrame.union, shares, rows.where(~in_large_file))

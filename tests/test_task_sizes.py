@@ -1,12 +1,14 @@
 """Tasks stay small however large a table is."""
 
 import re
+import shutil
 from random import Random
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.catalogue import ready_made_jobs
 from skyledger.defaults import AS_OF
@@ -24,13 +26,13 @@ def dataset(spark, tmp_path):
     settings = spark.conf.getAll
     spark.conf.set("spark.sql.files.minPartitionNum", 1)
 
-    def write(table, count=ROWS):
+    def write(table, count=ROWS, rows_per_group=1):
         now = (AS_OF - MIDNIGHT) // HOUR
         rows = arrow_table(table.content, numbered(forecast(now + n / 4, now, temperature=-1.0) for n in range(count)))
         # Made-up bytes that do not compress, in a column that no job reads.
         padded = rows.append_column("padding", pa.array([Random(n).randbytes(2**20) for n in range(count)]))
         folder = write_dataset(tmp_path)
-        pq.write_table(padded, f"{folder}/{table.name}.parquet", row_group_size=1)
+        pq.write_table(padded, f"{folder}/{table.name}.parquet", row_group_size=rows_per_group)
         return folder
 
     yield write
@@ -100,3 +102,60 @@ def test_trailing_windows_are_spread_over_more_tasks_as_the_table_grows(spark, d
     result.explain()
     assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == {str(count // 4)}
     assert sorted(row.observed for row in result.collect()) == list(range(1, count + 1))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "append_tables",
+        "collection_run",
+        "incremental_ingest",
+        "load_hourly_forecasts",
+        "assign_row_id",
+    ],
+)
+def test_a_large_row_group_is_copied_by_several_tasks(spark, dataset, tmp_path, job):
+    ready_made_jobs()[job](spark, dataset(HOURLY_FORECAST, rows_per_group=ROWS), out_dir=str(tmp_path / "out"))
+    assert rows_per_file(tmp_path / "out" / HOURLY_FORECAST.name) == [8, 8, 8]
+
+
+def test_shared_row_groups_give_each_row_as_often_as_the_files_hold_it(spark, dataset, tmp_path):
+    name, files = f"{HOURLY_FORECAST.name}.parquet", [(41, 25), (17, 1), (2, 2)]
+    (folder := tmp_path / "mixed" / name).mkdir(parents=True)
+    for count, rows_per_group in files:
+        shutil.copy(f"{dataset(HOURLY_FORECAST, count, rows_per_group)}/{name}", folder / f"{count}.parquet")
+    rows = Dataset(spark, str(folder.parent)).hourly_forecast
+    assert dict(rows.dtypes) == HOURLY_FORECAST.content
+    assert sorted(row.id for row in rows.collect()) == sorted(n + 1 for count, _ in files for n in range(count))
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= 9
+
+
+def most_rows_shuffled_by_a_task(spark, action):
+    """Of the tasks of an action that scan a whole table of ``ROWS``, the most rows that one passes on."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    by_stage = [store.taskList(stage, 0, 1000) for stage in stages]
+    metrics = [tasks.apply(n).taskMetrics().get() for tasks in by_stage for n in range(tasks.size())]
+    scans = [task for task in metrics if task.inputMetrics().recordsRead() == ROWS]
+    return max(task.shuffleWriteMetrics().recordsWritten() for task in scans)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("upsert_current_forecast", HOURLY_FORECAST),
+        ("forecast_warnings", HOURLY_FORECAST),
+        ("model_consensus", HOURLY_FORECAST),
+        ("rolling_conditions", OBSERVATIONS),
+    ],
+)
+def test_the_newest_rows_of_a_large_row_group_are_picked_by_several_tasks(spark, dataset, job, table):
+    folder = dataset(table, rows_per_group=ROWS)
+    assert most_rows_shuffled_by_a_task(spark, lambda: ready_made_jobs()[job](spark, folder).collect()) == 8
