@@ -51,7 +51,7 @@ class Dataset:
     @property
     def responses(self) -> DataFrame:
         """One row per HTTP attempt of the collectors."""
-        return self._read("responses", schemas.RESPONSES)
+        return self._read("responses", schemas.RESPONSES, share_row_groups)
 
     @property
     def legacy_rows(self) -> DataFrame:

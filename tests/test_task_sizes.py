@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from skyledger.catalogue import ready_made_jobs
 from skyledger.defaults import AS_OF
 from skyledger.functions.clock import HOUR
-from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS
+from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS, RESPONSES
 from skyledger.sources.dataset import Dataset
-from tests.builders import MIDNIGHT, arrow_table, forecast, numbered, write_dataset
+from tests.builders import MIDNIGHT, arrow_table, forecast, met_office_body, numbered, response, write_dataset
 
 ROWS = 24
+CITIES = [f"Alder {number:02d}" for number in range(ROWS // 2)]
 
 
 @pytest.fixture
@@ -130,8 +131,8 @@ def test_shared_row_groups_give_each_row_as_often_as_the_files_hold_it(spark, da
     assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= 9
 
 
-def most_rows_shuffled_by_a_task(spark, action):
-    """Of the tasks of an action that scan a whole table of ``ROWS``, the most rows that one passes on."""
+def whole_scans(spark, action):
+    """The metrics of the tasks of an action that scan a whole table of ``ROWS``."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -143,8 +144,12 @@ def most_rows_shuffled_by_a_task(spark, action):
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     by_stage = [store.taskList(stage, 0, 1000) for stage in stages]
     metrics = [tasks.apply(n).taskMetrics().get() for tasks in by_stage for n in range(tasks.size())]
-    scans = [task for task in metrics if task.inputMetrics().recordsRead() == ROWS]
-    return max(task.shuffleWriteMetrics().recordsWritten() for task in scans)
+    return [task for task in metrics if task.inputMetrics().recordsRead() == ROWS]
+
+
+def most_rows_shuffled_by_a_task(spark, action):
+    """Of the tasks of an action that scan a whole table of ``ROWS``, the most rows that one passes on."""
+    return max(task.shuffleWriteMetrics().recordsWritten() for task in whole_scans(spark, action))
 
 
 @pytest.mark.parametrize(
@@ -159,3 +164,32 @@ def most_rows_shuffled_by_a_task(spark, action):
 def test_the_newest_rows_of_a_large_row_group_are_picked_by_several_tasks(spark, dataset, job, table):
     folder = dataset(table, rows_per_group=ROWS)
     assert most_rows_shuffled_by_a_task(spark, lambda: ready_made_jobs()[job](spark, folder).collect()) == 8
+
+
+@pytest.fixture
+def load_one_row_group(spark, dataset):
+    """Run a job on one large row group of responses, in which each city's comes twice and far apart.
+
+    Gives the result, and how many rows each task that scanned the group shuffled or wrote. The task that measures
+    the group passes on one.
+    """
+    body = met_office_body({"time": f"{AS_OF:%Y-%m-%dT%H}:00Z", "screenTemperature": 7})
+    rows = arrow_table(RESPONSES, [response("hourly", "MetOffice", body, run_ts=AS_OF, city=c) for c in 2 * CITIES])
+    # Made-up bytes that do not compress, in a column that no job reads.
+    padded = rows.append_column("padding", pa.array([Random(n).randbytes(2**20) for n in range(ROWS)]))
+    folder = dataset(HOURLY_FORECAST, 0)
+    pq.write_table(padded, f"{folder}/responses.parquet")
+
+    def run(job):
+        result = []
+        scans = whole_scans(spark, lambda: result.extend(ready_made_jobs()[job](spark, folder).collect()))
+        sizes = [task.shuffleWriteMetrics().recordsWritten() + task.outputMetrics().recordsWritten() for task in scans]
+        return sorted(result, key=lambda row: row.city), sorted(sizes)
+
+    return run
+
+
+def test_the_hourly_job_decodes_a_large_row_group_in_several_tasks(load_one_row_group):
+    result, sizes = load_one_row_group("collection_run")
+    assert [(row.city, row.row_count, row.top_temperature) for row in result] == [(city, 1, 7.0) for city in CITIES]
+    assert sizes == [1, 8, 8, 8]
