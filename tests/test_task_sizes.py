@@ -195,6 +195,13 @@ def test_the_hourly_job_decodes_a_large_row_group_in_several_tasks(load_one_row_
     assert sizes == [1, 8, 8, 8]
 
 
+def test_a_large_row_group_is_sorted_into_deliveries_by_several_tasks(load_one_row_group):
+    result, sizes = load_one_row_group("incremental_ingest")
+    assert [(row.city, row.row_count, row.top_temperature) for row in result] == [(city, 1, 7.0) for city in CITIES]
+    # The scans that find the first and last arrival pass on one row each.
+    assert sizes == [1, 1, 1, 1, 8, 8, 8]
+
+
 def test_a_large_row_group_is_decoded_for_the_serving_table_by_several_tasks(load_one_row_group):
     result, sizes = load_one_row_group("upsert_current_forecast")
     assert [(row.city, row.temperature, row.outcome) for row in result] == [(city, 7.0, "inserted") for city in CITIES]
