@@ -208,6 +208,12 @@ def test_copies_of_a_response_in_two_shares_of_a_row_group_load_once(load_one_ro
     assert sizes == [1, 8, 8, 8]
 
 
+def test_ids_stay_consecutive_across_the_shares_of_a_row_group(load_one_row_group):
+    result, sizes = load_one_row_group("assign_row_id")
+    assert [(row.id, row.city) for row in result] == list(enumerate(CITIES, start=1))
+    assert sizes == [1, 8, 8, 8]
+
+
 def test_a_large_row_group_is_decoded_for_the_serving_table_by_several_tasks(load_one_row_group):
     result, sizes = load_one_row_group("upsert_current_forecast")
     assert [(row.city, row.temperature, row.outcome) for row in result] == [(city, 7.0, "inserted") for city in CITIES]
