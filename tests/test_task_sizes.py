@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.catalogue import ready_made_jobs
 from skyledger.defaults import AS_OF
 from skyledger.functions.clock import HOUR
+from skyledger.ingest.loader import LOADED_REQUESTS, unseen_requests
 from skyledger.schemas import DAILY_FORECAST, HOURLY_FORECAST, OBSERVATIONS, RESPONSES
 from skyledger.sources.dataset import Dataset
 from tests.builders import MIDNIGHT, arrow_table, forecast, met_office_body, numbered, response, write_dataset
@@ -131,8 +132,8 @@ def test_shared_row_groups_give_each_row_as_often_as_the_files_hold_it(spark, da
     assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= 9
 
 
-def whole_scans(spark, action):
-    """The metrics of the tasks of an action that scan a whole table of ``ROWS``."""
+def task_metrics(spark, action):
+    """The metrics of all tasks of an action."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -143,8 +144,12 @@ def whole_scans(spark, action):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     by_stage = [store.taskList(stage, 0, 1000) for stage in stages]
-    metrics = [tasks.apply(n).taskMetrics().get() for tasks in by_stage for n in range(tasks.size())]
-    return [task for task in metrics if task.inputMetrics().recordsRead() == ROWS]
+    return [tasks.apply(n).taskMetrics().get() for tasks in by_stage for n in range(tasks.size())]
+
+
+def whole_scans(spark, action):
+    """The metrics of the tasks of an action that scan a whole table of ``ROWS``."""
+    return [task for task in task_metrics(spark, action) if task.inputMetrics().recordsRead() == ROWS]
 
 
 def most_rows_shuffled_by_a_task(spark, action):
@@ -218,3 +223,20 @@ def test_a_large_row_group_is_decoded_for_the_serving_table_by_several_tasks(loa
     result, sizes = load_one_row_group("upsert_current_forecast")
     assert [(row.city, row.temperature, row.outcome) for row in result] == [(city, 7.0, "inserted") for city in CITIES]
     assert sizes == [1, 8, 8, 8]
+
+
+@pytest.mark.parametrize("count", [150_000, 350_000])
+def test_requests_loaded_earlier_are_grouped_by_more_tasks_as_they_grow(spark, warehouse, tmp_path, count):
+    earlier = spark.range(count, numPartitions=1).selectExpr(
+        f"timestamp_ntz '{AS_OF}' as run_ts", "'Alder ' || id as city", "'hourly' as feed", "'MetOffice' as provider"
+    )
+    warehouse.publish(LOADED_REQUESTS, earlier)
+    body = met_office_body({"time": f"{AS_OF:%Y-%m-%dT%H}:00Z", "screenTemperature": 7})
+    landed = [response("hourly", "MetOffice", body, run_ts=AS_OF, city=f"Alder {n}") for n in (0, count - 1, count)]
+    responses, unseen = Dataset(spark, write_dataset(tmp_path, responses=landed)).responses, []
+    tasks = task_metrics(spark, lambda: unseen.extend(unseen_requests(warehouse, responses).collect()))
+    assert [(row.city, row.reason, row.attempts) for row in unseen] == [(f"Alder {count}", None, 1)]
+    # The tasks that add up counts receive a few rows only.
+    receiving = [task for task in tasks if task.shuffleReadMetrics().recordsRead() > ROWS]
+    grouped = [task.shuffleWriteMetrics().recordsWritten() for task in receiving]
+    assert sum(grouped) == count and max(grouped) <= 100_000
