@@ -17,7 +17,7 @@ from datetime import timedelta
 from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Table
@@ -244,12 +244,15 @@ class Warehouse:
         rows = conform(table, rows).withColumn("day", _partition(table))
         if table.gather_days:
             rows = rows.hint("rebalance", "day")
+        if tracks_ids := table.serial and may_add_ids:
+            # The writing tasks note the highest id as the rows pass, so the new files are not read back for it.
+            written = Observation()
+            rows = rows.observe(written, F.max("id").alias("highest_id"))
         rows.write.partitionBy("day").parquet(f"{self.path}/{name}")
         folders = [f"{name}/{day}" for day in self._root.entries(name)]
         self._written_here.update((name, *folders))
-        if table.serial and may_add_ids and folders:
-            (highest,) = self.spark.read.schema("id bigint").parquet(f"{self.path}/{name}").agg(F.max("id")).first()
-            self._state["highest_id"][table.name] = max(self.highest_id(table), highest)
+        if tracks_ids and folders:
+            self._state["highest_id"][table.name] = max(self.highest_id(table), written.get["highest_id"])
         return folders
 
     def _swap(self, table: Table, removed: list[str], added: list[str]) -> None:

@@ -6,13 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
-from skyledger.schemas import OBSERVATIONS, Table
+from skyledger.schemas import DAILY_FORECAST, OBSERVATIONS, Table
 from skyledger.sources.scratch import materialise, shared_folder, staged
 from skyledger.sources.warehouse import UNDATED, Warehouse
-from tests.builders import at, frame, observed, stored
+from tests.builders import at, forecast, frame, observed, stored
 from tests.comparison import assert_rows
 
 COUNTS = Table("counts", {"name": "string", "at": "timestamp_ntz", "total": "bigint"}, day="at")
@@ -75,6 +76,17 @@ def test_new_ids_are_unique_and_never_reused(spark, warehouse):
     assert len(ids) == 40 and min(ids) > 900
 
 
+@pytest.mark.parametrize("table", [OBSERVATIONS, DAILY_FORECAST], ids=lambda table: table.name)
+def test_the_highest_id_is_known_without_reading_the_new_files(spark, warehouse, monkeypatch, table):
+    monkeypatch.delattr(DataFrameReader, "parquet")
+    odd = [forecast(0, 0, id=7), forecast(0, 0, id=7), forecast(48, 24, id=None), {"id": 41}]
+    loads = [([], 0), ([forecast(0, 0, id=-3)], 0), (odd, 41), ([forecast(0, 0, id=8)], 41), ([], 41)]
+    for rows, highest in loads:
+        with warehouse.transaction():
+            warehouse.append(table, stored(spark, table, *rows).repartition(3))
+        assert Warehouse(spark, warehouse.path).highest_id(table) == highest
+
+
 def test_a_task_that_dies_while_writing_loses_and_doubles_nothing(spark, warehouse):
     def die_once(batches):
         yield from batches
@@ -86,6 +98,7 @@ def test_a_task_that_dies_while_writing_loses_and_doubles_nothing(spark, warehou
         warehouse.insert(OBSERVATIONS, rows.mapInArrow(die_once, rows.schema))
     sizes = warehouse.read(OBSERVATIONS).agg(F.count("*"), F.count_distinct("id"), F.count_distinct("temperature"))
     assert_rows(sizes, [(60_000,) * 3])
+    assert_rows(warehouse.read(OBSERVATIONS).agg(F.max("id")), [(warehouse.highest_id(OBSERVATIONS),)])
 
 
 def test_a_rewrite_touches_only_the_loads_with_affected_rows(spark, warehouse):
