stream_forecast_scores: score only days that have both sides

Symptom: Each batch was read twice, and every day it touched was read, shuffled and joined again, even days with no observation or no forecast yet.
Evidence: On 0.07 GB the first two of three batches read 9.8 million rows and shuffled 222 MB to make 0 and 17,290 scores. Second passes over the batches read 11.0 million more.
Fix: The log files forecasts and observations apart, so one-sided days are skipped unread, and the touched cities come from the batch's new log files. Existing logs still work, and change alerts also read each batch once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1702 -> 1289 s, shuffle 6.02 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.89 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 428 MB; at 6 GB of input CPU 8386 -> 7384 s, shuffle 41.62 -> 37.88 GB, spill 0.00 -> 0.00 GB, read 27.88 -> 17.64 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 544 -> 475 MB; with hot keys, at 1 GB of input CPU 1709 -> 1503 s, shuffle 5.36 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.88 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 401 -> 427 MB.

@@ -143,6 +143,14 @@ class Warehouse:
         """The rows of a table, or of some of its days. An absent table has none."""
         return self._scan(table, self._folders(table, days))
 
+    def snapshot(self, table: Table) -> set[str]:
+        """The folders that make up a table now, for ``read_since``."""
+        return set(self._folders(table))
+
+    def read_since(self, table: Table, snapshot: Collection[str], days: Days = None) -> DataFrame:
+        """Like ``read``, but only the rows that were appended or rewritten after the ``snapshot`` was taken."""
+        return self._scan(table, [folder for folder in self._folders(table, days) if folder not in snapshot])
+
     def append(self, table: Table, rows: DataFrame) -> set[str]:
         """Add rows, creating the table if it is absent. Returns the partitions that received rows."""
         added = self._write(table, rows)

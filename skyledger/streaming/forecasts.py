@@ -6,7 +6,7 @@ results of the cities and days that it touched are derived again from that log.
 replaced are dropped from each batch, and from the log whenever it is consolidated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,16 @@ from skyledger.verification.pairs import forecast_pairs, temperature_pairs
 _CITY_DAY = ["city", "valid_date"]
 _TARGET = {"city": "string", "model": "string", "valid_date": "date"}
 _VINTAGE = {"forecast_taken": "timestamp_ntz"}
+# The two parts of a logged day. Their names are short because every row carries one while it is sorted into files.
+_FORECAST, _OBSERVED = "f", "o"
 
 TEMPERATURE_LOG = Table(
     "temperature_log",
     _TARGET | _VINTAGE | {"valid_time": "string", "id": "bigint", "temperature": "double"},
     day="valid_date",
+    part=f"if(model is null, '{_OBSERVED}', '{_FORECAST}')",
 )
-"""Forecast temperatures, and observed ones as rows without a model."""
+"""Forecast temperatures, and observed ones as rows without a model. A day's folders tell which of the two it has."""
 FORECAST_SCORES = Table(
     "forecast_scores", _TARGET | {"pairs": "bigint"} | doubles("mae", "worst_miss"), day="valid_date", gather_days=True
 )
@@ -54,9 +57,19 @@ def _narrowed(entries: DataFrame, touched: DataFrame) -> DataFrame:
     return entries.join(buckets, bucket == F.col("bucket"), "left_semi")
 
 
+def _days(partitions: Iterable[str]) -> set[str]:
+    return {partition.partition(".")[0] for partition in partitions}
+
+
 def _derive_per_city_day(
-    stream: DataFrame, warehouse: Warehouse, log: Table, result: Table, derive: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    log: Table,
+    result: Table,
+    derive: Callable[[DataFrame], DataFrame],
+    needed_parts: Sequence[str] = (),
 ) -> DataStreamWriter:
+    """A day that lacks one of the log's ``needed_parts`` gives no result, so it is not read unless one stands."""
     key = [name for name in log.columns if name in (*_TARGET, *_VINTAGE, "valid_time")]
     hours_of_a_day = [*_TARGET, *_VINTAGE] if "valid_time" in key else ()
 
@@ -64,9 +77,17 @@ def _derive_per_city_day(
         return keep_highest(entries, key, "id", gather=hours_of_a_day)
 
     def update(batch: DataFrame) -> None:
-        days = warehouse.append(log, latest(batch))
-        warehouse.consolidate(log, days, APPENDS_PER_DAY, latest)
-        with staged(batch.select(*_CITY_DAY).distinct()) as touched:
+        before = warehouse.snapshot(log)
+        partitions = warehouse.append(log, latest(batch))
+        days = _days(partitions)
+        for part in needed_parts:
+            days &= _days(warehouse.partitions(log, [part])) | warehouse.days(result)
+        # Spark would read the whole batch again, whereas its entries in the log can be read by day and column.
+        arrived = warehouse.read_since(log, before, days)
+        warehouse.consolidate(log, partitions, APPENDS_PER_DAY, latest)
+        if not days and warehouse.exists(result):
+            return
+        with staged(arrived.select(*_CITY_DAY).distinct()) as touched:
             fresh = derive(_narrowed(warehouse.read(log, days), touched)).join(touched, _CITY_DAY, "left_semi")
             standing = warehouse.read(result, days).join(touched, _CITY_DAY, "left_anti")
             warehouse.replace(result, fresh.unionByName(standing), days)
@@ -89,7 +110,8 @@ def forecast_scores_writer(
     forecasts = without_nulls(hourly_forecast, "model").select(*TEMPERATURE_LOG.columns)
     observed = observations.select("city", "valid_date", "valid_time", "id", "temperature")
     both = forecasts.unionByName(observed, allowMissingColumns=True)
-    return _derive_per_city_day(both, warehouse, TEMPERATURE_LOG, FORECAST_SCORES, _daily_scores)
+    sides = _FORECAST, _OBSERVED
+    return _derive_per_city_day(both, warehouse, TEMPERATURE_LOG, FORECAST_SCORES, _daily_scores, sides)
 
 
 def change_alerts_writer(daily_forecast: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
