@@ -156,8 +156,10 @@ def daily_extremes_error(daily_forecast: DataFrame, observations: DataFrame, min
 
 def scorecard(hourly_forecast: DataFrame, daily_forecast: DataFrame, observations: DataFrame) -> DataFrame:
     """Errors per ``measure``, model and ``lead_time``: hours for ``hourly``, and days for ``min`` and ``max``."""
-    # Forecasts beyond the last observation have no pair yet, so they need not be shuffled.
-    last_seen = observations.select(F.max(valid_at())).scalar()
+    # Forecasts beyond the last observation have no pair yet, so they need not be shuffled. Unlike a subquery,
+    # a literal also lets the scan skip the daily files of later days. Text carries years that Python cannot hold.
+    (latest,) = observations.select(F.max(valid_at()).cast("string")).first()
+    last_seen = F.lit(latest).cast("timestamp_ntz")
     pairs = forecast_pairs(hourly_forecast.where(valid_at() <= last_seen), observations, shuffle_once=True)
     hourly = error_by_lead(pairs).withColumn("measure", F.lit("hourly"))
     daily = daily_extremes_error(daily_forecast.where(F.col("valid_date") <= last_seen.cast("date")), observations)

@@ -33,6 +33,27 @@ def test_a_scorecard_shuffles_each_side_of_its_joins_once(spark, plan):
     assert_rows(scores, [("hourly", "MetOffice", 19, 1, 2.0, 2.0), ("min", "MetOffice", 0, 1, -3.0, 3.0)])
 
 
+def test_a_scorecard_has_the_scan_skip_days_that_are_not_yet_observed(spark, tmp_path, capsys):
+    observations = stored(spark, OBSERVATIONS, *(observed(hour, temperature=10.0) for hour in range(20)))
+    days = [forecast(hour, 0, min_temperature=7.0) for hour in (0, 24)]
+    stored(spark, DAILY_FORECAST, *days).write.parquet(path := str(tmp_path / "daily"))
+    scores = scorecard(stored(spark, HOURLY_FORECAST), spark.read.parquet(path), observations)
+    scores.explain("formatted")
+    assert "LessThanOrEqual(valid_date,2024-07-01)" in capsys.readouterr().out
+    assert_rows(scores, [("min", "MetOffice", 0, 1, -3.0, 3.0)])
+
+
+def test_a_scorecard_copes_with_missing_repeated_and_far_off_observations(spark):
+    hourly = stored(spark, HOURLY_FORECAST, forecast(5, 0, temperature=12.0))
+    daily = stored(spark, DAILY_FORECAST, forecast(0, 0, min_temperature=7.0))
+    timeless = [observed(5) | {"valid_date": None}, observed(5) | {"valid_time": None}]
+    for rows in ([], timeless):
+        assert scorecard(hourly, daily, stored(spark, OBSERVATIONS, *rows)).isEmpty()
+    rows = stored(spark, OBSERVATIONS, *timeless, observed(9, None), *[observed(5, id=9, temperature=10.0)] * 2)
+    far_off = rows.withColumn("valid_date", F.date_add("valid_date", 3_000_000))
+    assert_rows(scorecard(hourly, daily, rows.union(far_off)), [("hourly", "MetOffice", 5, 1, 2.0, 2.0)])
+
+
 def test_compaction_keeps_the_hours_of_a_day_together(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     hours = [forecast(hour, 0, temperature=float(hour)) for hour in range(24)]
